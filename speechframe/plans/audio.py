@@ -73,7 +73,7 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def labelled_vectors(classified: DataFrame) -> DataFrame:
+def labelled_vectors(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Feature vectors of accepted clips with their labels, undecodable clips kept with an error.
 
     Classification uses broadcast lookups and featurization is a narrow Python step,
@@ -81,7 +81,7 @@ def labelled_vectors(classified: DataFrame) -> DataFrame:
     """
     clips = classified.where(F.col("reason").isNull())
     return ops.clip_vectors(
-        clips, "features+errors", carry=("filename", "emotion", "speaker_id", "text_id", "take")
+        clips, "features+errors", carry=("filename", "emotion", "speaker_id", "text_id", "take", *extra)
     )
 
 
@@ -124,16 +124,19 @@ def featurize(
     speakers: DataFrame,
     sentences: DataFrame,
     emotions: DataFrame,
-    as_of: datetime.datetime,
+    as_of: datetime.datetime | None,
 ) -> tuple[DataFrame, DataFrame]:
     """``(features, quarantine)`` of a corpus listing.
 
-    ``features``: one row per accepted clip that decodes, with ``timestamp = as_of``;
+    ``features``: one row per accepted clip that decodes, with ``timestamp = as_of``
+    (the file's ``modification_time`` when ``as_of`` is None);
     ``quarantine``: ``path, reason`` for every other file. The featurized rows are
     checkpointed once, so both outputs come from a single pass over the audio.
     """
-    classified = cops.classify_files(listing, speakers, sentences, emotions, keep=("content",))
-    vectors = cut_lineage(labelled_vectors(classified))
+    extra = ("modification_time",) if as_of is None else ()
+    classified = cops.classify_files(listing, speakers, sentences, emotions, keep=("content", *extra))
+    vectors = cut_lineage(labelled_vectors(classified, extra))
+    stamp = F.col("modification_time") if as_of is None else F.lit(as_of)
     features = vectors.where(F.col("error").isNull()).select(
         "path",
         "filename",
@@ -142,7 +145,7 @@ def featurize(
         "text_id",
         "take",
         F.col("values").alias("features"),
-        F.lit(as_of).cast("timestamp_ntz").alias("timestamp"),
+        stamp.cast("timestamp_ntz").alias("timestamp"),
     )
     quarantine = classified.where(F.col("reason").isNotNull()).select("path", "reason").unionByName(
         vectors.where(F.col("error").isNotNull()).select(

@@ -70,21 +70,15 @@ def publish_snapshot(
 
     Fails, writing nothing, when that version is already in the manifest or its folder exists.
     """
-    known = manifest(spark, root, base_manifest).where(F.col("name") == name)
-    next_version = vops.next_versions(known, spark.createDataFrame([(name,)], "name string")).where(
-        F.col("name") == name
-    ).first()["next_version"]
-    taken = known.where(F.trim(F.col("version")) == next_version).limit(1).count() > 0
-    path = f"{root.rstrip('/')}/{name}/{next_version}"
-    if taken or _exists(spark, path):
-        raise SnapshotExists(f"{name} {next_version} is already published")
-    data.write.mode("errorifexists").parquet(path)
-    row_count = spark.read.parquet(path).count()
-    row = spark.createDataFrame(
-        [(name, next_version, path, description, row_count, datetime.datetime.now())], MANIFEST_SCHEMA
+    return publish_snapshot_with(
+        spark,
+        root,
+        name,
+        description,
+        base_manifest,
+        lambda path: data.write.mode("errorifexists").parquet(path),
+        lambda path: spark.read.parquet(path).count(),
     )
-    row.write.mode("append").parquet(manifest_path(root))
-    return row
 
 
 def resolve_snapshot(
@@ -101,3 +95,35 @@ def resolve_snapshot(
     if hit is None or hit["p"] is None:
         raise LookupError(f"{name} {version} is not in the manifest")
     return hit["p"]
+
+
+def publish_document(
+    spark: SparkSession, text: str, root: str, name: str, entity: str | None = None
+) -> DataFrame:
+    """Publish a text document (e.g. a contract) as the next version of ``name``.
+
+    The document is written as a one-line-per-row text folder; the manifest row records
+    the entity it is registered with in its description.
+    """
+    doc = spark.createDataFrame([(line,) for line in text.splitlines()], "value string").coalesce(1)
+    return publish_snapshot_with(spark, root, name, f"entity={entity}" if entity else None, None,
+                                 lambda path: doc.write.mode("errorifexists").text(path),
+                                 lambda path: len(text.splitlines()))
+
+
+def publish_snapshot_with(spark, root, name, description, base_manifest, write, count) -> DataFrame:
+    """Resolve the next version, refuse an existing one, ``write(path)``, then append the
+    manifest row with ``count(path)`` rows."""
+    known = manifest(spark, root, base_manifest).where(F.col("name") == name)
+    next_version = vops.next_versions(known, spark.createDataFrame([(name,)], "name string")).where(
+        F.col("name") == name
+    ).first()["next_version"]
+    path = f"{root.rstrip('/')}/{name}/{next_version}"
+    if known.where(F.trim(F.col("version")) == next_version).limit(1).count() > 0 or _exists(spark, path):
+        raise SnapshotExists(f"{name} {next_version} is already published")
+    write(path)
+    row = spark.createDataFrame(
+        [(name, next_version, path, description, int(count(path)), datetime.datetime.now())], MANIFEST_SCHEMA
+    )
+    row.write.mode("append").parquet(manifest_path(root))
+    return row
