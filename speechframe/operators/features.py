@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechframe.functions import features as fx
+from speechframe.functions import ntz_literal
 
 KEY = "filename"
 LABEL = "emotion"
@@ -74,7 +75,7 @@ def stamp_features(table: DataFrame, as_of: datetime.datetime) -> DataFrame:
     return table.select(
         F.col(KEY),
         F.col(LABEL),
-        F.lit(as_of).cast("timestamp_ntz").alias(TIME),
+        ntz_literal(as_of).alias(TIME),
         fx.pack(cols).alias("features"),
     )
 

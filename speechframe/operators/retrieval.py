@@ -14,6 +14,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from speechframe.functions import ntz_literal
 from speechframe.session import cut_lineage
 
 
@@ -135,10 +136,9 @@ def online_features(packed: DataFrame, as_of: datetime.datetime | None = None) -
     A partial aggregation (``max_by``), so a file name with a long history is reduced
     map-side before the shuffle.
     """
-    rows = packed if as_of is None else packed.where(F.col("timestamp") <= F.lit(as_of).cast("timestamp_ntz"))
-    latest = rows.groupBy("filename").agg(
-        F.max_by(F.struct("timestamp", "emotion", "features"), F.col("timestamp")).alias("r")
-    )
+    rows = packed if as_of is None else packed.where(F.col("timestamp") <= ntz_literal(as_of))
+    # The largest (timestamp, emotion, features): ties on time resolve the same way every run.
+    latest = rows.groupBy("filename").agg(F.max(F.struct("timestamp", "emotion", "features")).alias("r"))
     return latest.select("filename", "r.timestamp", "r.emotion", "r.features")
 
 
@@ -149,7 +149,8 @@ def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
     latest = tagged.groupBy("filename").agg(
         F.max_by(
-            F.struct("timestamp", "emotion", "features"), F.struct("timestamp", "_stored")
+            F.struct("timestamp", "emotion", "features"),
+            F.struct("timestamp", "_stored", "emotion", "features"),
         ).alias("r")
     )
     return latest.select("filename", "r.timestamp", "r.emotion", "r.features")
@@ -164,9 +165,9 @@ def daily_speaker_rollup(
     """Per day and speaker within [start, end): rows, clips, labelled rows, mean first MFCC."""
     rows = packed
     if start is not None:
-        rows = rows.where(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
+        rows = rows.where(F.col("timestamp") >= ntz_literal(start))
     if end is not None:
-        rows = rows.where(F.col("timestamp") < F.lit(end).cast("timestamp_ntz"))
+        rows = rows.where(F.col("timestamp") < ntz_literal(end))
     x = F.col("features").getItem(mfcc0_position).cast("double")
     finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     return rows.groupBy(

@@ -65,9 +65,8 @@ def hash_split(train_rows: DataFrame, test_share: float = 0.2, seed: int = 0) ->
 def default_fold_count(train_part: DataFrame, max_folds: int = 10) -> int:
     """min(max_folds, rows of the smallest label)."""
     smallest = train_part.groupBy(LABEL).count().agg(F.min("count")).first()[0]
-    if smallest is None:
-        raise ValueError("no rows to fold")
-    return int(min(max_folds, smallest))
+    # Without rows any fold count gives the same (empty) result.
+    return int(min(max_folds, smallest)) if smallest is not None else max_folds
 
 
 def stratified_folds(
@@ -80,8 +79,8 @@ def stratified_folds(
     """
     if k is None:
         k = default_fold_count(train_part, max_folds)
-    if k < 2:
-        raise ValueError(f"need at least 2 folds, got {k}")
+    if k < 1:
+        raise ValueError(f"need at least one fold, got {k}")
     ranked = exact_rank(train_part, sort_key(seed), within=[LABEL], rank_col="label_rank")
     return ranked.withColumn("fold", ((F.col("label_rank") - 1) % k).cast("int")), k
 

@@ -63,8 +63,7 @@ def _fit(train: DataFrame, kind: str, features: str) -> Scaler:
     else:
         raise ValueError(f"unknown scaler {kind!r}")
     rows = sorted(stats.collect(), key=lambda r: r.pos)
-    if not rows:
-        raise ValueError("cannot fit a scaler on an empty table")
+    # An empty table gives an empty scaler, which only ever meets an empty table.
     offset = tuple(float(r.a) for r in rows)
     scale = tuple(float(r.b) if r.b is not None else 0.0 for r in rows)
     return Scaler(kind, offset, scale)

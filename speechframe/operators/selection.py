@@ -200,6 +200,8 @@ def fold_scalers(folded: DataFrame, k: int, kind: str = "standard") -> dict[int,
 
 def cross_validate(folded: DataFrame, k: int, settings: MLPSettings) -> tuple[DataFrame, dict[int, MLPModel]]:
     """One fresh model per fold, scaled by its own training folds, scored on the held-out fold."""
+    if k < 2:
+        raise ValueError(f"cross-validation needs at least 2 folds, got {k}")
     spark = folded.sparkSession
     classes = classes_of(folded)
     scalers = fold_scalers(folded, k)

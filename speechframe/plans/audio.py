@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechframe.functions import clipnames as cn
+from speechframe.functions import ntz_literal
 from speechframe.operators import audio as ops
 from speechframe.operators import corpus as cops
 from speechframe.session import cut_lineage, work_dir
@@ -136,7 +137,7 @@ def featurize(
     extra = ("modification_time",) if as_of is None else ()
     classified = cops.classify_files(listing, speakers, sentences, emotions, keep=("content", *extra))
     vectors = cut_lineage(labelled_vectors(classified, extra))
-    stamp = F.col("modification_time") if as_of is None else F.lit(as_of)
+    stamp = F.col("modification_time") if as_of is None else ntz_literal(as_of)
     features = vectors.where(F.col("error").isNull()).select(
         "path",
         "filename",
