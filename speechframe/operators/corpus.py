@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechframe.functions import clipnames as cn
-from speechframe.operators.joins import bounded_broadcast
+from speechframe.operators.joins import bounded_broadcast, bounded_broadcasts
 
 REJECT_REASONS = ("malformed", "speaker", "sentence", "emotion")
 
@@ -111,13 +111,13 @@ def classify_files(
         cn.emotion_code(stem).alias("emotion_code"),
         cn.take_code(stem).alias("take"),
     )
-    spk = bounded_broadcast(
-        speakers.select("speaker_id", "gender", "age", F.lit(True).alias("_spk"))
+    spk, sen, emo = bounded_broadcasts(
+        [
+            speakers.select("speaker_id", "gender", "age", F.lit(True).alias("_spk")),
+            sentences.select("text_id", "text_de", "text_en", F.lit(True).alias("_sen")),
+            emotions.select("emotion_code", "emotion", F.lit(True).alias("_emo")),
+        ]
     )
-    sen = bounded_broadcast(
-        sentences.select("text_id", "text_de", "text_en", F.lit(True).alias("_sen"))
-    )
-    emo = bounded_broadcast(emotions.select("emotion_code", "emotion", F.lit(True).alias("_emo")))
     joined = (
         files.join(spk, "speaker_id", "left")
         .join(sen, "text_id", "left")

@@ -18,3 +18,15 @@ def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> D
     if side.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(side)
     return side
+
+
+def bounded_broadcasts(sides: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several sides, checked together in one job."""
+    probes = [
+        side.limit(max_rows + 1).select(F.lit(i).alias("_side")) for i, side in enumerate(sides)
+    ]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    sizes = {r["_side"]: r["n"] for r in union.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(side) if sizes.get(i, 0) <= max_rows else side for i, side in enumerate(sides)]

@@ -369,12 +369,12 @@ def fit_many(
     """
     spark = data.sparkSession
     ship_package(spark)
-    width = data.select(F.size("features").alias("n")).first()
-    if width is None:
+    shape = data.agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("features")).alias("width")).first()
+    if not shape["rows"]:
         raise ValueError("no training rows")
-    width = int(width["n"])
+    width = int(shape["width"])
     if shards is None:
-        shards = shard_count(data.count(), max_rows_per_shard)
+        shards = shard_count(int(shape["rows"]), max_rows_per_shard)
     prepared = prepare_training(data, classes, label_col, order_col, shards)
     n_classes = len(classes)
     settings_by_id = {t.task_id: t.settings for t in tasks}

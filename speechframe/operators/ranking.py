@@ -13,7 +13,7 @@ and positions come from the same materialized partitions even if an executor is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechframe.session import cut_lineage
@@ -38,11 +38,22 @@ def exact_rank(
     one group are contiguous after the range partitioning, so each partition holds few
     group boundaries and the count table has at most partitions + groups rows.
     """
+    return exact_rank_with_total(df, order_by, within, rank_col, num_partitions)[0]
+
+
+def exact_rank_with_total(
+    df: DataFrame,
+    order_by: list[str | Column],
+    within: list[str] | None = None,
+    rank_col: str = "rank",
+    num_partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """:func:`exact_rank` and the number of rows, known from the partition counts."""
     within = list(within or [])
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = [F.col(c) for c in within] + [_as_col(c) for c in order_by] + [F.col("_tie")]
-    numbered = (
+    numbered = cut_lineage(
         df.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(parts, *key)
         .sortWithinPartitions(*key)
@@ -51,21 +62,38 @@ def exact_rank(
         .withColumn("_pos", F.col("_rid").bitwiseAND((1 << _POSITION_BITS) - 1))
         .drop("_rid")
     )
-    numbered = cut_lineage(numbered)
-    counts = numbered.groupBy("_pid", *within).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
-    )
-    before = Window.partitionBy(*[F.col(c) for c in within]).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1
+    return _apply_offsets(numbered, within, rank_col)
+
+
+def _apply_offsets(numbered: DataFrame, within: list[str], rank_col: str) -> tuple[DataFrame, int]:
+    spark = numbered.sparkSession
+    # One row per (partition, group): at most partitions + groups rows reach the driver.
+    counts = (
+        numbered.groupBy("_pid", *within)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+        .collect()
     )
-    offsets = counts.select(
-        "_pid",
-        *within,
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    running: dict[tuple, int] = {}
+    offsets = []
+    for row in sorted(counts, key=lambda r: r["_pid"]):
+        group = tuple(row[c] for c in within)
+        offsets.append((row["_pid"], *group, row["_first"], running.get(group, 0)))
+        running[group] = running.get(group, 0) + row["_n"]
+    schema = numbered.select("_pid", *within, "_pos").schema
+    fields = ", ".join(
+        [f"_pid {schema['_pid'].dataType.simpleString()}"]
+        + [f"`{c}` {schema[c].dataType.simpleString()}" for c in within]
+        + ["_first bigint", "_offset bigint"]
     )
-    # At most (partitions + groups) rows: small enough to ship to every task.
-    ranked = numbered.join(F.broadcast(offsets), ["_pid", *within])
-    return ranked.withColumn(
-        rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
-    ).drop("_tie", "_pid", "_pos", "_first", "_offset")
+    table = spark.createDataFrame(offsets, fields)
+    table = table.select(*[F.col(f"`{c}`").alias(f"_o{i}") for i, c in enumerate(table.columns)])
+    cond = F.col("_pid") == F.col("_o0")
+    for i, c in enumerate(within, start=1):
+        cond = cond & F.col(f"`{c}`").eqNullSafe(F.col(f"_o{i}"))
+    n = len(within)
+    ranked = numbered.join(F.broadcast(table), cond)
+    ranked = ranked.withColumn(
+        rank_col,
+        (F.col(f"_o{n + 2}") + F.col("_pos") - F.col(f"_o{n + 1}") + 1).cast("bigint"),
+    ).drop("_tie", "_pid", "_pos", *[f"_o{i}" for i in range(n + 3)])
+    return ranked, sum(running.values())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechframe.functions.hashing import HASH_RANGE, seeded_hash
-from speechframe.operators.ranking import exact_rank
+from speechframe.operators.ranking import exact_rank, exact_rank_with_total
 from speechframe.session import cut_lineage
 
 KEY = "filename"
@@ -43,8 +43,7 @@ def train_test_split(train_rows: DataFrame, test_share: float = 0.2, seed: int =
 
     The count is computed with exact rational arithmetic, so 0.2 * 15 gives 3, not 4.
     """
-    ranked = exact_rank(train_rows, sort_key(seed), rank_col="_rank")
-    n = ranked.count()
+    ranked, n = exact_rank_with_total(train_rows, sort_key(seed), rank_col="_rank")
     n_test = math.ceil(Fraction(str(test_share)) * n)
     return ranked.withColumn(
         "split", F.when(F.col("_rank") <= n_test, F.lit("test")).otherwise(F.lit("train"))

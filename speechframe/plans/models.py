@@ -26,7 +26,8 @@ EXPERIMENT = "emotion-training"
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
-    return cut_lineage(split_rows(spark, folder))
+    # The ranked rows behind the split are already checkpointed; reuse is a cheap re-read.
+    return split_rows(spark, folder)
 
 
 def mlp_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,15 +36,28 @@ def mlp_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return preds
 
 
+# Saved tuned models of this application, by feature-table folder.
+_TUNED_PATHS: dict[tuple[str, str], str] = {}
+
+
 def train_tuned(spark: SparkSession, folder: str) -> tuple[MLPModel, str, DataFrame]:
     """Fit the tuned network on the train part, save it, and return it with its path."""
     split = _split(spark, folder)
     model, preds = selection.fit_and_predict(split, TUNED)
     path = work_dir(spark, "model-mlp-tuned")
     mlp.save_model(spark, model, path)
+    _TUNED_PATHS[(spark.sparkContext.applicationId, folder)] = path
     return model, path, preds
 
 
+def tuned_model_path(spark: SparkSession, folder: str) -> str:
+    """The tuned model saved for ``folder`` by this application, training one if none exists."""
+    path = _TUNED_PATHS.get((spark.sparkContext.applicationId, folder))
+    if path is None:
+        _model, path, _preds = train_tuned(spark, folder)
+    return path
+
+
 def mlp_tuned(spark: SparkSession, folder: str) -> DataFrame:
     """Test-part predictions of the tuned network, which is saved with scaler and labels."""
     _model, _path, preds = train_tuned(spark, folder)
@@ -67,14 +81,14 @@ def grid_search(spark: SparkSession, folder: str, sweep: str = "script-grid") ->
     grid = parameter_grid(read_table(spark, folder, "search_space"))
     base = TUNED
     candidates = selection.settings_from_grid(grid, sweep, base)
-    result, _refit = selection.grid_search(cut_lineage(folded), k, candidates, scaler)
+    result, _refit = selection.grid_search(folded, k, candidates, scaler)
     return result
 
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Tuned network scored by stratified k-fold, each fold scaled by its own training folds."""
     folded, k = sampling.stratified_folds(_train_part(spark, folder))
-    result, _models = selection.cross_validate(cut_lineage(folded), k, TUNED)
+    result, _models = selection.cross_validate(folded, k, TUNED)
     return result
 
 
@@ -82,7 +96,7 @@ def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Train and validation accuracy of the tuned network on growing subsets of each fold."""
     train = _train_part(spark, folder)
     folded, k = sampling.stratified_folds(train)
-    curve = selection.learning_curve(cut_lineage(folded), k, TUNED, fit_standard(train))
+    curve = selection.learning_curve(folded, k, TUNED, fit_standard(train))
     bands = work_dir(spark, "learning-curve-bands")
     selection.curve_bands(curve).write.mode("errorifexists").parquet(bands)
     return curve
@@ -90,9 +104,7 @@ def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_predict(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Labels from a saved tuned model for every row with 180 present, finite features."""
-    if model_path is None:
-        _model, model_path, _preds = train_tuned(spark, folder)
-    model = mlp.load_model(spark, model_path)
+    model = mlp.load_model(spark, model_path or tuned_model_path(spark, folder))
     packed = packed_features(spark, folder)
     mlp.check_width(packed, model.width)
     scorable = packed.where(F.coalesce(fx.all_finite(F.col("features")), F.lit(False)))
@@ -111,9 +123,7 @@ def score_requests(spark: SparkSession, requests: DataFrame, model: MLPModel) ->
 
 def batch_score_requests(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """One prediction per vector of every valid request; invalid requests are quarantined."""
-    if model_path is None:
-        _model, model_path, _preds = train_tuned(spark, folder)
-    model = mlp.load_model(spark, model_path)
+    model = mlp.load_model(spark, model_path or tuned_model_path(spark, folder))
     preds, quarantined = score_requests(spark, read_table(spark, folder, "score_requests"), model)
     quarantined.write.mode("errorifexists").parquet(work_dir(spark, "request-quarantine"))
     return preds
@@ -181,7 +191,7 @@ def train_emotion_model(spark: SparkSession, folder: str, experiment: str = EXPE
     grid_folded, grid_k = sampling.stratified_folds(train, k=5)
     grid = parameter_grid(read_table(spark, folder, "search_space"))
     candidates = selection.settings_from_grid(grid, "script-grid", TUNED)
-    search, best_model = selection.grid_search(cut_lineage(grid_folded), grid_k, candidates, scaler)
+    search, best_model = selection.grid_search(grid_folded, grid_k, candidates, scaler)
     best = search.orderBy("rank").first()
 
     preds = selection.predictions(best_model, test)
@@ -191,7 +201,6 @@ def train_emotion_model(spark: SparkSession, folder: str, experiment: str = EXPE
     metrics.confusion_normalized(confusion).write.parquet(f"{out_dir}/confusion_normalized")
 
     folded, k = sampling.stratified_folds(train)
-    folded = cut_lineage(folded)
     kfold, _models = selection.cross_validate(folded, k, TUNED)
     fold_acc = kfold.agg(F.avg("accuracy").alias("m"), F.stddev_pop("accuracy").alias("s")).first()
 

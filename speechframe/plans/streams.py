@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechframe.operators import mlp
-from speechframe.plans.models import train_tuned
+from speechframe.plans.models import tuned_model_path
 from speechframe.session import work_dir
 from speechframe.sources import feature_store
 from speechframe.sources.tables import read_table
@@ -21,9 +21,7 @@ from speechframe.streaming.common import file_stream
 
 def stream_predict(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Predictions for every request vector, each request id answered once."""
-    if model_path is None:
-        _model, model_path, _preds = train_tuned(spark, folder)
-    model = mlp.load_model(spark, model_path)
+    model = mlp.load_model(spark, model_path or tuned_model_path(spark, folder))
     sink = work_dir(spark, "stream-predict")
     requests.stream_predict(
         spark, file_stream(spark, folder, "score_requests.parquet"), model, sink, f"{sink}/_checkpoint"

@@ -3,7 +3,7 @@
 Rows are stored in ``bucket=<b>`` folders by a hash of the file name. An upsert reads only
 the buckets its batch touches (partition pruning), merges them with the batch and
 rewrites just those buckets with dynamic partition overwrite; other buckets are left
-untouched. The merged rows are checkpointed before the write, so the write never reads
+untouched. Each bucket is written by one task, so an upsert adds one file per bucket. The merged rows are checkpointed before the write, so the write never reads
 the folders it is replacing.
 """
 
@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from speechframe.operators.retrieval import merge_latest, online_features
 from speechframe.session import cut_lineage
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def _bucket(n_buckets: int):
@@ -46,17 +46,15 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, n_buckets: int = DE
     if store is None:
         merged = latest
     else:
-        # At most n_buckets values: the touched bucket list is bounded by construction.
-        touched = [r.bucket for r in latest.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = store.where(F.col("bucket").isin(touched))
-        merged = merge_latest(stored.drop("bucket"), latest.drop("bucket")).withColumn(
-            "bucket", _bucket(n_buckets)
+        # Only the buckets the batch touches are read (at most n_buckets keys, broadcast).
+        touched = F.broadcast(latest.select("bucket").distinct())
+        stored = store.join(touched, "bucket", "left_semi")
+        merged = cut_lineage(
+            merge_latest(stored.drop("bucket"), latest.drop("bucket")).withColumn("bucket", _bucket(n_buckets))
         )
-    merged = cut_lineage(merged)
     (
         merged.select("filename", "timestamp", "emotion", "features", "bucket")
+        .repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
