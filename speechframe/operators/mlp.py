@@ -85,6 +85,8 @@ class MLPModel:
 
 # ---------------------------------------------------------------- numpy kernel
 
+TRAIN_DTYPE = np.float32
+
 
 def _act(z, name):
     if name == "relu":
@@ -138,7 +140,7 @@ def _batch_grads(weights, biases, x, y_onehot, settings):
     n = x.shape[0]
     acts = forward(weights, biases, x, settings.activation)
     probs = np.clip(acts[-1], 1e-10, 1.0)
-    loss = -np.sum(y_onehot * np.log(probs)) / n
+    loss = -float(np.sum(y_onehot * np.log(probs))) / n
     loss += settings.alpha / (2.0 * n) * sum(float(np.sum(w * w)) for w in weights)
     delta = (acts[-1] - y_onehot) / n
     gw, gb = [None] * len(weights), [None] * len(weights)
@@ -159,7 +161,7 @@ def run_epochs(state: dict, x: np.ndarray, y: np.ndarray, n_classes: int, settin
     if n == 0:
         state["epoch_losses"] = []
         return state
-    onehot = np.zeros((n, n_classes))
+    onehot = np.zeros((n, n_classes), dtype=x.dtype)
     onehot[np.arange(n), y] = 1.0
     batch = max(1, min(settings.batch_size, n))
     losses = []
@@ -179,15 +181,21 @@ def run_epochs(state: dict, x: np.ndarray, y: np.ndarray, n_classes: int, settin
                     m *= settings.beta_1
                     m += (1 - settings.beta_1) * g
                     v *= settings.beta_2
-                    v += (1 - settings.beta_2) * g * g
-                    p -= lr * m / (np.sqrt(v) + settings.epsilon)
+                    np.multiply(g, g, out=g)
+                    g *= 1 - settings.beta_2
+                    v += g
+                    np.sqrt(v, out=g)
+                    g += settings.epsilon
+                    np.divide(m, g, out=g)
+                    g *= lr
+                    p -= g
             else:
                 lr = state["lr"]
                 for p, g, vel in zip(params, grads, state["m"]):
                     vel *= settings.momentum
                     vel -= lr * g
                     p += settings.momentum * vel - lr * g
-        epoch_loss = total / n
+        epoch_loss = float(total) / n
         losses.append(epoch_loss)
         if stop_inside and _update_stopping(state, epoch_loss, settings):
             break
@@ -213,6 +221,9 @@ def _update_stopping(state: dict, loss: float, settings: MLPSettings) -> bool:
 
 def _new_state(settings: MLPSettings, n_in: int, n_out: int) -> dict:
     w, b = init_params(settings, n_in, n_out, settings.seed)
+    # Training runs in float32: half the memory traffic of the optimizer updates.
+    w = [a.astype(TRAIN_DTYPE) for a in w]
+    b = [a.astype(TRAIN_DTYPE) for a in b]
     return {
         "w": w,
         "b": b,
@@ -229,7 +240,7 @@ def _new_state(settings: MLPSettings, n_in: int, n_out: int) -> dict:
 
 
 def _flatten(state: dict) -> np.ndarray:
-    parts = [p.ravel() for p in state["w"] + state["b"] + state["m"] + state["v"]]
+    parts = [p.ravel().astype(np.float64) for p in state["w"] + state["b"] + state["m"] + state["v"]]
     return np.concatenate(parts + [np.array([float(state["t"])])])
 
 
@@ -237,7 +248,7 @@ def _unflatten(flat: np.ndarray, template: dict) -> None:
     pos = 0
     for group in ("w", "b", "m", "v"):
         for i, p in enumerate(template[group]):
-            template[group][i] = flat[pos : pos + p.size].reshape(p.shape).copy()
+            template[group][i] = flat[pos : pos + p.size].reshape(p.shape).astype(TRAIN_DTYPE)
             pos += p.size
     template["t"] = int(round(flat[pos]))
 
@@ -304,14 +315,14 @@ def _train_partition(batches, tasks_bc, states_bc, n_classes, epochs_per_round,
             state["v"] = [v.copy() for v in state["v"]]
             rng = np.random.default_rng([settings.seed, task_id, int(shard), round_no])
             started = time.perf_counter()
-            x = _scaled(feats[rows], task_scalers.get(task_id))
+            x = _scaled(feats[rows], task_scalers.get(task_id)).astype(TRAIN_DTYPE)
             run_epochs(state, x, labels[rows], n_classes, settings, epochs_per_round, rng, stop_inside)
             flat = _flatten(state)
             extra = json.dumps(
                 {
                     "seconds": time.perf_counter() - started,
                     "losses": state["epoch_losses"],
-                    "best_loss": state["best_loss"],
+                    "best_loss": float(state["best_loss"]),
                     "no_improve": state["no_improve"],
                     "lr": state["lr"],
                 }
@@ -339,17 +350,32 @@ def prepare_training(
     label_col: str,
     order_col: str,
     shards: int,
+    groups: int = 1,
 ) -> DataFrame:
-    """Rows placed by shard and checkpointed: ``shard, order_key, label_index, features, task_ids``."""
+    """Rows placed by shard and task group, checkpointed:
+    ``shard, order_key, label_index, features, task_ids``.
+
+    Models are spread over ``groups`` groups (task id modulo groups); a row is copied
+    once per group that has a model using it, keeping only that group's task ids. Each
+    (shard, group) is trained by its own Spark task, so many small models train in
+    parallel even when the data fits in one shard.
+    """
     index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label_col)) - 1
-    prepared = data.select(
+    rows = data.select(
         F.pmod(F.xxhash64(F.col(order_col)), F.lit(shards)).cast("int").alias("shard"),
         F.col(order_col).cast("bigint").alias("order_key"),
         index.cast("int").alias("label_index"),
         F.col("features").cast("array<double>").alias("features"),
         F.col("task_ids").cast("array<int>").alias("task_ids"),
-    ).repartition(shards, "shard")
-    return cut_lineage(prepared)
+    )
+    if groups > 1:
+        rows = rows.withColumn(
+            "group", F.explode(F.array_distinct(F.transform("task_ids", lambda t: F.pmod(t, F.lit(groups)))))
+        ).withColumn("task_ids", F.filter("task_ids", lambda t: F.pmod(t, F.lit(groups)) == F.col("group")))
+    else:
+        rows = rows.withColumn("group", F.lit(0))
+    placed = rows.repartition(shards * groups, "shard", "group").drop("group")
+    return cut_lineage(placed)
 
 
 def fit_many(
@@ -375,7 +401,10 @@ def fit_many(
     width = int(shape["width"])
     if shards is None:
         shards = shard_count(int(shape["rows"]), max_rows_per_shard)
-    prepared = prepare_training(data, classes, label_col, order_col, shards)
+    # Spread models over task groups when one pass holds many of them; a few groups per
+    # core keep the cores busy when models differ in cost.
+    groups = max(1, min(len(tasks), 3 * spark.sparkContext.defaultParallelism // shards))
+    prepared = prepare_training(data, classes, label_col, order_col, shards, groups)
     n_classes = len(classes)
     settings_by_id = {t.task_id: t.settings for t in tasks}
     scalers_by_id = {

@@ -128,19 +128,29 @@ def _fold_task_ids(k: int, offset: int = 0) -> F.Column:
     return F.filter(F.sequence(F.lit(offset), F.lit(offset + k - 1)), lambda t: t - offset != F.col("fold"))
 
 
-def grid_search(folded: DataFrame, k: int, candidates: dict[int, MLPSettings], scaler: Scaler | None) -> tuple[DataFrame, MLPModel]:
+def grid_search(
+    folded: DataFrame,
+    k: int,
+    candidates: dict[int, MLPSettings],
+    scaler: Scaler | None,
+    equivalent_to: dict[int, int] | None = None,
+) -> tuple[DataFrame, MLPModel]:
     """Fold accuracies of every candidate, ranked by mean; the best is refitted on all rows.
 
-    ``folded``: the training part with ``fold``; all candidates and folds are trained in
-    the same passes (task = candidate * k + fold).
+    ``folded``: the training part with ``fold``. All fitted candidates and folds train in
+    the same passes (task = candidate * k + fold). Candidates listed in ``equivalent_to``
+    as equivalent to a smaller one train the same model, so only the smallest of each
+    group is fitted and its scores are reported for the whole group.
     """
     spark = folded.sparkSession
     classes = classes_of(folded)
+    equivalent_to = equivalent_to or {}
     ids = sorted(candidates)
-    tasks = [Task(c * k + f, candidates[c], scaler) for c in ids for f in range(k)]
-    task_ids = F.flatten(F.array(*[_fold_task_ids(k, c * k) for c in ids]))
+    fit_ids = sorted({equivalent_to.get(c, c) for c in ids})
+    tasks = [Task(c * k + f, candidates[c], scaler) for c in fit_ids for f in range(k)]
+    task_ids = F.flatten(F.array(*[_fold_task_ids(k, c * k) for c in fit_ids]))
     fitted = mlp.fit_many(_training_frame(folded, task_ids), tasks, classes)
-    score_ids = F.array(*[F.col("fold") + F.lit(c * k) for c in ids])
+    score_ids = F.array(*[F.col("fold") + F.lit(c * k) for c in fit_ids])
     scored = mlp.predict_many(
         fitted, folded.select(F.col("emotion").alias("truth"), "features", F.explode(score_ids).alias("task_id"))
     )
@@ -148,8 +158,9 @@ def grid_search(folded: DataFrame, k: int, candidates: dict[int, MLPSettings], s
     per_task = {r.task_id: r.acc for r in fold_acc.collect()}
     rows = []
     for c in ids:
-        accs = np.array([per_task.get(c * k + f, 0.0) for f in range(k)])
-        fits = np.array([fitted[c * k + f].fit_seconds for f in range(k)])
+        rep = equivalent_to.get(c, c)
+        accs = np.array([per_task.get(rep * k + f, 0.0) for f in range(k)])
+        fits = np.array([fitted[rep * k + f].fit_seconds for f in range(k)])
         rows.append((c, float(accs.mean()), float(accs.std()), float(fits.mean())))
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     ranks = {r[0]: i + 1 for i, r in enumerate(ordered)}

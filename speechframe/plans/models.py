@@ -17,7 +17,7 @@ from speechframe.operators import metrics, mlp, sampling, scoring, selection
 from speechframe.operators.mlp import BASELINE, TUNED, MLPModel
 from speechframe.operators.routing import route_traffic
 from speechframe.operators.scaling import fit_standard
-from speechframe.operators.sweeps import parameter_grid
+from speechframe.operators.sweeps import grid_equivalence, parameter_grid
 from speechframe.plans.features import packed_features, split_rows
 from speechframe.session import cut_lineage, work_dir
 from speechframe.sources.tables import read_table
@@ -79,12 +79,17 @@ def grid_search(spark: SparkSession, folder: str, sweep: str = "script-grid") ->
     folded, k = sampling.stratified_folds(train, k=5)
     scaler = fit_standard(train)
     grid = parameter_grid(read_table(spark, folder, "search_space"))
-    base = TUNED
-    candidates = selection.settings_from_grid(grid, sweep, base)
-    result, _refit = selection.grid_search(folded, k, candidates, scaler)
+    candidates = selection.settings_from_grid(grid, sweep, TUNED)
+    result, _refit = selection.grid_search(folded, k, candidates, scaler, _equivalences(grid, sweep))
     return result
 
 
+def _equivalences(grid: DataFrame, sweep: str) -> dict[int, int]:
+    """Candidate -> smallest candidate training the same model (a small table)."""
+    rows = grid_equivalence(grid.where(F.col("sweep") == sweep)).collect()
+    return {r.candidate: r.equivalent_to for r in rows}
+
+
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Tuned network scored by stratified k-fold, each fold scaled by its own training folds."""
     folded, k = sampling.stratified_folds(_train_part(spark, folder))
@@ -191,7 +196,9 @@ def train_emotion_model(spark: SparkSession, folder: str, experiment: str = EXPE
     grid_folded, grid_k = sampling.stratified_folds(train, k=5)
     grid = parameter_grid(read_table(spark, folder, "search_space"))
     candidates = selection.settings_from_grid(grid, "script-grid", TUNED)
-    search, best_model = selection.grid_search(grid_folded, grid_k, candidates, scaler)
+    search, best_model = selection.grid_search(
+        grid_folded, grid_k, candidates, scaler, _equivalences(grid, "script-grid")
+    )
     best = search.orderBy("rank").first()
 
     preds = selection.predictions(best_model, test)
