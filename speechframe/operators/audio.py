@@ -118,9 +118,28 @@ def audio_durations(files: DataFrame) -> DataFrame:
     )
 
 
+FRAME_ROWS_PER_BATCH = 512
+
+
 def _frame_batches(batches, n_fft: int, hop: int):
+    """Frame rows, flushed every few hundred rows so output batches stay small."""
+    out_paths, out_frames, out_mags = [], [], []
+
+    def flush():
+        batch = pa.RecordBatch.from_arrays(
+            [
+                pa.array(out_paths, type=pa.string()),
+                pa.array(out_frames, type=pa.int32()),
+                _list_array(out_mags, pa.float64()),
+            ],
+            names=["path", "frame", "magnitudes"],
+        )
+        out_paths.clear()
+        out_frames.clear()
+        out_mags.clear()
+        return batch
+
     for batch in batches:
-        out_paths, out_frames, out_mags = [], [], []
         paths = batch.column("path").to_pylist()
         for path, content in zip(paths, batch.column("content").to_pylist()):
             _rate, _ch, x, err = _decode(content)
@@ -131,14 +150,10 @@ def _frame_batches(batches, n_fft: int, hop: int):
                 out_paths.append(path)
                 out_frames.append(t)
                 out_mags.append(mag[t])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(out_paths, type=pa.string()),
-                pa.array(out_frames, type=pa.int32()),
-                _list_array(out_mags, pa.float64()),
-            ],
-            names=["path", "frame", "magnitudes"],
-        )
+                if len(out_paths) >= FRAME_ROWS_PER_BATCH:
+                    yield flush()
+    if out_paths:
+        yield flush()
 
 
 def stft_frames(files: DataFrame, n_fft: int = N_FFT, hop: int = HOP) -> DataFrame:

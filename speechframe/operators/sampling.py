@@ -109,37 +109,42 @@ def subset_size(fraction: Fraction, n: int) -> int:
 def learning_curve_sizes(folded: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Per fold and fraction: nested subset size and the labels it holds.
 
-    A label is present in the first m candidates of fold f exactly when its earliest
-    candidate has candidate rank <= m, so only one row per (fold, label) is needed.
+    No row is copied per fold. With R the position of a row among all train rows in hash
+    order, fold f's candidates are the rows outside f, so n_f = n - |f|, and a label is
+    present in the first m candidates exactly when its earliest candidate has candidate
+    rank <= m. Folds go round-robin within a label, so that earliest candidate is the
+    label's first row (fold 0) for f != 0 and its second row otherwise; its candidate rank
+    is R minus the fold-f rows before it, counted for all (label, fold) pairs in one
+    aggregation.
     """
-    candidates = cut_lineage(
-        learning_curve_candidates(folded, k, seed).select("curve_fold", LABEL, "curve_rank")
-    )
-    firsts = candidates.groupBy("curve_fold", LABEL).agg(F.min("curve_rank").alias("first_rank"))
-    totals = candidates.groupBy("curve_fold").agg(F.count(F.lit(1)).alias("n_f"))
-    steps = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(float(fr)).alias("fraction"),
-                    F.lit(fr.numerator).cast("bigint").alias("num"),
-                    F.lit(fr.denominator).cast("bigint").alias("den"),
-                )
-                for fr in LEARNING_CURVE_FRACTIONS
-            ]
-        )
-    )
-    sizes = totals.select("curve_fold", "n_f", steps.alias("s")).select(
-        F.col("curve_fold").alias("fold"),
-        F.col("s.fraction").alias("fraction"),
-        F.expr("(n_f * s.num) div s.den").cast("bigint").alias("train_rows"),
-    )
-    firsts = firsts.select(F.col("curve_fold").alias("_ff"), LABEL, "first_rank")
-    present = sizes.join(
-        firsts,
-        (F.col("fold") == F.col("_ff")) & (F.col("first_rank") <= F.col("train_rows")),
-        "left",
-    )
-    return present.groupBy("fold", "fraction", "train_rows").agg(
-        F.count(F.col(LABEL)).cast("int").alias("n_classes")
-    ).select(F.col("fold").cast("int"), "fraction", "train_rows", "n_classes")
+    spark = folded.sparkSession
+    ranked = exact_rank(folded, sort_key(seed), rank_col="order_rank")
+    heads = {
+        (r[LABEL], r["label_rank"]): r["order_rank"]
+        for r in ranked.where(F.col("label_rank") <= 2).select(LABEL, "label_rank", "order_rank").collect()
+    }
+    labels = sorted({label for label, _r in heads})
+    firsts = {}
+    for label in labels:
+        for f in range(k):
+            r = 1 if f != 0 else (2 if k > 1 else None)
+            if r is not None and (label, r) in heads:
+                firsts[(label, f)] = heads[(label, r)]
+    fold_sizes = [F.count(F.when(F.col("fold") == f, 1)).alias(f"n{f}") for f in range(k)]
+    before = [
+        F.count(F.when((F.col("fold") == f) & (F.col("order_rank") < g), 1)).alias(f"b{i}")
+        for i, ((_label, f), g) in enumerate(sorted(firsts.items()))
+    ]
+    agg = ranked.agg(F.count(F.lit(1)).alias("n"), *fold_sizes, *before).first()
+    n = agg["n"]
+    cand_rank = {
+        key: g - agg[f"b{i}"] for i, (key, g) in enumerate(sorted(firsts.items()))
+    }
+    rows = []
+    for f in range(k):
+        n_f = n - agg[f"n{f}"]
+        for fr in LEARNING_CURVE_FRACTIONS:
+            size = subset_size(fr, n_f)
+            present = sum(1 for label in labels if cand_rank.get((label, f), size + 1) <= size)
+            rows.append((f, float(fr), size, present))
+    return spark.createDataFrame(rows, "fold int, fraction double, train_rows bigint, n_classes int")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from speechframe.functions import features as fx
 from speechframe.operators import metrics, mlp, sampling, scoring, selection
 from speechframe.operators.mlp import BASELINE, TUNED, MLPModel
+from speechframe.operators.joins import bounded_broadcast
 from speechframe.operators.routing import route_traffic
 from speechframe.operators.scaling import fit_standard
 from speechframe.operators.sweeps import grid_equivalence, parameter_grid
@@ -174,7 +175,7 @@ def routed_scoring(spark: SparkSession, folder: str) -> DataFrame:
         scoring.request_vectors(parsed)
         .drop("deployment")
         .join(routes, "request_id")
-        .join(F.broadcast(deployments.select("deployment", "model_version")), "deployment")
+        .join(bounded_broadcast(deployments.select("deployment", "model_version")), "deployment")
         .join(F.broadcast(version_ids), "model_version")
     )
     scored = mlp.predict_many({i: models[v] for i, v in enumerate(versions)}, vectors, check=False)
