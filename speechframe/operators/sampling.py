@@ -148,3 +148,19 @@ def learning_curve_sizes(folded: DataFrame, k: int, seed: int = 0) -> DataFrame:
             present = sum(1 for label in labels if cand_rank.get((label, f), size + 1) <= size)
             rows.append((f, float(fr), size, present))
     return spark.createDataFrame(rows, "fold int, fraction double, train_rows bigint, n_classes int")
+
+
+def speaker_holdout_split(
+    train_rows: DataFrame, test_share: float = 0.2, seed: int = 0, speaker_chars: int = 2
+) -> DataFrame:
+    """``split`` by a hash threshold on the speaker code, so no speaker is on both sides.
+
+    Emotion models are usually judged on speakers they never heard; this split keeps every
+    clip of a speaker together. It needs no ranking and no shuffle.
+    """
+    threshold = math.ceil(Fraction(str(test_share)) * HASH_RANGE)
+    speaker = F.substring(F.col(KEY), 1, speaker_chars)
+    return train_rows.withColumn("speaker_id", speaker).withColumn(
+        "split",
+        F.when(seeded_hash(speaker, seed) < F.lit(threshold), F.lit("test")).otherwise(F.lit("train")),
+    )

@@ -162,3 +162,10 @@ def learning_curve_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Nested training-subset sizes per fold and fraction, with the labels they hold."""
     folded, k = folded_rows(spark, folder)
     return sampling.learning_curve_sizes(folded, k)
+
+
+def speaker_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows split by speaker: about 20 % of speakers, with all their clips, are 'test'."""
+    return sampling.speaker_holdout_split(training_rows(spark, folder)).select(
+        "filename", "timestamp", "emotion", "speaker_id", "split"
+    )

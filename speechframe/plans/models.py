@@ -245,3 +245,19 @@ def train_emotion_model(spark: SparkSession, folder: str, experiment: str = EXPE
     )
     run.write.mode("append").partitionBy("experiment").parquet(f"{out_dir}/runs")
     return result
+
+
+def per_class_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall, F1 and support per emotion of the tuned model on the test part."""
+    model = mlp.load_model(spark, tuned_model_path(spark, folder))
+    test = _split(spark, folder).where(F.col("split") == "test")
+    classes = metrics.per_class(metrics.pair_counts(selection.predictions(model, test)))
+    return classes.select(
+        F.col("label").alias("emotion"),
+        F.col("actual").cast("bigint").alias("support"),
+        F.col("predicted").cast("bigint").alias("predicted"),
+        F.col("tp").cast("bigint").alias("correct"),
+        "precision",
+        "recall",
+        "f1",
+    )

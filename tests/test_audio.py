@@ -115,3 +115,20 @@ def test_corpus_jobs_cover_every_file(spark, folder):
     assert labelled.count() == sum(r.accepted for r in report)
     features = audio_jobs.featurize_corpus(spark, folder)
     assert features.count() == labelled.count()
+
+
+def test_corpus_folder_reads_like_a_listing(spark, tmp_path):
+    from speechframe.operators import corpus
+    from speechframe.sources.audio import read_corpus
+
+    (tmp_path / "03a01Wa.wav").write_bytes(wav_bytes(sine(440, 800)))
+    (tmp_path / "03a01Wa.v2.wav").write_bytes(wav_bytes(sine(440, 800)))
+    (tmp_path / "notes.txt").write_bytes(b"made-up notes for the test")
+    listing = read_corpus(spark, str(tmp_path))
+    scanned = corpus.scan_audio_files(listing).collect()
+    assert sorted(r.base_name for r in scanned) == ["03a01Wa.v2.wav", "03a01Wa.wav"]
+    assert all(r.length == len(wav_bytes(sine(440, 800))) for r in scanned)
+    decoded = audio.decode_audio(audio.wav_listing(listing)).collect()
+    assert all(r.n_samples == 800 and r.error is None for r in decoded)
+    dups = corpus.duplicate_audio_content(listing).collect()
+    assert len(dups) == 2 and {r.n_in_group for r in dups} == {2}
