@@ -27,12 +27,15 @@ def asof_latest(
     payload: list[str],
     lookback: datetime.timedelta | None = None,
     num_partitions: int | None = None,
+    tie_order=None,
 ) -> DataFrame:
     """Each ``left`` row plus ``_match``: the ``right`` row (struct of ``right_time`` and
     ``payload``) of the same key with the largest time <= the left time, or null.
 
     Right rows at exactly the left time match (inclusive). With ``lookback`` the match
     must also be no older than ``left time - lookback``. Left rows with a null time get null.
+    Among right rows at the same time the largest ``tie_order`` (a column over the right
+    rows) wins, so the choice does not depend on how the rows were read.
     """
     spark = left.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -50,16 +53,17 @@ def asof_latest(
         F.col(right_time).cast("timestamp_ntz").alias("_t"),
         F.lit(0).alias("_side"),
         F.struct(F.col(right_time).alias("_rt"), *[F.col(c) for c in payload]).alias("_p"),
+        (tie_order if tie_order is not None else F.lit(None)).alias("_o"),
     )
     union = lrows.unionByName(rrows, allowMissingColumns=True)
-    order = ["_k", "_t", "_side", "_tie"]
+    order = ["_k", "_t", "_side", "_o", "_tie"]
     placed = cut_lineage(
         union.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(parts, *order)
         .withColumn("_pid", F.spark_partition_id())
     )
     # Carry the last right row forward within each (partition, key) run.
-    run = Window.partitionBy("_pid", "_k").orderBy("_t", "_side", "_tie").rowsBetween(
+    run = Window.partitionBy("_pid", "_k").orderBy("_t", "_side", "_o", "_tie").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = placed.withColumn("_last", F.last("_p", ignorenulls=True).over(run)).where(
@@ -119,6 +123,7 @@ def offline_features(
         right_time="timestamp",
         payload=["emotion", "features"],
         lookback=lookback,
+        tie_order=_tie_order(),
     )
     return joined.select(
         "observation_id",
@@ -137,21 +142,27 @@ def online_features(packed: DataFrame, as_of: datetime.datetime | None = None) -
     map-side before the shuffle.
     """
     rows = packed if as_of is None else packed.where(F.col("timestamp") <= ntz_literal(as_of))
-    # The largest (timestamp, emotion, features): ties on time resolve the same way every run.
-    latest = rows.groupBy("filename").agg(F.max(F.struct("timestamp", "emotion", "features")).alias("r"))
+    # Ties on time go to the largest (emotion, features), so every run keeps the same row.
+    latest = rows.groupBy("filename").agg(
+        F.max_by(F.struct("timestamp", "emotion", "features"), _tie_order("timestamp")).alias("r")
+    )
     return latest.select("filename", "r.timestamp", "r.emotion", "r.features")
 
 
+def _tie_order(*leading: str):
+    """Order of rows competing for one key: the given columns, then label, then features
+    with missing values read as minus infinity (a total order independent of null rules)."""
+    filled = F.transform("features", lambda x: F.coalesce(x, F.lit(float("-inf")).cast("float")))
+    return F.struct(*[F.col(c) for c in leading], F.col("emotion"), filled)
+
+
 def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Per file name the newer of the stored row and the batch's latest row; ties keep stored."""
     tagged = stored.select("filename", "timestamp", "emotion", "features", F.lit(1).alias("_stored")).unionByName(
         batch.select("filename", "timestamp", "emotion", "features", F.lit(0).alias("_stored"))
     )
     latest = tagged.groupBy("filename").agg(
-        F.max_by(
-            F.struct("timestamp", "emotion", "features"),
-            F.struct("timestamp", "_stored", "emotion", "features"),
-        ).alias("r")
+        F.max_by(F.struct("timestamp", "emotion", "features"), _tie_order("timestamp", "_stored")).alias("r")
     )
     return latest.select("filename", "r.timestamp", "r.emotion", "r.features")
 

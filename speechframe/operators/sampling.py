@@ -142,6 +142,8 @@ def learning_curve_sizes(folded: DataFrame, k: int, seed: int = 0) -> DataFrame:
     }
     rows = []
     for f in range(k):
+        if agg[f"n{f}"] == 0:
+            continue  # a fold without rows (only possible for an empty part) has no curve
         n_f = n - agg[f"n{f}"]
         for fr in LEARNING_CURVE_FRACTIONS:
             size = subset_size(fr, n_f)
