@@ -91,7 +91,7 @@ def decode_audio(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
-def _header_batches(batches):
+def _header_batches(batches, carry: tuple = ()):
     for batch in batches:
         rates, counts, errors = [], [], []
         for content in batch.column("content").to_pylist():
@@ -100,21 +100,25 @@ def _header_batches(batches):
             counts.append(None if x is None else len(x))
             errors.append(err)
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("path"),
+            [batch.column("path")]
+            + [batch.column(c) for c in carry]
+            + [
                 pa.array(rates, type=pa.int32()),
                 pa.array(counts, type=pa.int32()),
                 pa.array(errors, type=pa.string()),
             ],
-            names=["path", "sample_rate", "n_samples", "error"],
+            names=["path", *carry, "sample_rate", "n_samples", "error"],
         )
 
 
-def audio_durations(files: DataFrame) -> DataFrame:
-    """``path, sample_rate, n_samples, error`` without shipping the samples back."""
+def audio_durations(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``path, <carry...>, sample_rate, n_samples, error`` without shipping samples back."""
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInArrow(
-        _header_batches, "path string, sample_rate int, n_samples int, error string"
+    fields = files.select(*carry).schema.fields if carry else []
+    carry_ddl = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in fields)
+    fn = functools.partial(_header_batches, carry=tuple(carry))
+    return files.select("path", "content", *carry).mapInArrow(
+        fn, f"path string{carry_ddl}, sample_rate int, n_samples int, error string"
     )
 
 

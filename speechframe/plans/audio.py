@@ -95,26 +95,39 @@ def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per corpus folder: accepted, rejected, undecodable and duplicate files, and seconds."""
-    listing = read_table(spark, folder, "audio_files")
-    classified = _classified(spark, folder)
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        "path", F.lit("rejected").alias("status"), F.lit(None).cast("double").alias("seconds")
+    """Per corpus folder: accepted, rejected, undecodable and duplicate files, and seconds.
+
+    The bytes are read once: the content digest is computed in the same projection that
+    feeds the header parser, and everything after that works on one small row per file.
+    """
+    classified = _classified(spark, folder).select(
+        "path",
+        "reason",
+        "content",
+        F.when(F.octet_length("content") > 0, F.sha2(F.col("content"), 256)).alias("digest"),
+        F.octet_length("content").cast("bigint").alias("bytes"),
+    )
+    files = cut_lineage(ops.audio_durations(classified, carry=("reason", "digest", "bytes")))
+    status = (
+        F.when(F.col("reason").isNotNull(), F.lit("rejected"))
+        .when(F.col("error").isNotNull(), F.lit("undecodable"))
+        .otherwise(F.lit("accepted"))
+    )
+    first = files.where(F.col("digest").isNotNull()).groupBy("digest", "bytes").agg(
+        F.min("path").alias("_first")
     )
-    heads = ops.audio_durations(classified.where(F.col("reason").isNull()).select("path", "content"))
-    clips = heads.select(
+    marked = files.join(first, ["digest", "bytes"], "left").select(
         "path",
-        F.when(F.col("error").isNull(), F.lit("accepted")).otherwise(F.lit("undecodable")).alias("status"),
-        F.when(F.col("error").isNull(), F.col("n_samples") / F.col("sample_rate")).alias("seconds"),
+        status.alias("status"),
+        F.when(status == "accepted", F.col("n_samples") / F.col("sample_rate")).alias("seconds"),
+        (F.col("_first").isNotNull() & (F.col("path") != F.col("_first"))).alias("_dup"),
     )
-    copies = cops.later_copies(listing).select("path", F.lit(1).alias("_dup"))
-    files = rejected.unionByName(clips).join(copies, "path", "left")
-    return files.groupBy(cn.folder(F.col("path")).alias("folder")).agg(
+    return marked.groupBy(cn.folder(F.col("path")).alias("folder")).agg(
         F.count(F.lit(1)).cast("bigint").alias("files"),
         F.count(F.when(F.col("status") == "accepted", 1)).cast("bigint").alias("accepted"),
         F.count(F.when(F.col("status") == "rejected", 1)).cast("bigint").alias("rejected"),
         F.count(F.when(F.col("status") == "undecodable", 1)).cast("bigint").alias("undecodable"),
-        F.count("_dup").cast("bigint").alias("duplicate_content"),
+        F.count(F.when(F.col("_dup"), 1)).cast("bigint").alias("duplicate_content"),
         F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("seconds"),
     )
 

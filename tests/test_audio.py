@@ -132,3 +132,50 @@ def test_corpus_folder_reads_like_a_listing(spark, tmp_path):
     assert all(r.n_samples == 800 and r.error is None for r in decoded)
     dups = corpus.duplicate_audio_content(listing).collect()
     assert len(dups) == 2 and {r.n_in_group for r in dups} == {2}
+
+
+def test_corpus_quality_report_matches_brute_force(spark, folder):
+    import collections
+    import hashlib
+
+    import pyarrow.parquet as pq
+
+    files = pq.read_table(f"{folder}/audio_files.parquet").to_pylist()
+    codes = {
+        t: {r[c] for r in pq.read_table(f"{folder}/{t}.parquet").to_pylist()}
+        for t, c in (("speakers", "speaker_id"), ("sentences", "text_id"), ("emotion_codes", "emotion_code"))
+    }
+    first_path = {}
+    for f in sorted(files, key=lambda f: f["path"]):
+        if f["content"]:
+            first_path.setdefault(hashlib.sha256(f["content"]).digest(), f["path"])
+    want = collections.defaultdict(lambda: [0, 0, 0, 0, 0, 0.0])
+    for f in files:
+        folder_name, base = f["path"].rsplit("/", 1)
+        stem = base.split(".")[0]
+        row = want[folder_name]
+        row[0] += 1
+        ok = (
+            base.lower().endswith(".wav")
+            and len(stem) == 7
+            and stem[:2] in codes["speakers"]
+            and stem[2:5] in codes["sentences"]
+            and stem[5] in codes["emotion_codes"]
+        )
+        if not ok:
+            row[2] += 1
+        else:
+            try:
+                rate, _ch, x = dsp.parse_wav(f["content"])
+                row[1] += 1
+                row[5] += len(x) / rate
+            except dsp.WavError:
+                row[3] += 1
+        if f["content"] and first_path[hashlib.sha256(f["content"]).digest()] != f["path"]:
+            row[4] += 1
+    got = {r.folder: r for r in audio_jobs.corpus_quality_report(spark, folder).collect()}
+    assert set(got) == set(want)
+    for name, (n, acc, rej, bad, dup, secs) in want.items():
+        r = got[name]
+        assert (r.files, r.accepted, r.rejected, r.undecodable, r.duplicate_content) == (n, acc, rej, bad, dup)
+        assert r.seconds == pytest.approx(secs)
