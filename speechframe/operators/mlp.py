@@ -26,6 +26,7 @@ import time
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -492,28 +493,19 @@ def fit_many(
 # ---------------------------------------------------------------- scoring
 
 
-def _predict_partition(batches, models_bc, width, with_task):
-    models: dict[int, dict] = models_bc.value
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        feats = np.asarray(
-            batch.column("features").flatten().to_numpy(zero_copy_only=False), dtype=np.float64
-        ).reshape(-1, width)
-        task_col = batch.column("task_id").to_numpy() if with_task else np.zeros(batch.num_rows, dtype=np.int64)
-        preds = np.empty(batch.num_rows, dtype=object)
-        for task_id in np.unique(task_col):
-            sel = np.nonzero(task_col == task_id)[0]
-            m = models[int(task_id)]
-            x = feats[sel]
-            if m["offset"] is not None:
-                scale = m["scale"]
-                x = np.where(scale == 0, 0.0, (x - m["offset"]) / np.where(scale == 0, 1.0, scale))
-            probs = forward(m["w"], m["b"], x, m["activation"])[-1]
-            preds[sel] = np.array(m["classes"], dtype=object)[np.argmax(probs, axis=1)]
-        cols = [batch.column(c) for c in batch.schema.names if c != "features"]
-        names = [c for c in batch.schema.names if c != "features"]
-        yield pa.RecordBatch.from_arrays(cols + [pa.array(preds.tolist(), type=pa.string())], names=names + ["pred"])
+def _score_vectors(feats: np.ndarray, task_ids: np.ndarray, models: dict[int, dict]) -> np.ndarray:
+    """Labels for a block of feature vectors, each scored by the model of its task id."""
+    preds = np.empty(feats.shape[0], dtype=object)
+    for task_id in np.unique(task_ids):
+        sel = np.nonzero(task_ids == task_id)[0]
+        m = models[int(task_id)]
+        x = feats[sel]
+        if m["offset"] is not None:
+            scale = m["scale"]
+            x = np.where(scale == 0, 0.0, (x - m["offset"]) / np.where(scale == 0, 1.0, scale))
+        probs = forward(m["w"], m["b"], x, m["activation"])[-1]
+        preds[sel] = np.array(m["classes"], dtype=object)[np.argmax(probs, axis=1)]
+    return preds
 
 
 def _model_payload(model: MLPModel) -> dict:
@@ -544,20 +536,28 @@ def predict(model: MLPModel, df: DataFrame, features: str = "features", check: b
 
 
 def predict_many(models: dict[int, MLPModel], df: DataFrame, features: str = "features", check: bool = True) -> DataFrame:
-    """Like :func:`predict`, with each row scored by the model named in its ``task_id``."""
+    """Like :func:`predict`, with each row scored by the model named in its ``task_id``.
+
+    Only the feature vector and task id go to Python (an Arrow-batched scalar UDF); every
+    other column stays in the JVM.
+    """
     spark = df.sparkSession
     ship_package(spark)
     width = next(iter(models.values())).width
     if check:
         check_width(df, width, features)
     payload = spark.sparkContext.broadcast({k: _model_payload(m) for k, m in models.items()})
-    renamed = df.withColumnRenamed(features, "features").withColumn(
-        "features", F.col("features").cast("array<double>")
+
+    @F.pandas_udf("string")
+    def score(vectors: pd.Series, task_ids: pd.Series) -> pd.Series:
+        if len(vectors) == 0:
+            return pd.Series([], dtype=object)
+        feats = np.stack([np.asarray(v, dtype=np.float64) for v in vectors]).reshape(-1, width)
+        return pd.Series(_score_vectors(feats, task_ids.to_numpy(), payload.value))
+
+    return df.withColumn("pred", score(F.col(features).cast("array<double>"), F.col("task_id").cast("int"))).drop(
+        features
     )
-    schema = renamed.drop("features").schema
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    fn = functools.partial(_predict_partition, models_bc=payload, width=width, with_task=True)
-    return renamed.mapInArrow(fn, f"{ddl}, pred string")
 
 
 # ---------------------------------------------------------------- persistence

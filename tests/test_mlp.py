@@ -99,3 +99,24 @@ def test_same_seed_same_predictions(spark):
     two = mlp.fit_many(data.repartition(4), [Task(0, settings)], ["x", "y", "z"])[0]
     for w1, w2 in zip(one.weights, two.weights):
         assert np.allclose(w1, w2)
+
+
+def test_estimator_in_a_pipeline(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    from speechframe.operators.estimators import NetworkClassifier
+
+    df = blobs(spark, n=240)
+    wide = df.select("emotion", *[F.col("features")[i].alias(f"x{i}") for i in range(8)])
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=[f"x{i}" for i in range(8)], outputCol="vec"),
+            NetworkClassifier(featuresCol="vec", labelCol="emotion", hiddenLayers=[12], maxEpochs=25, batchSize=32),
+        ]
+    )
+    model = pipeline.fit(wide)
+    out = model.transform(wide)
+    assert "prediction" in out.columns and "vec" in out.columns
+    acc = out.agg(F.avg((F.col("prediction") == F.col("emotion")).cast("double"))).first()[0]
+    assert acc > 0.9
