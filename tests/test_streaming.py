@@ -100,3 +100,49 @@ def test_activity_stream_counts_every_row(spark, folder, tmp_path):
     assert sorted(map(tuple, got.select(cols).collect()), key=repr) == sorted(
         map(tuple, want.select(cols).collect()), key=repr
     )
+
+
+def test_stream_featurize_clips_once_per_path(spark, folder, tmp_path):
+    from speechframe.plans.audio import featurize
+    from speechframe.streaming import clips
+
+    landing = str(tmp_path / "landing")
+    paths = _stage(spark, folder, "audio_files", 2, landing, [("path", "descending")])
+    sink = work_dir(spark, "test-stream-featurize")
+    ckpt = f"{sink}/_checkpoint"
+    codes = tuple(spark.read.parquet(f"{folder}/{t}.parquet") for t in ("speakers", "sentences", "emotion_codes"))
+    for upto in (1, 2, 2):
+        _release(paths, upto)
+        clips.stream_featurize_clips(spark, file_stream(spark, landing, "*.parquet"), codes, sink, ckpt)
+    got = spark.read.parquet(f"{sink}/features")
+    quarantined = spark.read.parquet(f"{sink}/quarantine")
+    listing = spark.read.parquet(f"{folder}/audio_files.parquet")
+    want, want_q = featurize(spark, listing, *codes, as_of=None)
+    assert got.count() == got.select("path").distinct().count() == want.count()
+    assert got.count() + quarantined.count() == listing.count()
+    g = {r.path: (r.timestamp, r.features[150]) for r in got.collect()}
+    w = {r.path: (r.timestamp, r.features[150]) for r in want.collect()}
+    assert g == w
+
+
+def test_materialized_days_compose(spark, folder):
+    import datetime
+
+    from speechframe.operators.retrieval import daily_speaker_rollup
+    from speechframe.plans.retrieval import write_daily
+
+    packed = pack_features(spark.read.parquet(f"{folder}/clip_features.parquet"))
+    a, b, c = datetime.datetime(2026, 1, 1), datetime.datetime(2026, 3, 1), datetime.datetime(2026, 7, 1)
+    split_store = work_dir(spark, "test-days-split")
+    write_daily(daily_speaker_rollup(packed, a, b), split_store)
+    write_daily(daily_speaker_rollup(packed, b, c), split_store)
+    whole_store = work_dir(spark, "test-days-whole")
+    write_daily(daily_speaker_rollup(packed, a, c), whole_store)
+    cols = ["day", "speaker_id", "n_rows", "n_clips", "labelled"]
+    left = sorted(map(tuple, spark.read.parquet(split_store).select(cols).collect()))
+    right = sorted(map(tuple, spark.read.parquet(whole_store).select(cols).collect()))
+    assert left == right
+    # Re-materializing one window replaces its days and keeps the others.
+    write_daily(daily_speaker_rollup(packed, b, c), split_store)
+    again = sorted(map(tuple, spark.read.parquet(split_store).select(cols).collect()))
+    assert again == right
