@@ -13,7 +13,7 @@ and positions come from the same materialized partitions even if an executor is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechframe.session import cut_lineage
@@ -97,3 +97,64 @@ def _apply_offsets(numbered: DataFrame, within: list[str], rank_col: str) -> tup
         (F.col(f"_o{n + 2}") + F.col("_pos") - F.col(f"_o{n + 1}") + 1).cast("bigint"),
     ).drop("_tie", "_pid", "_pos", *[f"_o{i}" for i in range(n + 3)])
     return ranked, sum(running.values())
+
+
+def running_aggregates(
+    df: DataFrame,
+    key: str,
+    order_by: list[str],
+    values: list[str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``df`` plus ``run_sum_<v>``, ``run_count_<v>`` and ``run_max_<v>`` for each value column:
+    the aggregate of that key's rows up to and including this row, in ``order_by`` order.
+
+    A window by key alone would put a key's whole history in one task. Here rows are
+    range-partitioned on (key, order), so a long history spans several partitions; each
+    partition computes its running values locally, and what a key accumulated in earlier
+    partitions is added from a table with one row per (partition, key).
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(key)] + [F.col(c) for c in order_by] + [F.col("_tie")]
+    placed = cut_lineage(
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(parts, *order)
+        .withColumn("_pid", F.spark_partition_id())
+    )
+    local = Window.partitionBy("_pid", key).orderBy(*order_by, "_tie").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    with_local = placed
+    aggs = []
+    for v in values:
+        with_local = with_local.withColumn(f"_ls_{v}", F.sum(v).over(local))
+        with_local = with_local.withColumn(f"_lc_{v}", F.count(v).over(local))
+        with_local = with_local.withColumn(f"_lm_{v}", F.max(v).over(local))
+        aggs += [F.sum(v).alias(f"_ss_{v}"), F.count(v).alias(f"_sc_{v}"), F.max(v).alias(f"_sm_{v}")]
+    segments = placed.groupBy("_pid", key).agg(*aggs)
+    # A key spans at most as many segments as there are partitions.
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = segments.select(
+        "_pid",
+        key,
+        *[
+            expr
+            for v in values
+            for expr in (
+                F.sum(f"_ss_{v}").over(earlier).alias(f"_cs_{v}"),
+                F.sum(f"_sc_{v}").over(earlier).alias(f"_cc_{v}"),
+                F.max(f"_sm_{v}").over(earlier).alias(f"_cm_{v}"),
+            )
+        ],
+    )
+    joined = with_local.join(carried, ["_pid", key])
+    out = joined
+    for v in values:
+        out = (
+            out.withColumn(f"run_sum_{v}", F.col(f"_ls_{v}") + F.coalesce(F.col(f"_cs_{v}"), F.lit(0)))
+            .withColumn(f"run_count_{v}", F.col(f"_lc_{v}") + F.coalesce(F.col(f"_cc_{v}"), F.lit(0)))
+            .withColumn(f"run_max_{v}", F.greatest(F.col(f"_lm_{v}"), F.col(f"_cm_{v}")))
+        )
+    drop = ["_tie", "_pid"] + [f"_{p}_{v}" for v in values for p in ("ls", "lc", "lm", "cs", "cc", "cm")]
+    return out.drop(*drop)

@@ -255,3 +255,26 @@ def test_stopping_rules_match_brute_force(spark):
         got = {r.trial_id: r.stop_step for r in fn().collect()}
         want = brute(rule)
         assert got == {t: want.get(t) for t in by}
+
+
+def test_running_aggregates_split_a_long_history(spark):
+    from speechframe.operators.ranking import running_aggregates
+
+    rng = np.random.default_rng(5)
+    rows = [("hot", s, float(rng.normal())) for s in range(4000)]
+    rows += [(f"t{i}", s, float(rng.normal())) for i in range(20) for s in range(5)]
+    rows.append(("hot", 4000, None))
+    df = spark.createDataFrame(rows, "trial string, step int, metric double")
+    got = {(r.trial, r.step): r for r in running_aggregates(df, "trial", ["step"], ["metric"], num_partitions=7).collect()}
+    by = {}
+    for t, s, m in rows:
+        by.setdefault(t, []).append((s, m))
+    for t, series in by.items():
+        total, count, best = 0.0, 0, None
+        for s, m in sorted(series):
+            if m is not None:
+                total, count = total + m, count + 1
+                best = m if best is None else max(best, m)
+            r = got[(t, s)]
+            assert r.run_count_metric == count and r.run_max_metric == best
+            assert r.run_sum_metric == pytest.approx(total)
