@@ -48,7 +48,8 @@ def exact_rank_with_total(
     rank_col: str = "rank",
     num_partitions: int | None = None,
 ) -> tuple[DataFrame, int]:
-    """:func:`exact_rank` and the number of rows, known from the partition counts."""
+    """:func:`exact_rank` and, without ``within`` groups, the number of rows (known from
+    the partition counts; None with groups)."""
     within = list(within or [])
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -65,38 +66,44 @@ def exact_rank_with_total(
     return _apply_offsets(numbered, within, rank_col)
 
 
-def _apply_offsets(numbered: DataFrame, within: list[str], rank_col: str) -> tuple[DataFrame, int]:
+def _apply_offsets(numbered: DataFrame, within: list[str], rank_col: str) -> tuple[DataFrame, int | None]:
     spark = numbered.sparkSession
-    # One row per (partition, group): at most partitions + groups rows reach the driver.
-    counts = (
-        numbered.groupBy("_pid", *within)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-        .collect()
+    counts = numbered.groupBy("_pid", *within).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
-    running: dict[tuple, int] = {}
-    offsets = []
-    for row in sorted(counts, key=lambda r: r["_pid"]):
-        group = tuple(row[c] for c in within)
-        offsets.append((row["_pid"], *group, row["_first"], running.get(group, 0)))
-        running[group] = running.get(group, 0) + row["_n"]
-    schema = numbered.select("_pid", *within, "_pos").schema
-    fields = ", ".join(
-        [f"_pid {schema['_pid'].dataType.simpleString()}"]
-        + [f"`{c}` {schema[c].dataType.simpleString()}" for c in within]
-        + ["_first bigint", "_offset bigint"]
-    )
-    table = spark.createDataFrame(offsets, fields)
+    if within:
+        # One row per (partition, group); a group spans at most all partitions, so the
+        # window below is small per group. The table can grow with the number of groups,
+        # so it stays distributed and the planner picks the join (AQE broadcasts it when
+        # it turns out small).
+        before = Window.partitionBy(*within).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        table = counts.select(
+            "_pid", *within, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        )
+        total = None
+    else:
+        # Without groups the table has one row per partition: small enough for the driver.
+        rows = sorted(counts.collect(), key=lambda r: r["_pid"])
+        running, offsets = 0, []
+        for row in rows:
+            offsets.append((row["_pid"], row["_first"], running))
+            running += row["_n"]
+        pid_type = numbered.schema["_pid"].dataType.simpleString()
+        table = F.broadcast(
+            spark.createDataFrame(offsets, f"_pid {pid_type}, _first bigint, _offset bigint")
+        )
+        total = running
     table = table.select(*[F.col(f"`{c}`").alias(f"_o{i}") for i, c in enumerate(table.columns)])
     cond = F.col("_pid") == F.col("_o0")
     for i, c in enumerate(within, start=1):
         cond = cond & F.col(f"`{c}`").eqNullSafe(F.col(f"_o{i}"))
     n = len(within)
-    ranked = numbered.join(F.broadcast(table), cond)
+    ranked = numbered.join(table, cond)
     ranked = ranked.withColumn(
         rank_col,
         (F.col(f"_o{n + 2}") + F.col("_pos") - F.col(f"_o{n + 1}") + 1).cast("bigint"),
     ).drop("_tie", "_pid", "_pos", *[f"_o{i}" for i in range(n + 3)])
-    return ranked, sum(running.values())
+    return ranked, total
 
 
 def running_aggregates(
