@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from speechframe.functions.hashing import HASH_RANGE, seeded_hash
 from speechframe.operators.ranking import exact_rank, exact_rank_with_total
-from speechframe.session import cut_lineage
 
 KEY = "filename"
 LABEL = "emotion"

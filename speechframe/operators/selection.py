@@ -68,11 +68,6 @@ def fit_and_predict(split: DataFrame, settings: MLPSettings, scaler_kind: str =
     return model, predictions(model, test)
 
 
-def accuracy(preds: DataFrame) -> float:
-    row = preds.agg(F.avg((F.col("pred") == F.col("truth")).cast("double")).alias("a")).first()
-    return float(row["a"]) if row["a"] is not None else 0.0
-
-
 def compare_scalers(split: DataFrame, models: dict[str, MLPSettings]) -> DataFrame:
     """Test accuracy of every model under standard and min-max scaling, trained in one pass."""
     spark = split.sparkSession

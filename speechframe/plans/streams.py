@@ -8,7 +8,6 @@ the same checkpoint resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from speechframe.operators import mlp
 from speechframe.plans.models import tuned_model_path

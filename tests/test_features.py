@@ -29,3 +29,28 @@ QUERIES = [
 def test_matches_sql(spark, folder, name):
     con = duckdb_for(folder)
     assert_same_rows(getattr(features, name)(spark, folder), con, reference_sql(name), places=5)
+
+
+def test_scan_reports_layout_problems(spark, tmp_path):
+    import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from speechframe.sources.feature_table import scan_feature_table
+
+    cols = {f"feature{i}": pa.array([0.5], pa.float32()) for i in range(180)}
+    stamp = pa.array([datetime.datetime(2026, 1, 1)], pa.timestamp("ns"))
+    pq.write_table(pa.table({"filename": ["03a01Wa"], **cols, "emotion": ["wut"], "timestamp": stamp}), tmp_path / "ns.parquet")
+    with pytest.raises(ValueError, match="nanosecond"):
+        scan_feature_table(spark, str(tmp_path / "ns.parquet")).collect()
+    pq.write_table(pa.table({**cols, "emotion": ["wut"]}), tmp_path / "nokey.parquet")
+    with pytest.raises(ValueError, match="filename"):
+        scan_feature_table(spark, str(tmp_path / "nokey.parquet"))
+    notebook = {str(i): pa.array([float(i)], pa.float32()) for i in range(180)}
+    pq.write_table(
+        pa.table({**notebook, "filename": ["03a01Wa"], "timestamp": pa.array([datetime.datetime(2026, 1, 1)], pa.timestamp("us"))}),
+        tmp_path / "nb.parquet",
+    )
+    row = scan_feature_table(spark, str(tmp_path / "nb.parquet")).first()
+    assert row.emotion is None and row.features[:3] == [0.0, 1.0, 2.0] and len(row.features) == 180
