@@ -120,3 +120,18 @@ def test_estimator_in_a_pipeline(spark):
     assert "prediction" in out.columns and "vec" in out.columns
     acc = out.agg(F.avg((F.col("prediction") == F.col("emotion")).cast("double"))).first()[0]
     assert acc > 0.9
+
+
+def test_saved_model_scales_raw_inputs_itself(spark):
+    df = blobs(spark, n=150)
+    scaler = fit_standard(df)
+    data = df.select("features", F.col("emotion").alias("label"), "order_key", F.array(F.lit(0)).alias("task_ids"))
+    model = mlp.fit_many(data, [Task(0, MLPSettings(hidden=(6,), max_epochs=8), scaler)], ["x", "y", "z"])[0]
+    path = work_dir(spark, "test-scaled-model")
+    mlp.save_model(spark, model, path)
+    loaded = mlp.load_model(spark, path)
+    assert loaded.scaler == scaler and loaded.width == 8
+    raw = df.select("filename", "features")
+    a = {r.filename: r.pred for r in mlp.predict(model, raw).collect()}
+    b = {r.filename: r.pred for r in mlp.predict(loaded, raw).collect()}
+    assert a == b
