@@ -186,6 +186,8 @@ def fold_scalers(folded: DataFrame, k: int, kind: str = "standard") -> dict[int,
         )
         .collect()
     )
+    if not stats:
+        raise ValueError("no training rows")
     width = max(r.pos for r in stats) + 1
     n = np.zeros((k, width))
     s = np.zeros((k, width))
