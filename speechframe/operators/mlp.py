@@ -281,7 +281,11 @@ def _scaled(x: np.ndarray, scaler) -> np.ndarray:
 def _train_partition(batches, tasks_bc, states_bc, n_classes, epochs_per_round, round_no, stop_inside, width):
     tasks: dict[int, MLPSettings] = tasks_bc.value["settings"]
     task_scalers: dict[int, tuple | None] = tasks_bc.value["scalers"]
-    states: dict[int, dict] = states_bc.value
+    # The first round starts from the seeded initial state, built here instead of shipped.
+    if states_bc is None:
+        states = {t: _new_state(settings, width, n_classes) for t, settings in tasks.items()}
+    else:
+        states = states_bc.value
     frames = [b for b in batches if b.num_rows > 0]
     if not frames:
         return
@@ -414,7 +418,6 @@ def fit_many(
     }
     seconds = {t.task_id: 0.0 for t in tasks}
     states = {t.task_id: _new_state(t.settings, width, n_classes) for t in tasks}
-    templates = {t.task_id: _new_state(t.settings, width, n_classes) for t in tasks}
     single = shards == 1
     max_epochs = max(t.settings.max_epochs for t in tasks)
     epochs_per_round = max_epochs if single else 1
@@ -422,7 +425,7 @@ def fit_many(
     round_no = 0
     while round_no * epochs_per_round < max_epochs and not all(s["done"] for s in states.values()):
         tasks_bc = sc.broadcast({"settings": settings_by_id, "scalers": scalers_by_id})
-        states_bc = sc.broadcast(states)
+        states_bc = sc.broadcast(states) if round_no > 0 else None
         fn = functools.partial(
             _train_partition,
             tasks_bc=tasks_bc,
@@ -471,7 +474,8 @@ def fit_many(
                 if _update_stopping(st, float(r.loss), settings_by_id[r.task_id]) or st["epochs"] >= settings_by_id[r.task_id].max_epochs:
                     st["done"] = True
         tasks_bc.unpersist()
-        states_bc.unpersist()
+        if states_bc is not None:
+            states_bc.unpersist()
         round_no += 1
     models = {}
     for t in tasks:
