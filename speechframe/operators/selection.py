@@ -284,3 +284,41 @@ def curve_bands(curve: DataFrame) -> DataFrame:
         F.avg("fit_seconds").alias("mean_fit_time"),
         F.stddev_pop("fit_seconds").alias("std_fit_time"),
     )
+
+
+def compare_estimators(split: DataFrame, estimators: dict) -> DataFrame:
+    """Test accuracy of any ``pyspark.ml`` classifiers under standard and min-max scaling.
+
+    Each estimator is fitted on the scaled 'train' part inside a pipeline that indexes the
+    string labels (alphabetical order) and turns predicted indices back into labels, so
+    Spark's own classifiers and :class:`~speechframe.operators.estimators.NetworkClassifier`
+    plug in alike.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import IndexToString, StringIndexer
+    from pyspark.ml.functions import array_to_vector
+
+    spark = split.sparkSession
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    rows = []
+    for kind in ("standard", "minmax"):
+        scaler = fit_scaler(train, kind)
+
+        def prepared(df: DataFrame) -> DataFrame:
+            scaled = scaler.transform(df)
+            return scaled.select(F.col("emotion"), array_to_vector("features").alias("_vec"))
+
+        for name, estimator in estimators.items():
+            indexer = StringIndexer(
+                inputCol="emotion", outputCol="_label", stringOrderType="alphabetAsc", handleInvalid="keep"
+            )
+            fitted_indexer = indexer.fit(train)
+            model_stage = estimator.copy().setFeaturesCol("_vec").setLabelCol("_label").setPredictionCol("_pred")
+            back = IndexToString(inputCol="_pred", outputCol="_pred_label", labels=fitted_indexer.labels)
+            pipeline = Pipeline(stages=[fitted_indexer, model_stage, back]).fit(prepared(train))
+            scored = pipeline.transform(prepared(test))
+            acc = scored.agg(F.avg((F.col("_pred_label") == F.col("emotion")).cast("double"))).first()[0]
+            rows.append((kind, name, float(acc or 0.0)))
+    out = spark.createDataFrame(rows, "scaler string, model string, accuracy double")
+    return out.withColumn("accuracy_text", F.format_string("%.2f%%", F.col("accuracy") * 100))

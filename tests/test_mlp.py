@@ -135,3 +135,26 @@ def test_saved_model_scales_raw_inputs_itself(spark):
     a = {r.filename: r.pred for r in mlp.predict(model, raw).collect()}
     b = {r.filename: r.pred for r in mlp.predict(loaded, raw).collect()}
     assert a == b
+
+
+def test_any_spark_classifier_plugs_into_scaler_comparison(spark, folder):
+    from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+
+    from speechframe.operators import selection
+    from speechframe.plans.features import split_rows
+
+    split = split_rows(spark, folder)
+    n_classes = split.select("emotion").distinct().count()
+    out = selection.compare_estimators(
+        split,
+        {
+            "logistic": LogisticRegression(maxIter=30),
+            "spark_mlp": MultilayerPerceptronClassifier(layers=[180, 32, n_classes], maxIter=50, seed=0),
+        },
+    ).collect()
+    assert {(r.scaler, r.model) for r in out} == {
+        (s, m) for s in ("standard", "minmax") for m in ("logistic", "spark_mlp")
+    }
+    for r in out:
+        assert 0.0 <= r.accuracy <= 1.0 and r.accuracy_text == f"{100 * r.accuracy:.2f}%"
+    assert max(r.accuracy for r in out) > 0.3
