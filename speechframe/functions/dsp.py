@@ -28,7 +28,7 @@ PCM16_SCALE = 32768.0
 # Chroma filter constants: octave centre and width of the Gaussian octave weighting.
 CHROMA_CENTER_OCTAVE = 5.0
 CHROMA_OCTAVE_WIDTH = 2.0
-# Reference pitch of the chroma scale: A0 = 440 / 16 Hz.
+# Origin of the chroma pitch scale: A0 = 440 / 16 Hz.
 A0_HZ = 27.5
 # Peak picking for the tuning estimate.
 TUNING_FMIN = 150.0

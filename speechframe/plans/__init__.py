@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The SQL text stored beside the jobs as ``<name>.sql``."""
     with open(os.path.join(os.path.dirname(__file__), f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()

@@ -1,6 +1,6 @@
 import pytest
 
-from speechframe.plans import corpus, reference_sql
+from speechframe.plans import corpus, query_sql
 from tests.oracle import assert_same_rows, duckdb_for
 
 QUERIES = [
@@ -20,7 +20,7 @@ QUERIES = [
 @pytest.mark.parametrize("name", QUERIES)
 def test_matches_sql(spark, folder, name):
     con = duckdb_for(folder)
-    assert_same_rows(getattr(corpus, name)(spark, folder), con, reference_sql(name))
+    assert_same_rows(getattr(corpus, name)(spark, folder), con, query_sql(name))
 
 
 def test_known_names(spark):

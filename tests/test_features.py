@@ -1,6 +1,6 @@
 import pytest
 
-from speechframe.plans import features, reference_sql
+from speechframe.plans import features, query_sql
 from tests.oracle import assert_same_rows, duckdb_for
 
 QUERIES = [
@@ -28,7 +28,7 @@ QUERIES = [
 @pytest.mark.parametrize("name", QUERIES)
 def test_matches_sql(spark, folder, name):
     con = duckdb_for(folder)
-    assert_same_rows(getattr(features, name)(spark, folder), con, reference_sql(name), places=5)
+    assert_same_rows(getattr(features, name)(spark, folder), con, query_sql(name), places=5)
 
 
 def test_scan_reports_layout_problems(spark, tmp_path):
