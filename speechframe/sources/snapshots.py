@@ -50,14 +50,6 @@ def manifest(spark: SparkSession, root: str, base: DataFrame | None = None) -> D
     return rows
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
-
 def publish_snapshot(
     spark: SparkSession,
     data: DataFrame,
@@ -119,9 +111,14 @@ def publish_snapshot_with(spark, root, name, description, base_manifest, write,
         F.col("name") == name
     ).first()["next_version"]
     path = f"{root.rstrip('/')}/{name}/{next_version}"
-    if known.where(F.trim(F.col("version")) == next_version).limit(1).count() > 0 or _exists(spark, path):
-        raise SnapshotExists(f"{name} {next_version} is already published")
-    write(path)
+    # The next version is one above every valid version in the manifest, so it is new there;
+    # the writers refuse an existing folder, which covers a concurrent or earlier writer.
+    try:
+        write(path)
+    except AnalysisException as exc:
+        if "PATH_ALREADY_EXISTS" in str(exc) or "already exists" in str(exc):
+            raise SnapshotExists(f"{name} {next_version} is already published") from exc
+        raise
     row = spark.createDataFrame(
         [(name, next_version, path, description, int(count(path)), datetime.datetime.now())], MANIFEST_SCHEMA
     )
