@@ -66,33 +66,41 @@ def exact_rank_with_total(
     return _apply_offsets(numbered, within, rank_col)
 
 
+# Largest number of (partition, group) rows whose offsets are worked out on the driver.
+OFFSET_ROWS_ON_DRIVER = 100_000
+
+
 def _apply_offsets(numbered: DataFrame, within: list[str], rank_col: str) -> tuple[DataFrame, int | None]:
     spark = numbered.sparkSession
     counts = numbered.groupBy("_pid", *within).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
-    if within:
-        # One row per (partition, group); a group spans at most all partitions, so the
-        # window below is small per group. The table can grow with the number of groups,
-        # so it stays distributed and the planner picks the join (AQE broadcasts it when
-        # it turns out small).
+    # One row per (partition, group). Without groups that is one row per partition; with a
+    # few groups (labels, folds) it stays small too. Only when it does not fit the bound
+    # are the offsets computed with a window over the table, which stays small per group
+    # because a group spans at most all partitions.
+    rows = counts.limit(OFFSET_ROWS_ON_DRIVER + 1).collect()
+    key_types = {f.name: f.dataType.simpleString() for f in numbered.schema.fields}
+    if len(rows) <= OFFSET_ROWS_ON_DRIVER:
+        running: dict[tuple, int] = {}
+        offsets = []
+        for row in sorted(rows, key=lambda r: r["_pid"]):
+            group = tuple(row[c] for c in within)
+            offsets.append((row["_pid"], *group, row["_first"], running.get(group, 0)))
+            running[group] = running.get(group, 0) + row["_n"]
+        fields = ", ".join(
+            [f"_pid {key_types['_pid']}"]
+            + [f"`{c}` {key_types[c]}" for c in within]
+            + ["_first bigint", "_offset bigint"]
+        )
+        table = F.broadcast(spark.createDataFrame(offsets, fields))
+        total = sum(running.values())
+    else:
         before = Window.partitionBy(*within).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
         table = counts.select(
             "_pid", *within, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
         )
-        total = None
-    else:
-        # Without groups the table has one row per partition: small enough for the driver.
-        rows = sorted(counts.collect(), key=lambda r: r["_pid"])
-        running, offsets = 0, []
-        for row in rows:
-            offsets.append((row["_pid"], row["_first"], running))
-            running += row["_n"]
-        pid_type = numbered.schema["_pid"].dataType.simpleString()
-        table = F.broadcast(
-            spark.createDataFrame(offsets, f"_pid {pid_type}, _first bigint, _offset bigint")
-        )
-        total = running
+        total = None if within else counts.agg(F.sum("_n")).first()[0]
     table = table.select(*[F.col(f"`{c}`").alias(f"_o{i}") for i, c in enumerate(table.columns)])
     cond = F.col("_pid") == F.col("_o0")
     for i, c in enumerate(within, start=1):

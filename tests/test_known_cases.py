@@ -278,3 +278,23 @@ def test_running_aggregates_split_a_long_history(spark):
             r = got[(t, s)]
             assert r.run_count_metric == count and r.run_max_metric == best
             assert r.run_sum_metric == pytest.approx(total)
+
+
+@pytest.mark.parametrize("bound", [1, 100_000])
+def test_exact_rank_offsets_on_driver_or_distributed(spark, monkeypatch, bound):
+    monkeypatch.setattr(ranking, "OFFSET_ROWS_ON_DRIVER", bound)
+    rng = np.random.default_rng(11)
+    rows = [(str(g), int(v)) for g, v in zip(rng.integers(0, 4, 900), rng.integers(0, 50, 900))]
+    rows += [(None, 7)] * 5
+    df = spark.createDataFrame(rows, "g string, v int")
+    ranked = ranking.exact_rank(df, ["v"], within=["g"], num_partitions=5).collect()
+    by_group = {}
+    for r in ranked:
+        by_group.setdefault(r.g, []).append((r.v, r["rank"]))
+    for g, pairs in by_group.items():
+        pairs.sort(key=lambda p: p[1])
+        assert [p[1] for p in pairs] == list(range(1, len(pairs) + 1))
+        assert [p[0] for p in pairs] == sorted(p[0] for p in pairs)
+    flat, total = ranking.exact_rank_with_total(df, ["g", "v"], num_partitions=5)
+    assert total == len(rows)
+    assert sorted(r["rank"] for r in flat.collect()) == list(range(1, len(rows) + 1))
