@@ -179,3 +179,13 @@ def test_corpus_quality_report_matches_brute_force(spark, folder):
         r = got[name]
         assert (r.files, r.accepted, r.rejected, r.undecodable, r.duplicate_content) == (n, acc, rej, bad, dup)
         assert r.seconds == pytest.approx(secs)
+
+
+def test_silent_clip_vector(spark):
+    df = listing(spark, [("/a/03a01Wa.wav", wav_bytes(np.zeros(4000, dtype=np.int16)))])
+    vec = audio.clip_feature_vectors(df).first().features
+    assert vec[:12] == [0.0] * 12
+    assert vec[12:140] == [0.0] * 128
+    assert vec[140] == pytest.approx(-100 * np.sqrt(128), rel=1e-6)
+    assert vec[141:] == pytest.approx([0.0] * 39, abs=1e-4)
+    assert audio.estimate_tuning(df).first().tuning == 0.0
