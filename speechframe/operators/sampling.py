@@ -12,11 +12,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechframe.functions.hashing import HASH_RANGE, seeded_hash
 from speechframe.operators.ranking import exact_rank, exact_rank_with_total
+from speechframe.session import cut_lineage
 
 KEY = "filename"
 LABEL = "emotion"
@@ -88,19 +89,6 @@ def fold_order(folded: DataFrame, seed: int = 0) -> DataFrame:
     return exact_rank(folded, sort_key(seed), rank_col="order_rank")
 
 
-def learning_curve_candidates(folded: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """One row per (train row, fold it does not belong to): ``curve_fold`` and ``curve_rank``.
-
-    ``curve_rank`` is the row's position among fold ``curve_fold``'s candidates (the rows
-    outside that fold) in hash order; a learning-curve subset of size m is ``curve_rank <= m``.
-    The expansion is k - 1 copies per row, the number of fits that use the row.
-    """
-    expanded = folded.withColumn(
-        "curve_fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))
-    ).where(F.col("curve_fold") != F.col("fold"))
-    return exact_rank(expanded, sort_key(seed), within=["curve_fold"], rank_col="curve_rank")
-
-
 def subset_size(fraction: Fraction, n: int) -> int:
     return math.floor(Fraction(fraction) * n)
 
@@ -165,3 +153,54 @@ def speaker_holdout_split(
         "split",
         F.when(seeded_hash(speaker, seed) < F.lit(threshold), F.lit("test")).otherwise(F.lit("train")),
     )
+
+
+def fold_prefix_counts(
+    folded: DataFrame, k: int, seed: int = 0, num_partitions: int | None = None
+) -> tuple[DataFrame, list[int]]:
+    """``folded`` plus ``order_rank`` and ``cand_ranks``: for each fold f, the row's position
+    among fold f's candidates (the rows outside f) in hash order.
+
+    With R the row's position among all rows and B_f the rows of fold f before it,
+    the candidate rank is R - B_f. B_f comes from running fold counts within each range
+    partition plus the counts of earlier partitions, so no row is copied per fold.
+    (For the row's own fold the value is meaningless and must be ignored.)
+    Also returns the number of rows in each fold. The offsets table has one row per range
+    partition, so it is small whatever the data size.
+    """
+    spark = folded.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = sort_key(seed) + [F.col("_tie")]
+    numbered = cut_lineage(
+        folded.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(parts, *key)
+        .sortWithinPartitions(*key)
+        .withColumn("_rid", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_rid", 33))
+        .withColumn("_pos", F.col("_rid").bitwiseAND((1 << 33) - 1))
+        .drop("_rid")
+    )
+    # One row per partition: its rows per fold.
+    per_part = numbered.groupBy("_pid").agg(
+        *[F.count(F.when(F.col("fold") == f, 1)).alias(f"c{f}") for f in range(k)]
+    ).collect()
+    running = [0] * k
+    offsets = []
+    for row in sorted(per_part, key=lambda r: r["_pid"]):
+        offsets.append((row["_pid"], *running))
+        running = [running[f] + row[f"c{f}"] for f in range(k)]
+    table = F.broadcast(
+        spark.createDataFrame(offsets, ", ".join(["_pid bigint"] + [f"_o{f} bigint" for f in range(k)]))
+    )
+    earlier = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    local = numbered.select(
+        "*",
+        *[F.coalesce(F.count(F.when(F.col("fold") == f, 1)).over(earlier), F.lit(0)).alias(f"_l{f}") for f in range(k)],
+    )
+    joined = local.join(table, "_pid")
+    before = [F.col(f"_o{f}") + F.col(f"_l{f}") for f in range(k)]
+    order_rank = sum(before[1:], before[0]) + 1
+    with_rank = joined.withColumn("order_rank", order_rank.cast("bigint"))
+    cand = F.array(*[(F.col("order_rank") - b).cast("bigint") for b in before])
+    drop = ["_tie", "_pid", "_pos"] + [f"_o{f}" for f in range(k)] + [f"_l{f}" for f in range(k)]
+    return with_rank.withColumn("cand_ranks", cand).drop(*drop), running

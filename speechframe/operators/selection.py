@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from speechframe.operators import mlp
 from speechframe.operators.mlp import MLPModel, MLPSettings, Task
-from speechframe.operators.sampling import LEARNING_CURVE_FRACTIONS, learning_curve_candidates
+from speechframe.operators.sampling import LEARNING_CURVE_FRACTIONS, fold_prefix_counts
 from speechframe.operators.scaling import Scaler, fit_scaler
 from speechframe.session import cut_lineage
 
@@ -231,21 +231,27 @@ def learning_curve(folded: DataFrame, k: int, settings: MLPSettings, scaler: Sca
     """Train and validation accuracy and fit time for nested subsets of every fold's rows.
 
     Task ``f * 5 + j`` trains on the first ``floor(fraction_j * n_f)`` candidates of fold f
-    (rows outside f in hash order) and is scored on the subset and on fold f.
+    (rows outside f in hash order) and is scored on the subset and on fold f. Rows are not
+    copied per fold: each row carries the ids of all subsets it belongs to, and the trainer
+    feeds it to each of those models in the same pass.
     """
     spark = folded.sparkSession
     classes = classes_of(folded)
-    candidates = cut_lineage(learning_curve_candidates(folded, k, seed))
-    totals = {r.curve_fold: r.n for r in candidates.groupBy("curve_fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ranked, fold_sizes = fold_prefix_counts(folded, k, seed)
+    n_rows = sum(fold_sizes)
+    totals = {f: n_rows - fold_sizes[f] for f in range(k)}
     fractions = LEARNING_CURVE_FRACTIONS
     sizes = {(f, j): (fr.numerator * totals.get(f, 0)) // fr.denominator for f in range(k) for j, fr in enumerate(fractions)}
     n_steps = len(fractions)
     limits = F.array(*[F.lit(sizes[(f, j)]) for f in range(k) for j in range(n_steps)])
+    # Each row appears once and lists every subset it belongs to: task t = f * n_steps + j
+    # takes the row when the row is outside fold f and within the first sizes[f, j] candidates.
     subset_ids = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(n_steps - 1)), lambda j: F.col("curve_fold") * n_steps + j),
-        lambda t: F.col("curve_rank") <= F.element_at(limits, t + 1),
+        F.sequence(F.lit(0), F.lit(k * n_steps - 1)),
+        lambda t: (F.floor(t / n_steps) != F.col("fold"))
+        & (F.element_at("cand_ranks", (F.floor(t / n_steps) + 1).cast("int")) <= F.element_at(limits, t + 1)),
     )
-    rows = candidates.withColumn("task_ids", subset_ids).where(F.size("task_ids") > 0)
+    rows = cut_lineage(ranked.withColumn("task_ids", subset_ids).where(F.size("task_ids") > 0))
     tasks = [Task(f * n_steps + j, settings, scaler) for f in range(k) for j in range(n_steps)]
     fitted = mlp.fit_many(_training_frame(rows, F.col("task_ids")), tasks, classes)
     started = time.perf_counter()

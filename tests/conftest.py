@@ -5,7 +5,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from speechframe.session import build_session, checkpoint_root  # noqa: E402
+from speechframe.session import build_session, checkpoint_root
 
 
 def data_root() -> str:

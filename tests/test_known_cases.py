@@ -31,8 +31,7 @@ def test_split_of_eleven_rows_and_partitioning(spark):
     split = sampling.train_test_split(df).collect()
     assert sum(r.split == "test" for r in split) == 3
     again = sampling.train_test_split(df.repartition(5)).collect()
-    key = lambda r: (r.filename, r.split)
-    assert sorted(map(key, split)) == sorted(map(key, again))
+    assert sorted((r.filename, r.split) for r in split) == sorted((r.filename, r.split) for r in again)
 
 
 def test_split_count_uses_exact_arithmetic(spark):
@@ -298,3 +297,28 @@ def test_exact_rank_offsets_on_driver_or_distributed(spark, monkeypatch, bound):
     flat, total = ranking.exact_rank_with_total(df, ["g", "v"], num_partitions=5)
     assert total == len(rows)
     assert sorted(r["rank"] for r in flat.collect()) == list(range(1, len(rows) + 1))
+
+
+def test_fold_prefix_ranks_match_brute_force(spark):
+    # Repeated names, exact duplicate rows and an empty fold; three range partitions.
+    data = []
+    for i in range(40):
+        name = f"f{i % 13:03d}"
+        data.append((name, T0 + datetime.timedelta(minutes=i % 5), "ab"[i % 2], [float(i % 7)], i % 3))
+    data += data[:6]
+    df = spark.createDataFrame(
+        data, "filename string, timestamp timestamp_ntz, emotion string, features array<float>, fold int"
+    )
+    k = 4
+    ranked, fold_sizes = sampling.fold_prefix_counts(df, k, num_partitions=3)
+    assert fold_sizes == [sum(r[4] == f for r in data) for f in range(k)]
+    ordered = df.orderBy(*sampling.sort_key()).collect()
+    want, seen = [], [0] * k
+    for pos, r in enumerate(ordered, start=1):
+        seen[r.fold] += 1
+        want.append((r.filename, r.timestamp, r.fold, pos, tuple(pos - seen[f] for f in range(k) if f != r.fold)))
+    got = [
+        (r.filename, r.timestamp, r.fold, r.order_rank, tuple(c for f, c in enumerate(r.cand_ranks) if f != r.fold))
+        for r in ranked.collect()
+    ]
+    assert sorted(got) == sorted(want)

@@ -77,8 +77,9 @@ def test_online_features_stream_matches_batch(spark, folder, tmp_path):
     got = feature_store.current_rows(spark, target)
     want = retrieval.online_features(pack_features(spark.read.parquet(f"{folder}/clip_features.parquet")))
     assert got.count() == want.count()
-    key = lambda r: (r.filename, r.timestamp)
-    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+    assert sorted((r.filename, r.timestamp) for r in got.collect()) == sorted(
+        (r.filename, r.timestamp) for r in want.collect()
+    )
 
 
 def test_activity_stream_counts_every_row(spark, folder, tmp_path):
