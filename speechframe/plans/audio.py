@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speechframe.functions import clipnames as cn
@@ -132,6 +132,39 @@ def corpus_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def corpus_speaker_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted audio per speaker and sentence, to spot recordings missing from the corpus.
+
+    One row per (speaker, sentence) with at least one accepted clip: decodable clips, their
+    seconds, distinct emotions, undecodable clips, and how many sentences the speaker and
+    how many speakers the sentence cover. Only WAV headers are parsed; the group-by
+    combines map-side, so a speaker holding a large share of the clips costs one partial
+    row per task, and the coverage windows run over at most speakers x sentences rows.
+    """
+    clips = _classified(spark, folder).where(F.col("reason").isNull())
+    headers = ops.audio_durations(clips, carry=("speaker_id", "text_id", "emotion"))
+    ok = F.col("error").isNull()
+    pairs = headers.groupBy("speaker_id", "text_id").agg(
+        F.count(F.when(ok, 1)).cast("bigint").alias("clips"),
+        F.coalesce(F.sum(F.when(ok, F.col("n_samples") / F.col("sample_rate"))), F.lit(0.0)).alias(
+            "seconds"
+        ),
+        F.count_distinct(F.when(ok, F.col("emotion"))).cast("bigint").alias("emotions"),
+        F.count(F.when(~ok, 1)).cast("bigint").alias("undecodable"),
+    )
+    covered = (F.col("clips") > 0).cast("int")
+    return pairs.select(
+        "speaker_id",
+        "text_id",
+        "clips",
+        "seconds",
+        "emotions",
+        "undecodable",
+        F.sum(covered).over(Window.partitionBy("speaker_id")).cast("bigint").alias("speaker_sentences"),
+        F.sum(covered).over(Window.partitionBy("text_id")).cast("bigint").alias("sentence_speakers"),
+    )
+
+
 def featurize(
     spark: SparkSession,
     listing: DataFrame,

@@ -189,3 +189,44 @@ def test_silent_clip_vector(spark):
     assert vec[140] == pytest.approx(-100 * np.sqrt(128), rel=1e-6)
     assert vec[141:] == pytest.approx([0.0] * 39, abs=1e-4)
     assert audio.estimate_tuning(df).first().tuning == 0.0
+
+
+def test_corpus_speaker_balance_matches_brute_force(spark, folder):
+    import collections
+
+    import pyarrow.parquet as pq
+
+    files = pq.read_table(f"{folder}/audio_files.parquet").to_pylist()
+    codes = {
+        t: {r[c]: r for r in pq.read_table(f"{folder}/{t}.parquet").to_pylist()}
+        for t, c in (("speakers", "speaker_id"), ("sentences", "text_id"), ("emotion_codes", "emotion_code"))
+    }
+    want = collections.defaultdict(lambda: [0, 0.0, set(), 0])
+    for f in files:
+        base = f["path"].rsplit("/", 1)[1]
+        stem = base.split(".")[0]
+        if not (
+            base.lower().endswith(".wav")
+            and len(stem) == 7
+            and stem[:2] in codes["speakers"]
+            and stem[2:5] in codes["sentences"]
+            and stem[5] in codes["emotion_codes"]
+        ):
+            continue
+        row = want[(stem[:2], stem[2:5])]
+        try:
+            rate, _ch, x = dsp.parse_wav(f["content"])
+            row[0] += 1
+            row[1] += len(x) / rate
+            row[2].add(codes["emotion_codes"][stem[5]]["emotion"])
+        except dsp.WavError:
+            row[3] += 1
+    per_speaker = collections.Counter(s for (s, _t), r in want.items() if r[0])
+    per_sentence = collections.Counter(t for (_s, t), r in want.items() if r[0])
+    got = {(r.speaker_id, r.text_id): r for r in audio_jobs.corpus_speaker_balance(spark, folder).collect()}
+    assert set(got) == set(want)
+    for (s, t), (clips, secs, emotions, bad) in want.items():
+        r = got[(s, t)]
+        assert (r.clips, r.emotions, r.undecodable) == (clips, len(emotions), bad)
+        assert r.seconds == pytest.approx(secs)
+        assert (r.speaker_sentences, r.sentence_speakers) == (per_speaker[s], per_sentence[t])
