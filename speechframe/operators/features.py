@@ -172,6 +172,47 @@ def feature_quality_profile(packed: DataFrame, prefix: str = "feature") -> DataF
     )
 
 
+def feature_drift(baseline: DataFrame, current: DataFrame, prefix: str = "feature") -> DataFrame:
+    """Per feature position: mean and spread of valid values in two packed tables, and the shift.
+
+    Both tables are tagged, unioned and exploded once; the aggregation by position reduces
+    every partition to one row per feature before the shuffle, so the cost is one scan of
+    each side whatever their size. ``shift_in_std`` is the mean shift in units of the
+    baseline's population standard deviation (null when that is zero or unknown).
+    """
+    tagged = baseline.select(F.lit(0).alias("side"), "features").unionByName(
+        current.select(F.lit(1).alias("side"), "features")
+    )
+    long = tagged.select("side", F.posexplode("features").alias("pos", "x")).select(
+        "side", "pos", F.col("x").cast("double").alias("x")
+    )
+    valid = F.col("x").isNotNull() & ~F.isnan("x") & (F.abs("x") != F.lit(float("inf")))
+
+    def on(side: int):
+        return F.when(valid & (F.col("side") == side), F.col("x"))
+
+    stats = long.groupBy("pos").agg(
+        F.count(on(0)).alias("baseline_valid"),
+        F.avg(on(0)).alias("baseline_mean"),
+        F.stddev_pop(on(0)).alias("baseline_std"),
+        F.count(on(1)).alias("current_valid"),
+        F.avg(on(1)).alias("current_mean"),
+        F.stddev_pop(on(1)).alias("current_std"),
+    )
+    shift = F.col("current_mean") - F.col("baseline_mean")
+    return stats.select(
+        F.concat(F.lit(prefix), F.col("pos").cast("string")).alias("column_name"),
+        F.col("baseline_valid").cast("bigint").alias("baseline_valid"),
+        F.col("current_valid").cast("bigint").alias("current_valid"),
+        "baseline_mean",
+        "current_mean",
+        "baseline_std",
+        "current_std",
+        shift.alias("mean_shift"),
+        F.when(F.col("baseline_std") > 0, shift / F.col("baseline_std")).alias("shift_in_std"),
+    )
+
+
 def duplicate_feature_keys(packed: DataFrame) -> DataFrame:
     """``(filename, timestamp)`` pairs held by two or more rows, and how many rows differ.
 

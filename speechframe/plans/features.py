@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speechframe.functions import ntz_literal
 from speechframe.operators import features as fops
 from speechframe.operators import sampling, scaling
 from speechframe.session import work_dir
@@ -87,6 +88,27 @@ def feature_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return fops.feature_quality_profile(packed_features(spark, folder))
 
 
+def feature_drift(
+    spark: SparkSession, folder: str, cutoff: datetime.datetime | None = None
+) -> DataFrame:
+    """Per feature: how the values featurized before ``cutoff`` differ from those after it.
+
+    Without a cutoff the midpoint of the table's featurization times is used; it comes from
+    one global aggregate, the only value that reaches the driver. Rows without a time
+    belong to neither side.
+    """
+    packed = packed_features(spark, folder)
+    if cutoff is None:
+        bounds = packed.agg(F.min(fops.TIME).alias("lo"), F.max(fops.TIME).alias("hi")).first()
+        if bounds.lo is None:
+            return fops.feature_drift(packed.limit(0), packed.limit(0))
+        cutoff = bounds.lo + (bounds.hi - bounds.lo) / 2
+    at = ntz_literal(cutoff)
+    return fops.feature_drift(
+        packed.where(F.col(fops.TIME) < at), packed.where(F.col(fops.TIME) >= at)
+    )
+
+
 def duplicate_feature_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated (filename, timestamp) pairs: exact copies versus conflicting rows."""
     return fops.duplicate_feature_keys(packed_features(spark, folder))
