@@ -17,7 +17,7 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCK = threading.Lock()
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def build_session(
@@ -85,7 +85,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make ``speechframe`` importable in Python workers, whatever their working directory."""
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     with _LOCK:
