@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from speechframe.llm import url_rules
+from speechframe.llm import language, url_rules
 from speechframe.sources.tables import read_table
 
 #: Sections of the crawl that are wanted or not, whatever the pattern rules say.
@@ -21,3 +24,21 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which crawled pages may be used, by their address: one row per page."""
     pages = read_table(spark, folder, "pages")
     return url_rules.judge_urls(pages, CRAWL_SECTIONS, keep=["page_id"])
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    The other documents are ``held_out``, so comparing their ``lang_pred`` with their label
+    measures how well the model does on text it has not seen.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language.train_languages(docs.where(~held_out), _language_pieces())
+    return docs.select("doc_id", held_out.alias("held_out"), language.identify_language(docs, model).alias("_found")).select(
+        "doc_id", "held_out", "_found.*"
+    )
+
+
+def _language_pieces() -> list[str]:
+    return language.sentencepiece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
