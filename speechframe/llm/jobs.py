@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.llm import language, url_rules
+from speechframe.llm import language, surrogates, url_rules
 from speechframe.sources.tables import read_table
 
 #: Sections of the crawl that are wanted or not, whatever the pattern rules say.
@@ -42,3 +42,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _language_pieces() -> list[str]:
     return language.sentencepiece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+    """Every document with stand-ins for personal data, and the kinds of entities replaced.
+
+    Pass a secret ``key`` of your own: whoever knows it can tell which stand-in belongs to
+    a value they already have.
+    """
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", surrogates.with_surrogates(docs, key).alias("_done"))
+    return found.select("doc_id", "_done.text", F.size("_done.kinds").alias("n_entities"), "_done.kinds")
