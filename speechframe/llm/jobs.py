@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.llm import language, surrogates, url_rules
+from speechframe.llm import language, mixing, surrogates, url_rules
 from speechframe.sources.tables import read_table
 
 #: Sections of the crawl that are wanted or not, whatever the pattern rules say.
@@ -19,6 +19,24 @@ CRAWL_SECTIONS = (
     url_rules.PrefixRule("com/de/", "block"),
 )
 
+#: Weights of a training mix: by length of text, then language, then evenly over sources.
+MIX_WEIGHTS = {
+    ("note",): 2,
+    ("article",): 5,
+    ("book",): 3,
+    ("*", "en"): 4,
+    ("*", "de"): 2,
+    ("*", "fr"): 2,
+    ("*", "es"): 2,
+}
+
+
+def mix_levels(text: str = "text") -> dict[str, Column]:
+    """The tree that :data:`MIX_WEIGHTS` speaks of."""
+    n = F.coalesce(F.length(text), F.lit(0))
+    form = F.when(n < 1_000, "note").when(n < 10_000, "article").otherwise("book")
+    return {"form": form, "lang": F.col("lang"), "source": F.col("source")}
+
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which crawled pages may be used, by their address: one row per page."""
@@ -53,3 +71,10 @@ def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "corp
     docs = read_table(spark, folder, "documents")
     found = docs.select("doc_id", surrogates.with_surrogates(docs, key).alias("_done"))
     return found.select("doc_id", "_done.text", F.size("_done.kinds").alias("n_entities"), "_done.kinds")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a mix with half of the corpus's tokens, used up to twice each."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    mixed = mixing.mix_sources(docs, mix_levels(), MIX_WEIGHTS, share=0.5, epochs=2)
+    return mixed.select("doc_id", mix_levels()["form"].alias("form"), "lang", "source", "mix_tokens", "mix_copies")
