@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.llm import language, mixing, surrogates, url_rules
+from speechframe.llm import language, mixing, packing, surrogates, url_rules
 from speechframe.sources.tables import read_table
 
 #: Sections of the crawl that are wanted or not, whatever the pattern rules say.
@@ -78,3 +78,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     mixed = mixing.mix_sources(docs, mix_levels(), MIX_WEIGHTS, share=0.5, epochs=2)
     return mixed.select("doc_id", mix_levels()["form"].alias("form"), "lang", "source", "mix_tokens", "mix_copies")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 4,096 tokens."""
+    docs = read_table(spark, folder, "documents")
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
