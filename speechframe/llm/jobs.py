@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.llm import language, mixing, packing, surrogates, url_rules
+from speechframe.llm import language, mixing, packing, similarity_join, surrogates, url_rules
 from speechframe.sources.tables import read_table
 
 #: Sections of the crawl that are wanted or not, whatever the pattern rules say.
@@ -84,3 +84,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 4,096 tokens."""
     docs = read_table(spark, folder, "documents")
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    found = similarity_join.similar_documents(docs, size=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
