@@ -19,6 +19,9 @@ CRAWL_SECTIONS = (
     url_rules.PrefixRule("com/de/", "block"),
 )
 
+#: Whoever knows this key can tell which stand-in belongs to a value they already have.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
+
 #: Weights of a training mix: by length of text, then language, then evenly over sources.
 MIX_WEIGHTS = {
     ("note",): 2,
@@ -52,24 +55,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = language.train_languages(docs.where(~held_out), _language_pieces())
+    model = language.train_languages(docs.where(~held_out), language_pieces())
     return docs.select("doc_id", held_out.alias("held_out"), language.identify_language(docs, model).alias("_found")).select(
         "doc_id", "held_out", "_found.*"
     )
 
 
-def _language_pieces() -> list[str]:
+def language_pieces() -> list[str]:
+    """The vocabulary that languages are told apart by."""
     return language.sentencepiece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
-    """Every document with stand-ins for personal data, and the kinds of entities replaced.
-
-    Pass a secret ``key`` of your own: whoever knows it can tell which stand-in belongs to
-    a value they already have.
-    """
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with stand-ins for personal data, and the kinds of entities replaced."""
     docs = read_table(spark, folder, "documents")
-    found = docs.select("doc_id", surrogates.with_surrogates(docs, key).alias("_done"))
+    found = docs.select("doc_id", surrogates.with_surrogates(docs, SURROGATE_KEY).alias("_done"))
     return found.select("doc_id", "_done.text", F.size("_done.kinds").alias("n_entities"), "_done.kinds")
 
 

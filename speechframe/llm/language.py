@@ -278,4 +278,5 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str | Column =
         for batch in batches:
             yield pd.DataFrame(scorer.predict(batch), columns=["lang_pred", "score"])
 
-    return predicted(F.col(text) if isinstance(text, str) else text)
+    # Otherwise a filter on the prediction would compute it a second time.
+    return predicted.asNondeterministic()(F.col(text) if isinstance(text, str) else text)

@@ -34,7 +34,7 @@ from speechframe.session import cut_lineage, ship_package
 BLOCK = 512
 _GROUP = 32
 _SHINGLES_AT_ONCE = 4096
-_ROWS_AT_ONCE = 2_000_000
+_ROWS_AT_ONCE = 500_000
 _U = np.uint64
 
 
@@ -42,11 +42,14 @@ def _size_classes(percent: int) -> Iterator[tuple[int, int, int, int]]:
     """Smallest and largest size, most shingles in which linked sets differ, and parts."""
     low = 1
     while True:
-        high = max(low, low * 5 // 4)
+        high = max(low, low * 17 // 10)
         differ = 2 * high * (100 - percent) // (100 + percent)
         # Some parts of a small set are empty; more parts make up for them.
         parts = differ + 2
-        while parts - differ - 1 < parts * np.exp(-low / parts) + 2 and parts < 4 * differ + 8:
+        while parts < 2 * differ + 8:
+            empty = parts * np.exp(-low * percent / 100 / parts)
+            if parts - differ - 1 >= empty + np.sqrt(empty):
+                break
             parts += 1
         yield low, high, differ, parts
         low = high + 1
@@ -244,13 +247,14 @@ def _exact_links(members: DataFrame, size: int, percent: int) -> DataFrame:
 def similar_documents(
     df: DataFrame, size: int = 5, percent: int = 80, text: str = "text", row_id: str = "doc_id"
 ) -> DataFrame:
-    """For every row: ``row_id``, ``text_hash``, ``n_shingles`` and ``component_id``.
+    """For every row: ``row_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``is_first``.
 
     Rows link when their sets of ``size``-word shingles have ``100 * intersection >= percent *
     union``; ``component_id`` is the smallest id reachable by links, the row's own included.
     Texts that are null or hold no words link with nothing. Null ids are never the smallest
     unless a component has no other. Repeated rows link with each other. Sets are told apart
-    by 64-bit fingerprints. ``text_hash`` is ``xxhash64`` of the text, to find a row again.
+    by 64-bit fingerprints. ``text_hash`` is ``xxhash64`` of the text, to find a row again;
+    ``is_first`` marks one id and text of each component, and all rows without words.
     """
     ship_package(df.sparkSession)
 
@@ -290,10 +294,13 @@ def similar_documents(
         "id", "hash", "n", F.coalesce("component", "set").alias("component")
     )
     placed = cut_lineage(placed)
-    smallest = placed.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "hash"))
+    smallest = placed.where("component is not null").groupBy("component").agg(first.alias("first"))
+    is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("hash") == F.col("first.hash"))
     return placed.join(smallest, "component", "left").select(
         F.col("id").alias(row_id),
         F.col("hash").alias("text_hash"),
         F.col("n").alias("n_shingles"),
-        F.coalesce("smallest", "id").alias("component_id"),
+        F.coalesce("first.id", "id").alias("component_id"),
+        F.coalesce(is_first, F.lit(True)).alias("is_first"),
     )
