@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.llm import language, mixing, packing, similarity_join, surrogates, url_rules
+from speechframe.llm import language, mixing, packing, similarity_join, surrogates, url_rules, warc
+from speechframe.session import work_dir
 from speechframe.sources.tables import read_table
 
 #: Sections of the crawl that are wanted or not, whatever the pattern rules say.
@@ -91,3 +92,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = similarity_join.similar_documents(docs, size=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives, as read back from them."""
+    archives = work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives, date="2026-01-01T00:00:00Z")
+    return warc.read_archives(spark, archives).drop("url")
