@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.llm import language, mixing, packing, similarity_join, surrogates, url_rules, warc
+from speechframe.llm import embedding_links, language, mixing, packing, similarity_join, surrogates, url_rules, warc
 from speechframe.session import work_dir
 from speechframe.sources.tables import read_table
 
@@ -99,3 +99,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = work_dir(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), archives, date="2026-01-01T00:00:00Z")
     return warc.read_archives(spark, archives).drop("url")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of one label that point the same way, and which of each group is kept."""
+    return embedding_links.linked_vectors(read_table(spark, folder, "embeddings"))
