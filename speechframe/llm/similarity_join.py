@@ -1,58 +1,59 @@
 """Exact Jaccard join of documents on word shingles.
 
 Comparing all pairs is out of the question, and so is joining on single shingles, since some
-passages stand in a large part of all documents. The join narrows down in three steps, none of
-which can lose a link:
+passages stand in a large part of all documents. The join narrows down in steps, none of which
+can lose a link:
 
-1. Each set is split into parts by a hash of its shingles. Two sets that link differ in a
+1. Linked sets share most of their shingles. So a good part of those with the smallest
+   fingerprints must occur in other sets too; sets where they don't link with nothing.
+2. The others are split into parts by a hash of their shingles. Two sets that link differ in a
    bounded number of shingles. There are more parts than that, so they share a whole part.
-2. Sets that share parts, also through others, form a neighbourhood.
+   Sets that share parts, also through others, form a neighbourhood.
 3. Inside a neighbourhood, similar sets are grouped and a matrix records which shingles occur
    in each group. A set's overlap with a group's shingles bounds its overlap with every member,
    so only groups that reach the bound are opened and compared exactly.
 
-Equal sets are handled once. Large neighbourhoods are cut into blocks, and pairs of blocks go
-to different tasks.
+Equal sets are handled once. Large neighbourhoods are cut into blocks by size of set, and the
+pairs of blocks that hold sets of similar size go to different tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechframe.llm.components import connected_components
 from speechframe.llm.shingles import Shingler, mixed
 from speechframe.session import cut_lineage, ship_package
 
-#: Sets of a neighbourhood that one task compares with each other or with as many others.
-BLOCK = 512
+#: Shingles of a neighbourhood that one task compares with each other or with as many others,
+#: and how many shingles the handling of a set counts for.
+BLOCK = 600_000
+_PER_SET = 300
 _GROUP = 32
 _SHINGLES_AT_ONCE = 4096
-_ROWS_AT_ONCE = 500_000
+_KEYS_AT_ONCE = 1_000_000
+# One in so many shingles must be found in other sets too, beyond those in which linked sets may differ.
+_ASKED = 10
 _U = np.uint64
 
 
-def _size_classes(percent: int) -> Iterator[tuple[int, int, int, int]]:
-    """Smallest and largest size, most shingles in which linked sets differ, and parts."""
-    low = 1
-    while True:
-        high = max(low, low * 17 // 10)
-        differ = 2 * high * (100 - percent) // (100 + percent)
-        # Some parts of a small set are empty; more parts make up for them.
-        parts = differ + 2
-        while parts < 2 * differ + 8:
-            empty = parts * np.exp(-low * percent / 100 / parts)
-            if parts - differ - 1 >= empty + np.sqrt(empty):
-                break
-            parts += 1
-        yield low, high, differ, parts
-        low = high + 1
+def _size_class(low: int, percent: int) -> tuple[int, int, int, int]:
+    """Smallest and largest size from ``low`` on, most shingles in which linked sets differ, and parts."""
+    high = max(low, low * 17 // 10)
+    differ = 2 * high * (100 - percent) // (100 + percent)
+    # Some parts of a small set are empty; more parts make up for them.
+    for parts in range(differ + 2, 2 * differ + 9):
+        empty = parts * np.exp(-low * percent / 100 / parts)
+        if parts - differ - 1 >= empty + np.sqrt(empty):
+            break
+    return low, high, differ, parts
 
 
 class PartSignatures:
@@ -60,14 +61,13 @@ class PartSignatures:
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.source = _size_classes(percent)
-        self.classes = [next(self.source)]
+        self.classes = [_size_class(1, percent)]
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
         found = []
         largest = len(shingles) * 100 // self.percent
         while self.classes[-1][1] < largest:
-            self.classes.append(next(self.source))
+            self.classes.append(_size_class(self.classes[-1][1] + 1, self.percent))
         for low, high, differ, parts in self.classes:
             # A pair meets in the class of its larger set.
             if high < len(shingles) or low > largest or not differ:
@@ -88,70 +88,138 @@ class PartSignatures:
         return np.concatenate(found) if found else shingles[:0]
 
 
-def _same_signature(signatures: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each signature once with its smallest set, and links from the other sets to that one."""
-    order = np.lexsort((sets, signatures))
-    signatures, sets = signatures[order], sets[order]
-    new = np.concatenate([[True], signatures[1:] != signatures[:-1]])[: len(sets)]
-    first = sets[new][np.cumsum(new) - 1] if len(sets) else sets
-    links = np.stack([sets, first], axis=1)[sets != first]
-    return signatures[new], sets[new], np.unique(links, axis=0)
-
-
 def _name(shingles: np.ndarray) -> int:
-    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True)
-
-
-def _neighbour_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between the sets of ``texts`` that share a part."""
+    """A fingerprint of the whole set, never 0."""
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True) or 1
+
+
+def _dealt(keys: np.ndarray, sets: np.ndarray, more: np.ndarray, buckets: int) -> pd.DataFrame:
+    """Keys with their sets, packed by bucket of key; ``more`` travels along unchanged."""
+    bucket = (keys % _U(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    rows = [
+        (b, keys[order[start:end]].tobytes(), sets[order[start:end]].tobytes(), b"")
+        for b, (start, end) in enumerate(itertools.pairwise(ends))
+        if end > start
+    ]
+    if len(more):
+        rows.append((int(more[0, 0]) % buckets, b"", b"", more.tobytes()))
+    return pd.DataFrame(rows, columns=["bucket", "keys", "sets", "more"])
+
+
+def _met(texts: DataFrame, size: int, keys_of: Callable, meet: Callable, schema: str) -> DataFrame:
+    """Brings together, by key, the sets of ``texts`` that have it.
+
+    ``keys_of(shingles)`` gives a set's keys. ``meet(keys, sets)`` takes what one task holds of
+    both, first where they arise and then once more per key for all tasks. It returns what
+    must still be sent on of them and pairs of numbers, which are the result.
+    """
     spark = texts.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler, signatures = Shingler(size), PartSignatures(percent)
-        found: list[np.ndarray] = []
-        owners: list[np.ndarray] = []
-        held = 0
-
-        def dealt() -> pd.DataFrame:
-            keys, firsts, links = _same_signature(np.concatenate(found), np.concatenate(owners))
-            bucket = (keys % _U(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [(b, keys[order[s:e]].tobytes(), firsts[order[s:e]].tobytes(), b"")
-                    for b, (s, e) in enumerate(itertools.pairwise(ends)) if e > s]
-            if len(links):
-                rows.append((int(links[0, 0]) % buckets, b"", b"", links.tobytes()))
-            return pd.DataFrame(rows, columns=["bucket", "signatures", "sets", "links"])
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    def arise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler(size)
+        keys: list[np.ndarray] = []
+        sets: list[np.ndarray] = []
         seen: set[int] = set()
+        held = 0
         for batch in batches:
             for shingles in shingler.sets(list(batch["text"])):
                 name = _name(shingles)
-                if name in seen:
-                    continue
-                seen.add(name)
-                found.append(signatures(shingles))
-                owners.append(np.full(len(found[-1]), name, dtype=np.int64))
-                held += len(found[-1])
-            if held > _ROWS_AT_ONCE:
-                yield dealt()
-                found, owners, held = [], [], 0
-                seen.clear()
+                if name not in seen:
+                    seen.add(name)
+                    keys.append(keys_of(shingles))
+                    sets.append(np.full(len(keys[-1]), name, dtype=np.int64))
+                    held += len(keys[-1])
+            if held > _KEYS_AT_ONCE:
+                yield _dealt(*meet(np.concatenate(keys), np.concatenate(sets)), 4 * parts)
+                keys, sets, seen, held = [], [], set(), 0
         if held:
-            yield dealt()
+            yield _dealt(*meet(np.concatenate(keys), np.concatenate(sets)), 4 * parts)
 
-    def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, sets = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
         for batch in batches:
-            keys += [np.frombuffer(x, _U) for x in batch["signatures"]]
+            keys += [np.frombuffer(x, _U) for x in batch["keys"]]
             sets += [np.frombuffer(x, np.int64) for x in batch["sets"]]
-            links = np.frombuffer(b"".join(batch["links"]), np.int64).reshape(-1, 2)
-            yield pd.DataFrame(links, columns=["a", "b"])
-        yield pd.DataFrame(_same_signature(np.concatenate(keys), np.concatenate(sets))[2], columns=["a", "b"])
+            yield pd.DataFrame(np.frombuffer(b"".join(batch["more"]), np.int64).reshape(-1, 2), columns=["a", "b"])
+        yield pd.DataFrame(meet(np.concatenate(keys), np.concatenate(sets))[2], columns=["a", "b"])
+
+    dealt = texts.mapInPandas(arise, "bucket long, keys binary, sets binary, more binary")
+    return dealt.repartition(parts, "bucket").mapInPandas(join, schema)
+
+
+def _first_of_each(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key with its smallest set, and links from its other sets to that one."""
+    order = np.lexsort((sets, keys))
+    keys, sets = keys[order], sets[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
+    first = sets[new][np.cumsum(new) - 1] if len(sets) else sets
+    links = np.stack([sets, first], axis=1)[sets != first]
+    return keys[new], sets[new], np.unique(links, axis=0)
+
 
-    dealt = texts.mapInPandas(split, "bucket long, signatures binary, sets binary, links binary")
-    return dealt.repartition(buckets // 4, "bucket").mapInPandas(met, "a long, b long")
+#: Stands for sets that already know that a key is shared.
+_COUNTED = 0
+
+
+def _count_shared(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once, and for each set how many of its keys other sets have too."""
+    order = np.lexsort((sets, keys))
+    keys, sets = keys[order], sets[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
+    once = new | np.concatenate([[True], sets[1:] != sets[:-1]])[: len(keys)]
+    keys, sets, new = keys[once], sets[once], new[once]
+    starts = np.flatnonzero(new)
+    size = np.diff(np.append(starts, len(keys)))
+    known = np.add.reduceat(sets == _COUNTED, starts) > 0 if len(starts) else new
+    shared = (size > 1) | known
+    owners, count = np.unique(sets[np.repeat(shared, size)], return_counts=True)
+    counts = np.stack([owners, count], axis=1)[owners != _COUNTED]
+    return keys[new], np.where(shared, _COUNTED, sets[new]), counts
+
+
+def _may_link(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """How many of the smallest shingles of each ``set`` are ``shared``; see :func:`_asked`."""
+
+    def smallest(shingles: np.ndarray) -> np.ndarray:
+        n = len(shingles)
+        return shingles[: n - -(-n * percent // 100) + n // _ASKED + 1]
+
+    counts = _met(docs, size, smallest, _count_shared, "a long, b long")
+    return counts.groupBy(F.col("a").alias("set")).agg(F.sum("b").alias("shared"))
+
+
+def _asked(n: Column, percent: int) -> Column:
+    """Shared shingles that a set of size ``n`` needs among its smallest to link with another.
+
+    Of sets with an overlap of ``t``, the ``n - t + k`` smallest shingles have ``k`` in common;
+    the partner's ``k`` may follow from a smaller size.
+    """
+    return F.floor(F.ceil(n * percent / 100) / _ASKED) + 1
+
+
+def _blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """Adds the ``block`` of each set of an ``area``, and the ``least`` and ``most`` block it is compared with.
+
+    Blocks follow the size ``n``. Sets of one size are spread over as many as they need.
+    """
+    weight = F.col("n") + _PER_SET
+    area = Window.partitionBy("area")
+    reach = int(np.log(100 / percent) * 1000) + 2
+    by_size = area.orderBy((F.log("n") * 1000).cast("int"))
+    sizes = sets.groupBy("area", "n").agg(F.count(F.lit(1)).alias("sets")).withColumn("all", F.col("sets") * weight)
+    sizes = sizes.withColumn("before", F.sum("all").over(area.orderBy("n")) - F.col("all")).select(
+        "area",
+        "n",
+        "sets",
+        "before",
+        F.min(F.floor(F.col("before") / BLOCK)).over(by_size.rangeBetween(-reach, 0)).alias("least"),
+        F.max(F.floor((F.col("before") + F.col("all") - 1) / BLOCK)).over(by_size.rangeBetween(0, reach)).alias("most"),
+    )
+    place = F.col("before") + F.pmod(F.xxhash64("set"), F.col("sets")) * weight
+    return sets.join(sizes, ["area", "n"]).withColumn("block", F.floor(place / BLOCK))
 
 
 def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -269,25 +337,27 @@ def similar_documents(
     known = cut_lineage(
         docs.withColumn("_is", described("text")).select("id", "hash", F.when(F.col("_is.n") > 0, F.col("_is.set")).alias("set"), F.col("_is.n").alias("n"))
     )
-    areas = connected_components(_neighbour_links(docs.select("text"), size, percent))
-    areas = cut_lineage(areas.select(F.col("node").alias("set"), F.col("component").alias("area")))
-
-    blocks = areas.groupBy("area").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    one_each = known.where("set is not null").groupBy("set").agg(F.min(F.struct("id", "hash")).alias("_row"))
-    wanted = (
-        areas.join(blocks, "area")
-        .join(one_each, "set")
-        .select("set", "area", "blocks", F.pmod(F.xxhash64("set"), "blocks").alias("block"), "_row.*")
-    )
+    shared = _may_link(docs.select("text"), size, percent)
+    one_each = known.where("set is not null").groupBy("set", "n").agg(F.min(F.struct("id", "hash")).alias("_row"))
+    chosen = one_each.join(shared, "set").where(F.col("shared") >= _asked(F.col("n"), percent)).select("set", "n", "_row.*")
     here = docs.withColumnsRenamed({"id": "_id", "hash": "_hash"})
-    texts = here.join(wanted, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("hash")))
-    members = texts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "area",
-        F.least("block", "other").alias("x"),
-        F.greatest("block", "other").alias("y"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"),
-        "set",
-        "text",
+    same = F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("hash"))
+    chosen = cut_lineage(here.join(chosen, same).select("set", "n", "text").dropDuplicates(["set"]))
+
+    links = _met(chosen.select("text"), size, PartSignatures(percent), _first_of_each, "a long, b long")
+    areas = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("area"))
+    blocks = _blocks(areas.join(chosen.select("set", "n"), "set"), percent)
+    members = (
+        blocks.join(chosen.select("set", "text"), "set")
+        .withColumn("other", F.explode(F.sequence("least", "most")))
+        .select(
+            "area",
+            F.least("block", "other").alias("x"),
+            F.greatest("block", "other").alias("y"),
+            (F.col("block") > F.col("other")).cast("int").alias("side"),
+            "set",
+            "text",
+        )
     )
     linked = connected_components(_exact_links(members, size, percent))
     placed = known.join(linked, F.col("set") == F.col("node"), "left").select(
