@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.llm import embedding_links, language, mixing, packing, similarity_join, surrogates, url_rules, warc
+from speechframe.llm import embedding_links, language, mixing, packing, similarity_join, surrogates, url_rules, vector_search, warc
 from speechframe.session import work_dir
 from speechframe.sources.tables import read_table
 
@@ -104,3 +104,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors of one label that point the same way, and which of each group is kept."""
     return embedding_links.linked_vectors(read_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector, among all vectors."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(vectors, queries=F.col("vec_id") % 50 == 0)

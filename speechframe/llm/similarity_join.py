@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechframe.llm.components import connected_components
+from speechframe.llm.forest import spanning_forest
 from speechframe.llm.shingles import Shingler, mixed
 from speechframe.session import cut_lineage, ship_package
 
@@ -260,24 +261,6 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int)
     return found
 
 
-def _forest(pairs: np.ndarray, names: np.ndarray) -> list[tuple[int, int]]:
-    """Enough of the links to keep connected what they connect."""
-    root = list(range(len(names)))
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
-    out = []
-    for a, b in pairs.tolist():
-        x, y = top(a), top(b)
-        if x != y:
-            root[x] = y
-            out.append((int(names[a]), int(names[b])))
-    return out
-
-
 def _exact_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between the sets of each neighbourhood; ``members`` has ``area``, ``x``, ``y``, ``side``, ``set``, ``text``."""
 
@@ -291,7 +274,7 @@ def _exact_links(members: DataFrame, size: int, percent: int) -> DataFrame:
             if not left or not right or len(names) < 2:
                 return []
             pairs = similar_pairs([sets[i] for i in left], [sets[i] for i in right], percent)
-            return _forest(np.stack([np.array(left)[pairs[:, 0]], np.array(right)[pairs[:, 1]]], axis=1), np.array(names))
+            return spanning_forest(np.stack([np.array(left)[pairs[:, 0]], np.array(right)[pairs[:, 1]]], axis=1), np.array(names))
 
         for batch in batches:
             out = []
