@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.llm import embedding_links, language, mixing, packing, similarity_join, surrogates, url_rules, vector_search, warc
+from speechframe.llm import embedding_links, language, mixing, packing, repeats, similarity_join, surrogates, url_rules, vector_search, warc
 from speechframe.session import work_dir
 from speechframe.sources.tables import read_table
 
@@ -110,3 +110,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector, among all vectors."""
     vectors = read_table(spark, folder, "embeddings")
     return vector_search.nearest_vectors(vectors, queries=F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that stand earlier."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")

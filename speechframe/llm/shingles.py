@@ -10,7 +10,7 @@ import numpy as np
 _SPACE = re.compile(rb"[\x20\x09-\x0d]")
 _AT_ONCE = 1 << 20
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -22,10 +22,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
-_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     values = np.full(n, base, dtype=np.uint64)
     values[:1] = 1
     return np.cumprod(values, dtype=np.uint64)
@@ -45,14 +45,14 @@ class Shingler:
         """Fingerprint and first byte of each word."""
         codes = np.frombuffer(data, dtype=np.uint8)
         if len(codes) >= len(self.up):
-            self.up = _powers(_BASE, len(codes) + 1)
-            self.down = _powers(pow(_BASE, -1, 1 << 64), len(codes) + 1)
+            self.up = powers(BASE, len(codes) + 1)
+            self.down = powers(pow(BASE, -1, 1 << 64), len(codes) + 1)
         inside = np.zeros(len(codes) + 2, dtype=np.int8)
         inside[1:-1] = _IS_WORD[codes]
         edges = np.diff(inside)
         starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[codes] * self.up[: len(codes)], out=sums[1:])
+        np.cumsum(BYTE_VALUES[codes] * self.up[: len(codes)], out=sums[1:])
         return mixed((sums[ends] - sums[starts]) * self.down[starts]), starts
 
     def _parts(self, texts: Iterable[str | None]) -> Iterator[tuple[int, bytes]]:
@@ -94,7 +94,7 @@ class Shingler:
             return words
         total = np.full(len(words) - n + 1, n, dtype=np.uint64)
         for i in range(n):
-            total = (total + words[i : len(words) - n + 1 + i]) * np.uint64(_BASE)
+            total = (total + words[i : len(words) - n + 1 + i]) * np.uint64(BASE)
         total = mixed(total)
         total.sort()
         return total[np.concatenate([[True], total[1:] != total[:-1]])]
