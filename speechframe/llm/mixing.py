@@ -105,11 +105,11 @@ def mix_sources(
     at most ``epochs`` times, ``mix_copies`` says how often. Rows with equal id and text are
     chosen together. No leaf exceeds its budget, and it falls short by less than the next
     documents in its order. Documents without tokens cost nothing and follow their leaf; an
-    empty table gives an empty result.
+    empty table gives an empty result. Columns of ``df`` named like the two added are replaced.
     """
     names = [f"_level{i}" for i in range(len(levels))]
     placed = df.select(
-        F.struct("*").alias("_row"),
+        F.struct(*(F.col(c) for c in df.columns if c not in ("mix_tokens", "mix_copies"))).alias("_row"),
         *(F.coalesce(level.cast("string"), F.lit("")).alias(name) for name, level in zip(names, levels.values())),
         whitespace_tokens(text).alias("_tokens"),
         F.xxhash64(F.col(row_id), F.col(text)).alias("_hash"),

@@ -30,7 +30,8 @@ from speechframe.session import cut_lineage, ship_package
 _GRAM = 24
 _SEGMENT = 1 << 20
 _KEYS_AT_ONCE = 1_000_000
-_STRINGS_AT_ONCE = 1_000_000
+_STRINGS_AT_ONCE = 300_000
+_BYTES_AT_ONCE = 16_000_000
 _U = np.uint64
 _SHARED = 0
 _FIRST_ID = -(1 << 63)
@@ -95,6 +96,12 @@ def _packed(bucket: np.ndarray, buckets: int, *columns: np.ndarray) -> Iterator[
         yield (int(b), *(column[rows].tobytes() for column in columns))
 
 
+def _ranges(ordered: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    cuts = [0, *(np.flatnonzero(np.diff(ordered)) + 1).tolist(), len(ordered)]
+    return list(zip(cuts[:-1], cuts[1:]))
+
+
 def _find_shared(texts: DataFrame, length: int) -> DataFrame:
     """Rows ``doc``, ``gram`` for the grams of each text that occur more than once."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -159,22 +166,32 @@ def _find_repeats(texts: DataFrame, length: int) -> DataFrame:
     buckets = 4 * parts
     columns = ["bucket", "grams", "docs", "ids", "starts", "ends", "bytes"]
 
+    def packed(numbers: list[tuple[np.ndarray, ...]], slices: list[bytes]) -> pd.DataFrame:
+        values = [np.concatenate(column) for column in zip(*numbers)]
+        bucket = (values[0] % _U(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        rows = (
+            (*row, b"".join([slices[i] for i in order[start:end].tolist()]))
+            for row, (start, end) in zip(_packed(bucket, buckets, *values), _ranges(bucket[order]))
+        )
+        return pd.DataFrame(list(rows), columns=columns)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prints = Fingerprints()
+        prints, numbers, slices, held = Fingerprints(), [], [], 0
         for batch in batches:
             for text, doc, order, shared in zip(batch["text"], batch["doc"], batch["order"], batch["grams"]):
                 data = text.encode()
                 starts, ends, grams = filed_strings(data, length, prints)
                 kept = np.isin(grams, np.asarray(shared, np.int64).view(_U))
                 starts, ends, grams = starts[kept], ends[kept], grams[kept]
-                bucket = (grams % _U(buckets)).astype(np.int64)
-                owner, ids = np.full(len(grams), doc, np.int64), np.full(len(grams), order, np.int64)
-                where = {b: [] for b in np.unique(bucket).tolist()}
-                by_bucket = np.argsort(bucket, kind="stable")
-                for i in by_bucket.tolist():
-                    where[int(bucket[i])].append(data[starts[i] : ends[i] + length - 1])
-                rows = _packed(bucket, buckets, grams, owner, ids, starts, ends)
-                yield pd.DataFrame([(*row, b"".join(where[row[0]])) for row in rows], columns=columns)
+                numbers.append((grams, np.full(len(grams), doc, np.int64), np.full(len(grams), order, np.int64), starts, ends))
+                slices += [data[start : end + length - 1] for start, end in zip(starts.tolist(), ends.tolist())]
+                held += int((ends - starts).sum()) + length * len(starts)
+                if held > _BYTES_AT_ONCE:
+                    yield packed(numbers, slices)
+                    numbers, slices, held = [], [], 0
+        if slices:
+            yield packed(numbers, slices)
 
     def refine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         prints = Fingerprints()
