@@ -57,53 +57,65 @@ def _codes(tables: int, bits: int, seed: int):
     return codes
 
 
-def _links_within(least: float, table: int, left: dict, right: dict | None) -> tuple[list, list]:
+def _links_within(least: float, table: int, side: np.ndarray, within: bool, node, copies, units, codes) -> list[tuple]:
     """Counts of links per vector and a forest of links, of pairs first met in ``table``."""
-    same, right = right is None, right or left
-    a, b = unit_rows(left["vector"]), unit_rows(right["vector"])
-    codes = [np.stack(list(side["codes"])) for side in (left, right)]
-    counts = [np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)]
+    left, right = (np.arange(len(node)),) * 2 if within else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
+    counts = np.zeros(len(node), np.int64)
     pairs = []
-    for start in range(0, len(a), 256):
-        i, j = np.nonzero(a[start : start + 256] @ b.T >= least)
-        i += start
-        new = (i < j) if same else np.ones(len(i), bool)
-        for earlier in range(table):
-            new &= codes[0][i, earlier] != codes[1][j, earlier]
-        i, j = i[new], j[new]
-        np.add.at(counts[0], i, right["copies"][j])
-        np.add.at(counts[1], j, left["copies"][i])
-        pairs.append(np.stack([i, j + (0 if same else len(a))], axis=1))
-    names = left["node"] if same else np.concatenate([left["node"], right["node"]])
-    total = [(int(n), None, int(c)) for side, count in zip((left, right), counts) for n, c in zip(side["node"], count) if c]
-    return total, [(x, y, 0) for x, y in spanning_forest(np.concatenate(pairs), names)]
+    for start in range(0, len(left), 256):
+        some = left[start : start + 256]
+        i, j = np.nonzero(units[some] @ units[right].T >= least)
+        i, j = some[i], right[j]
+        if within:
+            i, j = i[i < j], j[i < j]
+        if len(i):
+            new = (codes[i, :table] != codes[j, :table]).all(axis=1)
+            i, j = i[new], j[new]
+            np.add.at(counts, i, copies[j])
+            np.add.at(counts, j, copies[i])
+            pairs.append(np.stack([i, j], axis=1))
+    if not pairs:
+        return []
+    linked = np.flatnonzero(counts)
+    total = [(n, None, c) for n, c in zip(node[linked].tolist(), counts[linked].tolist())]
+    return total + [(x, y, 0) for x, y in spanning_forest(np.concatenate(pairs), node)]
 
 
 def _compare(least: float):
+    place = ["label", "table", "code", "x", "y"]
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, rows = None, []
-
-        def found() -> pd.DataFrame:
-            frame = pd.concat(rows, ignore_index=True)
-            sides = [
-                {c: part[c].to_numpy() for c in ("node", "copies", "vector", "codes")}
-                for part in (frame[frame["side"] == 0], frame[frame["side"] == 1])
-            ]
-            if len(frame) < 2 or not len(sides[0]["node"]) or key[5] != key[6] and not len(sides[1]["node"]):
-                return pd.DataFrame([], columns=["a", "b", "links"])
-            counts, forest = _links_within(least, int(key[2]), sides[0], None if key[5] == key[6] else sides[1])
-            a, b, links = zip(*counts, *forest) if counts else ((), (), ())
+        key, held, out = None, [], []
+
+        def finish() -> None:
+            parts = held[0] if len(held) == 1 else [np.concatenate(column) for column in zip(*held)]
+            if len(parts[0]) > 1:
+                side, *rest = parts
+                out.extend(_links_within(least, int(key[2]), side, key[4] == key[5], *rest))
+
+        def frame() -> pd.DataFrame:
+            a, b, links = zip(*out) if out else ((), (), ())
+            out.clear()
             return pd.DataFrame({"a": a, "b": pd.array(b, "Int64"), "links": links})
 
         for batch in batches:
-            for now, part in batch.groupby(["label", "size", "table", "code", "blocks", "x", "y"], sort=False):
-                if now != key and rows:
-                    yield found()
-                    rows = []
-                key = now
-                rows.append(part)
-        if rows:
-            yield found()
+            for size, rows in batch.groupby("size", sort=False):
+                units, codes = unit_rows(rows["vector"]), np.stack(list(rows["codes"]))
+                keys = [rows[c].to_numpy() for c in place]
+                columns = [*(rows[c].to_numpy() for c in ("side", "node", "copies")), units, codes]
+                new = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+                cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(rows)]
+                for start, end in zip(cuts[:-1], cuts[1:]):
+                    label, table, code, x, y = (k[start] for k in keys)
+                    if (now := (label, size, table, code, x, y)) != key:
+                        if held:
+                            finish()
+                        key, held = now, []
+                    held.append([column[start:end] for column in columns])
+            yield frame()
+        if held:
+            finish()
+            yield frame()
 
     return compare
 
@@ -152,7 +164,7 @@ def linked_vectors(
         .drop("block", "other")
     )
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group = [*place, "blocks", "x", "y"]
+    group = ["size", "label", "table", "code", "x", "y"]
     links = cut_lineage(
         dealt.repartition(parts, *group).sortWithinPartitions(*group).mapInPandas(_compare(least), "a long, b long, links long")
     )

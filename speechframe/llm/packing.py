@@ -145,7 +145,7 @@ def _combinations(firsts: np.ndarray, last: np.ndarray, capacity: int) -> list[t
 
 
 def plan_sequences(
-    counts: Mapping[int, int], capacity: int, rounds: int = 12, rate: float = 0.5
+    counts: Mapping[int, int], capacity: int, rounds: int = 40, rate: float = 0.5
 ) -> list[tuple[tuple[int, ...], int]]:
     """Combinations of lengths and how many sequences to fill with each; together, all pieces."""
     left = Counter({int(n): int(c) for n, c in counts.items() if c > 0})
@@ -170,7 +170,7 @@ def plan_sequences(
     plan = []
     # Whole numbers: the fullest combinations first, as far as pieces of their lengths are left.
     for combination, amount in sorted(wanted.items(), key=lambda c: (-sum(c[0]), -c[1], c[0])):
-        times = min(int(np.ceil(amount)), *(left[n] // k for n, k in Counter(combination).items()))
+        times = min(int(amount), *(left[n] // k for n, k in Counter(combination).items()))
         if times:
             plan.append((combination, times))
             for n in combination:

@@ -25,6 +25,19 @@ def test_ids_equal_those_of_the_tokenizer(text):
     assert ids == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
 
 
+def fewest_sequences(counts, capacity):
+    """A lower bound: no two pieces of more than half a sequence fit together, and what they
+    leave free takes only pieces that are small enough."""
+    best = 0
+    for small in range(capacity // 2 + 1):
+        alone = sum(c for n, c in counts.items() if n > capacity - small)
+        free = sum((capacity - n) * c for n, c in counts.items() if capacity / 2 < n <= capacity - small)
+        halves = sum(c for n, c in counts.items() if capacity / 2 < n <= capacity - small)
+        rest = sum(n * c for n, c in counts.items() if small <= n <= capacity / 2) - free
+        best = max(best, alone + halves + max(0, math.ceil(rest / capacity)))
+    return best
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plan_places_every_piece_and_wastes_little(seed):
     rng = np.random.default_rng(seed)
@@ -36,8 +49,7 @@ def test_plan_places_every_piece_and_wastes_little(seed):
         for n in combination:
             placed[n] += times
     assert placed == counts
-    # No two pieces of more than half a sequence fit together.
-    least = max(math.ceil(sum(n * c for n, c in counts.items()) / 400), sum(c for n, c in counts.items() if n > 200))
+    least = fewest_sequences(counts, 400)
     assert sum(times for _, times in plan) <= least * 1.02 + 1
 
 
