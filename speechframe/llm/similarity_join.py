@@ -33,6 +33,8 @@ from speechframe.llm.forest import spanning_forest
 from speechframe.llm.shingles import Shingler, mixed
 from speechframe.session import cut_lineage, ship_package
 
+#: Sets that are less alike may differ in more shingles than there are parts to split them into.
+LEAST_PERCENT = 75
 #: Shingles of a neighbourhood that one task compares with each other or with as many others,
 #: and how many shingles the handling of a set counts for.
 BLOCK = 600_000
@@ -50,7 +52,7 @@ def _size_class(low: int, percent: int) -> tuple[int, int, int, int]:
     high = max(low, low * 17 // 10)
     differ = 2 * high * (100 - percent) // (100 + percent)
     # Some parts of a small set are empty; more parts make up for them.
-    for parts in range(differ + 2, 2 * differ + 9):
+    for parts in range(differ + 2, 8 * differ + 9):
         empty = parts * np.exp(-low * percent / 100 / parts)
         if parts - differ - 1 >= empty + np.sqrt(empty):
             break
@@ -301,12 +303,14 @@ def similar_documents(
     """For every row: ``row_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``is_first``.
 
     Rows link when their sets of ``size``-word shingles have ``100 * intersection >= percent *
-    union``; ``component_id`` is the smallest id reachable by links, the row's own included.
+    union``, ``percent`` being 75 or more; ``component_id`` is the smallest id reachable by links, the row's own included.
     Texts that are null or hold no words link with nothing. Null ids are never the smallest
     unless a component has no other. Repeated rows link with each other. Sets are told apart
     by 64-bit fingerprints. ``text_hash`` is ``xxhash64`` of the text, to find a row again;
     ``is_first`` marks one id and text of each component, and all rows without words.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must lie between {LEAST_PERCENT} and 100")
     ship_package(df.sparkSession)
 
     @F.pandas_udf("set long, n long")

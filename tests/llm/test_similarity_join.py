@@ -36,7 +36,7 @@ def edited(rng, text, words, changes):
     return " ".join(parts)
 
 
-@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80), (1, 60)])
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80), (1, 75)])
 def test_components_match_all_pairs(spark, size, percent):
     rng = random.Random(size)
     words = invented_words(rng, 400)
@@ -78,7 +78,7 @@ def test_shingles_of_texts_longer_than_a_slice():
     assert set(Shingler(4).sets([text[:5000]])[0].tolist()[:-1]) - set(long.tolist()) <= set(Shingler(4).sets([text[4950:5000]])[0].tolist())
 
 
-@pytest.mark.parametrize("percent", [60, 80, 85])
+@pytest.mark.parametrize("percent", [75, 80, 85])
 def test_linked_sets_share_a_part(percent):
     rng = np.random.default_rng(percent)
     signatures = similarity_join.PartSignatures(percent)
