@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from speechframe.operators.routing import first_copies
 
+# The default reader also takes single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BODY_SCHEMA = "struct<data: array<array<double>>>"
 
 
@@ -22,13 +24,13 @@ def parse_requests(requests: DataFrame, width: int) -> DataFrame:
     ``reason`` is null for a valid request.
     """
     first = first_copies(requests)
-    parsed = first.withColumn("_doc", F.from_json("body", BODY_SCHEMA)).withColumn("data", F.col("_doc.data"))
+    parsed = first.withColumn("_doc", F.from_json("body", BODY_SCHEMA, STRICT_JSON)).withColumn("data", F.col("_doc.data"))
     reason = (
         F.when(F.col("body").isNull(), F.lit("null body"))
-        .when(F.col("data").isNull(), F.lit("unreadable json or no data array"))
+        .when(F.col("data").isNull() | ~F.col("body").rlike(r"\}\s*$"), F.lit("unreadable json or no data array"))
         .when(F.size("data") == 0, F.lit("empty data"))
         .when(F.exists("data", lambda v: v.isNull() | (F.size(v) != width)), F.lit(f"vector width is not {width}"))
-        .when(F.exists("data", lambda v: F.exists(v, lambda x: x.isNull())), F.lit("non-numeric value"))
+        .when(F.exists("data", lambda v: F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))), F.lit("non-numeric value"))
     )
     return parsed.select("request_id", "received_at", "deployment", "data", reason.alias("reason"))
 
