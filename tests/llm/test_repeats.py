@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.accumulators import AccumulatorParam
 
 from speechframe.llm import repeats
 from tests.llm.helpers import documents, empty_like, invented_words, rows, sentence, with_odd_columns
@@ -23,6 +24,14 @@ def plainly(texts, length):
     return sorted(out, key=repr)
 
 
+class Longest(AccumulatorParam):
+    def zero(self, value):
+        return []
+
+    def addInPlace(self, one, other):
+        return [max(one + other, default=0)]
+
+
 @pytest.mark.parametrize("length", [100, 60])
 def test_matches_plain_lookup(spark, length):
     rng = random.Random(length)
@@ -49,6 +58,30 @@ def test_small_bounds_and_segments(spark, monkeypatch):
     assert [(*r[:5], bytes(r[5])) for r in rows(found)] == plainly(texts, 100)
 
 
+def test_common_passage_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_STRINGS_AT_ONCE", 2_000)
+    received = spark.sparkContext.accumulator([], Longest())
+    compare = repeats.start_earlier
+
+    def counted(names, ids, starts):
+        received.add([len(names)])
+        return compare(names, ids, starts)
+
+    rng = random.Random(5)
+    words = invented_words(rng, 3000)
+    passage = sentence(rng, 30, words)
+    texts = [f"{sentence(rng, 20, words)} {passage} {sentence(rng, 20, words)}" for _ in range(400)]
+    monkeypatch.setattr(repeats, "start_earlier", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = rows(repeats.remove_repeats(documents(spark, texts)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [(*r[:5], bytes(r[5])) for r in found] == plainly(texts, 100)
+    # Over 100 strings in each of the 400 documents lie in or across the passage.
+    assert 0 < max(received.value) < 400 * 100 / 2
+
+
 def test_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "z" * 50 + "y" * 120), (4, "y" * 100), (4, "y" * 100)], "doc_id long, text string")
     found = {(r["doc_id"], r["n_removed"]) for r in repeats.remove_repeats(docs).collect()}
