@@ -36,7 +36,7 @@ class NetworkClassifier(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol
     learningRateInit = Param(Params._dummy(), "learningRateInit", "initial step size", TypeConverters.toFloat)
     scaling = Param(Params._dummy(), "scaling", "standard, minmax or none", TypeConverters.toString)
     orderCol = Param(Params._dummy(), "orderCol", "BIGINT column ordering rows reproducibly (optional)", TypeConverters.toString)
-    maxRowsPerShard = Param(Params._dummy(), "maxRowsPerShard", "rows per data shard at most", TypeConverters.toInt)
+    shards = Param(Params._dummy(), "shards", "number of data shards, whose weights are averaged", TypeConverters.toInt)
 
     def __init__(self, **kwargs):
         super().__init__()
@@ -49,7 +49,7 @@ class NetworkClassifier(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol
             maxEpochs=200,
             learningRateInit=1e-3,
             scaling="standard",
-            maxRowsPerShard=100_000,
+            shards=mlp.SHARDS,
             seed=0,
             featuresCol="features",
             labelCol="label",
@@ -88,7 +88,7 @@ class NetworkClassifier(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol
             data,
             [Task(0, self.settings(), scaler)],
             classes,
-            max_rows_per_shard=self.getOrDefault(self.maxRowsPerShard),
+            shards=self.getOrDefault(self.shards),
         )[0]
         model = NetworkClassifierModel(fitted)
         model._set(featuresCol=features, predictionCol=self.getPredictionCol())

@@ -1,15 +1,16 @@
 """A data-parallel multilayer perceptron trained on Spark.
 
-Rows are hashed into shards; the shard count comes from the row count so that no shard
-exceeds ``max_rows_per_shard``. The sharded rows are checkpointed once and every round
-is one ``mapInArrow`` pass over them: each task trains the models it holds rows for,
-starting from broadcast weights, and the per-shard results are averaged weighted by row
-count in a Spark aggregation (parameter averaging; with one shard this is plain
-mini-batch training). Only weights, optimizer state and losses travel to the driver.
+Rows are hashed into shards. Their number is a setting and never follows from the row
+count, so tables of all sizes are trained the same way. The sharded rows are checkpointed
+once and every epoch is one ``mapInArrow`` pass over them: each task trains the models it
+holds rows for, starting from broadcast weights, and the per-shard results are averaged
+weighted by row count in a Spark aggregation (parameter averaging). A mini-batch is dealt
+over the shards, so an epoch has as many steps as it would have on unsharded rows. Only
+weights, optimizer state and losses travel to the driver.
 
 Many models are trained in the same pass: every row carries ``task_ids``, the models
 that use it (e.g. the folds it is a training row for), so cross-validation, learning
-curves and grid candidates cost one pass per round rather than one job per model.
+curves and grid candidates cost one pass per epoch rather than one job per model.
 
 The network: ReLU, tanh or logistic hidden layers, softmax output, cross-entropy plus
 ``alpha / (2 * batch) * sum(W^2)``, Glorot-uniform start, Adam or Nesterov SGD, and
@@ -23,7 +24,7 @@ import functools
 import json
 import math
 import time
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -60,6 +61,9 @@ class MLPSettings:
 TUNED = MLPSettings(hidden=(360,), activation="relu", solver="adam", alpha=1e-3, batch_size=32)
 # A default one-hidden-layer network of 100 units.
 BASELINE = MLPSettings(hidden=(100,))
+# Shards of the training rows unless a caller names another number. It is part of the
+# method: another number gives another model.
+SHARDS = 4
 
 
 @dataclass
@@ -71,7 +75,7 @@ class MLPModel:
     weights: list[np.ndarray]
     biases: list[np.ndarray]
     scaler: Scaler | None = None
-    shards: int = 1
+    shards: int = SHARDS
     epochs: int = 0
     losses: list[float] = field(default_factory=list)
     fit_seconds: float = 0.0
@@ -153,55 +157,45 @@ def _batch_grads(weights, biases, x, y_onehot, settings):
     return loss, gw, gb
 
 
-def run_epochs(state: dict, x: np.ndarray, y: np.ndarray, n_classes: int, settings: MLPSettings,
-               n_epochs: int, rng: np.random.Generator, stop_inside: bool) -> dict:
-    """Train ``state`` in place for up to ``n_epochs`` epochs of shuffled mini-batches."""
+def run_epoch(state: dict, x: np.ndarray, y: np.ndarray, n_classes: int, settings: MLPSettings,
+              rng: np.random.Generator) -> float:
+    """Train ``state`` in place for one epoch of shuffled mini-batches; returns its mean loss."""
     weights, biases = state["w"], state["b"]
     params = weights + biases
     n = x.shape[0]
-    if n == 0:
-        state["epoch_losses"] = []
-        return state
     onehot = np.zeros((n, n_classes), dtype=x.dtype)
     onehot[np.arange(n), y] = 1.0
     batch = max(1, min(settings.batch_size, n))
-    losses = []
-    for _ in range(n_epochs):
-        order = rng.permutation(n)
-        total = 0.0
-        for start in range(0, n, batch):
-            idx = order[start : start + batch]
-            loss, gw, gb = _batch_grads(weights, biases, x[idx], onehot[idx], settings)
-            total += loss * len(idx)
-            grads = gw + gb
-            if settings.solver == "adam":
-                state["t"] += 1
-                t = state["t"]
-                lr = settings.learning_rate_init * math.sqrt(1 - settings.beta_2**t) / (1 - settings.beta_1**t)
-                for p, g, m, v in zip(params, grads, state["m"], state["v"]):
-                    m *= settings.beta_1
-                    m += (1 - settings.beta_1) * g
-                    v *= settings.beta_2
-                    np.multiply(g, g, out=g)
-                    g *= 1 - settings.beta_2
-                    v += g
-                    np.sqrt(v, out=g)
-                    g += settings.epsilon
-                    np.divide(m, g, out=g)
-                    g *= lr
-                    p -= g
-            else:
-                lr = state["lr"]
-                for p, g, vel in zip(params, grads, state["m"]):
-                    vel *= settings.momentum
-                    vel -= lr * g
-                    p += settings.momentum * vel - lr * g
-        epoch_loss = float(total) / n
-        losses.append(epoch_loss)
-        if stop_inside and _update_stopping(state, epoch_loss, settings):
-            break
-    state["epoch_losses"] = losses
-    return state
+    order = rng.permutation(n)
+    total = 0.0
+    for start in range(0, n, batch):
+        idx = order[start : start + batch]
+        loss, gw, gb = _batch_grads(weights, biases, x[idx], onehot[idx], settings)
+        total += loss * len(idx)
+        grads = gw + gb
+        if settings.solver == "adam":
+            state["t"] += 1
+            t = state["t"]
+            lr = settings.learning_rate_init * math.sqrt(1 - settings.beta_2**t) / (1 - settings.beta_1**t)
+            for p, g, m, v in zip(params, grads, state["m"], state["v"]):
+                m *= settings.beta_1
+                m += (1 - settings.beta_1) * g
+                v *= settings.beta_2
+                np.multiply(g, g, out=g)
+                g *= 1 - settings.beta_2
+                v += g
+                np.sqrt(v, out=g)
+                g += settings.epsilon
+                np.divide(m, g, out=g)
+                g *= lr
+                p -= g
+        else:
+            lr = state["lr"]
+            for p, g, vel in zip(params, grads, state["m"]):
+                vel *= settings.momentum
+                vel -= lr * g
+                p += settings.momentum * vel - lr * g
+    return float(total) / n
 
 
 def _update_stopping(state: dict, loss: float, settings: MLPSettings) -> bool:
@@ -278,10 +272,15 @@ def _scaled(x: np.ndarray, scaler) -> np.ndarray:
     return np.where(scale == 0, 0.0, (x - offset) / safe)
 
 
-def _train_partition(batches, tasks_bc, states_bc, n_classes, epochs_per_round, round_no, stop_inside, width):
+def shard_settings(settings: MLPSettings, shards: int) -> MLPSettings:
+    """Settings for one shard's part of each mini-batch, with the penalty of the whole batch."""
+    return replace(settings, batch_size=max(1, round(settings.batch_size / shards)), alpha=settings.alpha / shards)
+
+
+def _train_partition(batches, tasks_bc, states_bc, n_classes, epoch, width):
     tasks: dict[int, MLPSettings] = tasks_bc.value["settings"]
     task_scalers: dict[int, tuple | None] = tasks_bc.value["scalers"]
-    # The first round starts from the seeded initial state, built here instead of shipped.
+    # The first epoch starts from the seeded initial state, built here instead of shipped.
     if states_bc is None:
         states = {t: _new_state(settings, width, n_classes) for t, settings in tasks.items()}
     else:
@@ -318,37 +317,24 @@ def _train_partition(batches, tasks_bc, states_bc, n_classes, epochs_per_round,
             state["b"] = [b.copy() for b in state["b"]]
             state["m"] = [m.copy() for m in state["m"]]
             state["v"] = [v.copy() for v in state["v"]]
-            rng = np.random.default_rng([settings.seed, task_id, int(shard), round_no])
+            rng = np.random.default_rng([settings.seed, task_id, int(shard), epoch])
             started = time.perf_counter()
             x = _scaled(feats[rows], task_scalers.get(task_id)).astype(TRAIN_DTYPE)
-            run_epochs(state, x, labels[rows], n_classes, settings, epochs_per_round, rng, stop_inside)
+            loss = run_epoch(state, x, labels[rows], n_classes, settings, rng)
             flat = _flatten(state)
-            extra = json.dumps(
-                {
-                    "seconds": time.perf_counter() - started,
-                    "losses": state["epoch_losses"],
-                    "best_loss": float(state["best_loss"]),
-                    "no_improve": state["no_improve"],
-                    "lr": state["lr"],
-                }
-            )
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([task_id], type=pa.int32()),
                     pa.array([int(shard)], type=pa.int32()),
                     pa.array([int(rows.size)], type=pa.int64()),
-                    pa.array([state["epoch_losses"][-1] if state["epoch_losses"] else None], type=pa.float64()),
+                    pa.array([loss], type=pa.float64()),
                     pa.ListArray.from_arrays(pa.array([0, flat.size], type=pa.int32()), pa.array(flat)),
-                    pa.array([extra], type=pa.string()),
+                    pa.array([time.perf_counter() - started], type=pa.float64()),
                 ],
-                names=["task_id", "shard", "n", "loss", "flat", "extra"],
+                names=["task_id", "shard", "n", "loss", "flat", "seconds"],
             )
 
 
-def shard_count(n_rows: int, max_rows_per_shard: int) -> int:
-    return max(1, math.ceil(n_rows / max_rows_per_shard))
-
-
 def prepare_training(
     data: DataFrame,
     classes: list[str],
@@ -363,7 +349,7 @@ def prepare_training(
     Models are spread over ``groups`` groups (task id modulo groups); a row is copied
     once per group that has a model using it, keeping only that group's task ids. Each
     (shard, group) is trained by its own Spark task, so many small models train in
-    parallel even when the data fits in one shard.
+    parallel even when there are few shards.
     """
     index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label_col)) - 1
     rows = data.select(
@@ -389,14 +375,14 @@ def fit_many(
     classes: list[str],
     label_col: str = "label",
     order_col: str = "order_key",
-    shards: int | None = None,
-    max_rows_per_shard: int = 100_000,
+    shards: int = SHARDS,
     scaler: Scaler | None = None,
 ) -> dict[int, MLPModel]:
     """Fit every task on its rows of ``data`` (columns features, label, order key, task_ids).
 
     ``order_col`` must be a BIGINT key that orders rows reproducibly (e.g. a seeded hash
-    of the clip name); it places rows in shards and orders them within a shard.
+    of the clip name); it places rows in shards and orders them within a shard. A task holds
+    the rows of one shard in memory, so large tables need more ``shards``.
     """
     spark = data.sparkSession
     ship_package(spark)
@@ -404,8 +390,6 @@ def fit_many(
     if not shape["rows"]:
         raise ValueError("no training rows")
     width = int(shape["width"])
-    if shards is None:
-        shards = shard_count(int(shape["rows"]), max_rows_per_shard)
     # Spread models over task groups when one pass holds many of them; a few groups per
     # core keep the cores busy when models differ in cost.
     groups = max(1, min(len(tasks), 3 * spark.sparkContext.defaultParallelism // shards))
@@ -418,65 +402,41 @@ def fit_many(
     }
     seconds = {t.task_id: 0.0 for t in tasks}
     states = {t.task_id: _new_state(t.settings, width, n_classes) for t in tasks}
-    single = shards == 1
-    max_epochs = max(t.settings.max_epochs for t in tasks)
-    epochs_per_round = max_epochs if single else 1
     sc = spark.sparkContext
-    round_no = 0
-    while round_no * epochs_per_round < max_epochs and not all(s["done"] for s in states.values()):
-        tasks_bc = sc.broadcast({"settings": settings_by_id, "scalers": scalers_by_id})
-        states_bc = sc.broadcast(states) if round_no > 0 else None
+    shard_settings_by_id = {t: shard_settings(s, shards) for t, s in settings_by_id.items()}
+    tasks_bc = sc.broadcast({"settings": shard_settings_by_id, "scalers": scalers_by_id})
+    epoch = 0
+    while epoch < max(t.settings.max_epochs for t in tasks) and not all(s["done"] for s in states.values()):
+        states_bc = sc.broadcast(states) if epoch > 0 else None
         fn = functools.partial(
-            _train_partition,
-            tasks_bc=tasks_bc,
-            states_bc=states_bc,
-            n_classes=n_classes,
-            epochs_per_round=epochs_per_round,
-            round_no=round_no,
-            stop_inside=single,
-            width=width,
-        )
-        out = prepared.mapInArrow(
-            fn, "task_id int, shard int, n long, loss double, flat array<double>, extra string"
+            _train_partition, tasks_bc=tasks_bc, states_bc=states_bc, n_classes=n_classes, epoch=epoch, width=width
         )
-        if single:
-            results = {r.task_id: r for r in out.collect()}
-            for task_id, r in results.items():
-                _unflatten(np.array(r.flat), states[task_id])
-                extra = json.loads(r.extra)
-                seconds[task_id] += extra["seconds"]
-                states[task_id]["losses"].extend(extra["losses"])
-                states[task_id]["epochs"] += len(extra["losses"])
-                states[task_id]["done"] = True
-        else:
-            summary = (
-                out.select(
-                    "task_id",
-                    "n",
-                    "loss",
-                    array_to_vector("flat").alias("v"),
-                    F.get_json_object("extra", "$.seconds").cast("double").alias("s"),
-                )
-                .groupBy("task_id")
-                .agg(
-                    Summarizer.mean(F.col("v"), F.col("n").cast("double")).alias("mean"),
-                    (F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("loss"),
-                    F.sum("s").alias("s"),
-                )
-                .collect()
+        summary = (
+            prepared.mapInArrow(fn, "task_id int, shard int, n long, loss double, flat array<double>, seconds double")
+            .select("task_id", "n", "loss", array_to_vector("flat").alias("v"), "seconds")
+            .groupBy("task_id")
+            .agg(
+                Summarizer.mean(F.col("v"), F.col("n").cast("double")).alias("mean"),
+                (F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("loss"),
+                F.sum("seconds").alias("s"),
             )
-            for r in summary:
-                seconds[r.task_id] += float(r.s or 0.0)
-                st = states[r.task_id]
-                _unflatten(r.mean.toArray(), st)
-                st["losses"].append(float(r.loss))
-                st["epochs"] += 1
-                if _update_stopping(st, float(r.loss), settings_by_id[r.task_id]) or st["epochs"] >= settings_by_id[r.task_id].max_epochs:
-                    st["done"] = True
-        tasks_bc.unpersist()
+            .collect()
+        )
+        for r in summary:
+            seconds[r.task_id] += float(r.s or 0.0)
+            st = states[r.task_id]
+            _unflatten(r.mean.toArray(), st)
+            st["losses"].append(float(r.loss))
+            st["epochs"] += 1
+            if _update_stopping(st, float(r.loss), settings_by_id[r.task_id]) or st["epochs"] >= settings_by_id[r.task_id].max_epochs:
+                st["done"] = True
+        # Models without any rows keep their start weights.
+        for task_id in states.keys() - {r.task_id for r in summary}:
+            states[task_id]["done"] = True
         if states_bc is not None:
             states_bc.unpersist()
-        round_no += 1
+        epoch += 1
+    tasks_bc.unpersist()
     models = {}
     for t in tasks:
         st = states[t.task_id]

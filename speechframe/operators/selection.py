@@ -45,7 +45,7 @@ def _training_frame(rows: DataFrame, task_ids: F.Column) -> DataFrame:
 
 
 def fit_one(
-    train: DataFrame, settings: MLPSettings, scaler: Scaler | None, classes: list[str] | None = None, shards: int | None = None
+    train: DataFrame, settings: MLPSettings, scaler: Scaler | None, classes: list[str] | None = None, shards: int = mlp.SHARDS
 ) -> MLPModel:
     """Fit one network on raw ``train`` rows, scaled inside the tasks by ``scaler``."""
     classes = classes or classes_of(train)

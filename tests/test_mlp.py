@@ -60,6 +60,16 @@ def test_sharded_training_learns(spark, shards):
     assert acc > 0.9
 
 
+def test_shards_do_not_follow_from_the_row_count(spark):
+    settings = MLPSettings(hidden=(4,), max_epochs=3)
+    for n in (60, 600):
+        data = blobs(spark, n).select("features", F.col("emotion").alias("label"), "order_key", F.array(F.lit(0)).alias("task_ids"))
+        usual = mlp.fit_many(data, [Task(0, settings)], ["x", "y", "z"])[0]
+        sharded = mlp.fit_many(data, [Task(0, settings)], ["x", "y", "z"], shards=4)[0]
+        assert usual.shards == 4 and usual.epochs == 3
+        assert np.allclose(usual.losses, sharded.losses)
+
+
 def test_many_tasks_in_one_pass_and_save_load(spark):
     df = blobs(spark, n=300)
     settings = MLPSettings(hidden=(8,), batch_size=16, max_epochs=15)
