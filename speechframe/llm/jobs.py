@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframe.llm import embedding_links, language, mixing, packing, repeats, similarity_join, surrogates, url_rules, vector_search, warc
+from speechframe.llm import (
+    embedding_links,
+    fill_middle,
+    language,
+    mixing,
+    packing,
+    repeats,
+    similarity_join,
+    surrogates,
+    url_rules,
+    vector_search,
+    warc,
+)
 from speechframe.session import work_dir
 from speechframe.sources.tables import read_table
 
@@ -115,3 +127,23 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that stand earlier."""
     return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def documents_with_moved_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with checksums.
+
+    ``restored_sha256`` is taken after putting the output back in order, so comparing it with
+    the checksum of the document shows that nothing was lost.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    moved = docs.select("doc_id", fill_middle.fill_in_middle(docs).alias("_moved")).select("doc_id", "_moved.*")
+    restored = fill_middle.original_text(moved, moved["output"], moved["form"])
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
