@@ -13,6 +13,7 @@ from speechframe.llm import (
     language,
     mixing,
     packing,
+    product_search,
     repeats,
     similarity_join,
     surrogates,
@@ -147,3 +148,9 @@ def documents_with_moved_middles(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def highest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, exactly, among all vectors."""
+    vectors = read_table(spark, folder, "embeddings")
+    return product_search.best_products(vectors, queries=F.col("vec_id") % 50 == 0)
