@@ -93,7 +93,7 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
     zero = F.lit(0).cast("long")
     live = cut_lineage(nodes.select("node", "parent", "kids", *values, *(zero.alias(c) for c in above)))
     removed, seed = [], 0
-    while not live.isEmpty():
+    while live.count():
         # What a node passes to its parent: its own total and that of the links taken out between.
         leaf = F.col("kids") == 0
         family = live.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(

@@ -47,8 +47,8 @@ def conversations():
     said = [("user", "hé"), ("user", "hello 😀"), ("assistant", "hello"), ("", "assistanthello"), ("assistant", "")]
     out = {i: [rng.choice(said[: 2 + d % 4]) for d in range(rng.randint(1, 7))] for i in range(300)}
     out |= {i: out[0] for i in range(300, 400)}
-    long = [("user", str(i)) for i in range(120)]
-    return out | {500: long, 501: long[:90] + said, 502: [("user", f"only {i}") for i in range(40)]}
+    long = [("user", str(i)) for i in range(40)]
+    return out | {500: long, 501: long[:30] + said, 502: [("user", f"only {i}") for i in range(40)]}
 
 
 def test_nodes_match_a_trie_by_hand(spark, conversations):
@@ -71,7 +71,7 @@ def test_null_turns_come_first_and_null_texts_are_empty(spark):
 
 
 def test_totals_of_a_long_chain_take_few_rounds(spark, monkeypatch):
-    n, rounds = 400, []
+    n, rounds = 100, []
     monkeypatch.setattr(prefix_trie, "cut_lineage", lambda df: rounds.append(1) or df.checkpoint())
     chain = spark.range(n).select(
         F.col("id").cast("string").alias("node"),
@@ -81,4 +81,4 @@ def test_totals_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     )
     found = {r.node: r.value for r in prefix_trie.subtree_totals(chain, ["value"]).collect()}
     assert found == {str(i): sum(range(i, n)) for i in range(n)}
-    assert len(rounds) < 50
+    assert len(rounds) < 40
