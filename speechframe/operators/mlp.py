@@ -1,21 +1,19 @@
 """A data-parallel multilayer perceptron trained on Spark.
 
 Rows are hashed into shards. Their number is a setting and never follows from the row
-count, so tables of all sizes are trained the same way. The sharded rows are checkpointed
-once and every epoch is one ``mapInArrow`` pass over them: each task trains the models it
-holds rows for, starting from broadcast weights, and the per-shard results are averaged
-weighted by row count in a Spark aggregation (parameter averaging). A mini-batch is dealt
-over the shards, so an epoch has as many steps as it would have on unsharded rows. Only
-weights, optimizer state and losses travel to the driver.
-
-Many models are trained in the same pass: every row carries ``task_ids``, the models
+count, so tables of all sizes are trained the same way. Training goes in rounds: every
+shard starts from the same weights and trains on its own rows for several epochs, then the
+weights are averaged, weighted by rows. One round is one Spark job, the sharded rows stay
+in memory between rounds, and only the weights of models still in training travel.
+
+Many models are trained in the same rounds: every row carries ``task_ids``, the models
 that use it (e.g. the folds it is a training row for), so cross-validation, learning
-curves and grid candidates cost one pass per epoch rather than one job per model.
+curves and grid candidates cost one job per round rather than one per model.
 
 The network: ReLU, tanh or logistic hidden layers, softmax output, cross-entropy plus
 ``alpha / (2 * batch) * sum(W^2)``, Glorot-uniform start, Adam or Nesterov SGD, and
 early stopping once the epoch loss has not improved by ``tol`` for more than
-``n_iter_no_change`` epochs.
+``n_iter_no_change`` epochs, at the end of that round. Optimizers start anew each round.
 """
 
 from __future__ import annotations
@@ -24,7 +22,7 @@ import functools
 import json
 import math
 import time
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -64,6 +62,12 @@ BASELINE = MLPSettings(hidden=(100,))
 # Shards of the training rows unless a caller names another number. It is part of the
 # method: another number gives another model.
 SHARDS = 4
+# Epochs that each shard trains on its own before weights are averaged.
+LOCAL_EPOCHS = 10
+# Weights of models trained in the same rounds, in bytes; further models follow after them.
+WEIGHTS_AT_ONCE = 256 << 20
+# Shards whose weights are averaged at once; with more, groups of shards are averaged first.
+SHARDS_AT_ONCE = 32
 
 
 @dataclass
@@ -157,95 +161,88 @@ def _batch_grads(weights, biases, x, y_onehot, settings):
     return loss, gw, gb
 
 
-def run_epoch(state: dict, x: np.ndarray, y: np.ndarray, n_classes: int, settings: MLPSettings,
-              rng: np.random.Generator) -> float:
-    """Train ``state`` in place for one epoch of shuffled mini-batches; returns its mean loss."""
-    weights, biases = state["w"], state["b"]
-    params = weights + biases
+def layer_views(flat: np.ndarray, sizes: list[int]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Weights and biases of layers of these sizes as views of one array."""
+    weights, biases, at = [], [], 0
+    for a, b in zip(sizes[:-1], sizes[1:]):
+        weights.append(flat[at : at + a * b].reshape(a, b))
+        at += a * b
+    for b in sizes[1:]:
+        biases.append(flat[at : at + b])
+        at += b
+    return weights, biases
+
+
+def start_weights(settings: MLPSettings, n_in: int, n_out: int) -> np.ndarray:
+    """The seeded start as one array, in float32 to halve the memory traffic of training."""
+    weights, biases = init_params(settings, n_in, n_out, settings.seed)
+    return np.concatenate([p.ravel() for p in weights + biases]).astype(TRAIN_DTYPE)
+
+
+def train_locally(
+    flat: np.ndarray, x: np.ndarray, y: np.ndarray, n_classes: int, settings: MLPSettings, rate: float, epochs: int, rng: np.random.Generator
+) -> list[float]:
+    """Train the weights in ``flat`` in place on shuffled mini-batches; returns each epoch's mean loss."""
+    weights, biases = layer_views(flat, [x.shape[1], *settings.hidden, n_classes])
     n = x.shape[0]
     onehot = np.zeros((n, n_classes), dtype=x.dtype)
     onehot[np.arange(n), y] = 1.0
-    batch = max(1, min(settings.batch_size, n))
-    order = rng.permutation(n)
-    total = 0.0
-    for start in range(0, n, batch):
-        idx = order[start : start + batch]
-        loss, gw, gb = _batch_grads(weights, biases, x[idx], onehot[idx], settings)
-        total += loss * len(idx)
-        grads = gw + gb
-        if settings.solver == "adam":
-            state["t"] += 1
-            t = state["t"]
-            lr = settings.learning_rate_init * math.sqrt(1 - settings.beta_2**t) / (1 - settings.beta_1**t)
-            for p, g, m, v in zip(params, grads, state["m"], state["v"]):
-                m *= settings.beta_1
-                m += (1 - settings.beta_1) * g
-                v *= settings.beta_2
-                np.multiply(g, g, out=g)
-                g *= 1 - settings.beta_2
-                v += g
-                np.sqrt(v, out=g)
-                g += settings.epsilon
-                np.divide(m, g, out=g)
-                g *= lr
-                p -= g
-        else:
-            lr = state["lr"]
-            for p, g, vel in zip(params, grads, state["m"]):
-                vel *= settings.momentum
-                vel -= lr * g
-                p += settings.momentum * vel - lr * g
-    return float(total) / n
-
-
-def _update_stopping(state: dict, loss: float, settings: MLPSettings) -> bool:
-    """Apply the no-improvement rule after an epoch; True when training should stop."""
-    if loss > state["best_loss"] - settings.tol:
-        state["no_improve"] += 1
-    else:
-        state["no_improve"] = 0
-    state["best_loss"] = min(state["best_loss"], loss)
-    if state["no_improve"] > settings.n_iter_no_change:
-        if settings.solver == "sgd" and settings.learning_rate == "adaptive" and state["lr"] > 1e-6:
-            state["lr"] /= 5.0
-            state["no_improve"] = 0
-            return False
-        return True
-    return False
-
-
-def _new_state(settings: MLPSettings, n_in: int, n_out: int) -> dict:
-    w, b = init_params(settings, n_in, n_out, settings.seed)
-    # Training runs in float32: half the memory traffic of the optimizer updates.
-    w = [a.astype(TRAIN_DTYPE) for a in w]
-    b = [a.astype(TRAIN_DTYPE) for a in b]
-    return {
-        "w": w,
-        "b": b,
-        "m": [np.zeros_like(p) for p in w + b],
-        "v": [np.zeros_like(p) for p in w + b],
-        "t": 0,
-        "lr": settings.learning_rate_init,
-        "best_loss": np.inf,
-        "no_improve": 0,
-        "done": False,
-        "epochs": 0,
-        "losses": [],
-    }
-
-
-def _flatten(state: dict) -> np.ndarray:
-    parts = [p.ravel().astype(np.float64) for p in state["w"] + state["b"] + state["m"] + state["v"]]
-    return np.concatenate(parts + [np.array([float(state["t"])])])
+    mean, spread, work = (np.zeros_like(flat) for _ in range(3))
+    steps, losses = 0, []
+    for _ in range(epochs):
+        order, total = rng.permutation(n), 0.0
+        for start in range(0, n, settings.batch_size):
+            rows = order[start : start + settings.batch_size]
+            loss, gw, gb = _batch_grads(weights, biases, x[rows], onehot[rows], settings)
+            total += loss * len(rows)
+            grad = np.concatenate([g.ravel() for g in gw + gb])
+            steps += 1
+            if settings.solver == "adam":
+                # In place: these arrays are the cost of a step on few rows.
+                np.subtract(grad, mean, out=work)
+                work *= 1 - settings.beta_1
+                mean += work
+                np.multiply(grad, grad, out=grad)
+                grad -= spread
+                grad *= 1 - settings.beta_2
+                spread += grad
+                np.sqrt(spread, out=work)
+                work += settings.epsilon
+                np.divide(mean, work, out=work)
+                work *= rate * math.sqrt(1 - settings.beta_2**steps) / (1 - settings.beta_1**steps)
+                flat -= work
+            else:
+                mean *= settings.momentum
+                mean -= rate * grad
+                flat += settings.momentum * mean - rate * grad
+        losses.append(total / n)
+    return losses
 
 
-def _unflatten(flat: np.ndarray, template: dict) -> None:
-    pos = 0
-    for group in ("w", "b", "m", "v"):
-        for i, p in enumerate(template[group]):
-            template[group][i] = flat[pos : pos + p.size].reshape(p.shape).astype(TRAIN_DTYPE)
-            pos += p.size
-    template["t"] = int(round(flat[pos]))
+@dataclass
+class _Progress:
+    """Where the training of one model stands."""
+
+    flat: np.ndarray
+    rate: float
+    best_loss: float = math.inf
+    no_improve: int = 0
+    done: bool = False
+    losses: list[float] = field(default_factory=list)
+    seconds: float = 0.0
+
+    def record(self, losses: list[float], settings: MLPSettings) -> None:
+        """Apply the no-improvement rule to the epochs of a round."""
+        for loss in losses:
+            self.no_improve = self.no_improve + 1 if loss > self.best_loss - settings.tol else 0
+            self.best_loss = min(self.best_loss, loss)
+        self.losses += losses
+        self.done = len(self.losses) >= settings.max_epochs
+        if self.no_improve > settings.n_iter_no_change:
+            if settings.solver == "sgd" and settings.learning_rate == "adaptive" and self.rate > 1e-6:
+                self.rate, self.no_improve = self.rate / 5.0, 0
+            else:
+                self.done = True
 
 
 # ---------------------------------------------------------------- Spark side
@@ -272,19 +269,8 @@ def _scaled(x: np.ndarray, scaler) -> np.ndarray:
     return np.where(scale == 0, 0.0, (x - offset) / safe)
 
 
-def shard_settings(settings: MLPSettings, shards: int) -> MLPSettings:
-    """Settings for one shard's part of each mini-batch, with the penalty of the whole batch."""
-    return replace(settings, batch_size=max(1, round(settings.batch_size / shards)), alpha=settings.alpha / shards)
-
-
-def _train_partition(batches, tasks_bc, states_bc, n_classes, epoch, width):
-    tasks: dict[int, MLPSettings] = tasks_bc.value["settings"]
-    task_scalers: dict[int, tuple | None] = tasks_bc.value["scalers"]
-    # The first epoch starts from the seeded initial state, built here instead of shipped.
-    if states_bc is None:
-        states = {t: _new_state(settings, width, n_classes) for t, settings in tasks.items()}
-    else:
-        states = states_bc.value
+def _train_partition(batches, tasks_bc, models_bc, n_classes, first_epoch, epochs, width):
+    """Each model's weights after training on the shards held here, followed by its epoch losses."""
     frames = [b for b in batches if b.num_rows > 0]
     if not frames:
         return
@@ -302,39 +288,39 @@ def _train_partition(batches, tasks_bc, states_bc, n_classes, epoch, width):
     order = np.lexsort((keys, shards))
     position = np.empty_like(order)
     position[order] = np.arange(order.size)
-    for task_id, settings in tasks.items():
-        if states[task_id]["done"]:
-            continue
-        mine = np.sort(position[member_row[member_task == task_id]])
-        if mine.size == 0:
-            continue
-        mine_rows = order[mine]
-        mine_shards = shards[mine_rows]
-        for shard in np.unique(mine_shards):
-            rows = mine_rows[mine_shards == shard]
-            state = {k: (list(v) if isinstance(v, list) else v) for k, v in states[task_id].items()}
-            state["w"] = [w.copy() for w in state["w"]]
-            state["b"] = [b.copy() for b in state["b"]]
-            state["m"] = [m.copy() for m in state["m"]]
-            state["v"] = [v.copy() for v in state["v"]]
-            rng = np.random.default_rng([settings.seed, task_id, int(shard), epoch])
+    for task_id, (start, rate) in models_bc.value.items():
+        settings, scaler = tasks_bc.value[task_id]
+        mine = order[np.sort(position[member_row[member_task == task_id]])]
+        for shard in np.unique(shards[mine]):
+            rows = mine[shards[mine] == shard]
+            rng = np.random.default_rng([settings.seed, task_id, int(shard), first_epoch])
             started = time.perf_counter()
-            x = _scaled(feats[rows], task_scalers.get(task_id)).astype(TRAIN_DTYPE)
-            loss = run_epoch(state, x, labels[rows], n_classes, settings, rng)
-            flat = _flatten(state)
+            x = _scaled(feats[rows], scaler).astype(TRAIN_DTYPE)
+            flat = start.copy()
+            losses = train_locally(flat, x, labels[rows], n_classes, settings, rate, epochs, rng)
+            values = np.concatenate([flat, losses])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([task_id], type=pa.int32()),
                     pa.array([int(shard)], type=pa.int32()),
-                    pa.array([int(rows.size)], type=pa.int64()),
-                    pa.array([loss], type=pa.float64()),
-                    pa.ListArray.from_arrays(pa.array([0, flat.size], type=pa.int32()), pa.array(flat)),
+                    pa.array([float(rows.size)]),
+                    pa.ListArray.from_arrays(pa.array([0, values.size], type=pa.int32()), pa.array(values)),
                     pa.array([time.perf_counter() - started], type=pa.float64()),
                 ],
-                names=["task_id", "shard", "n", "loss", "flat", "seconds"],
+                names=["task_id", "shard", "n", "trained", "seconds"],
             )
 
 
+def _averaged(results: DataFrame, shards: int) -> DataFrame:
+    """Per model the mean of what its shards returned, weighted by their rows."""
+    mean = Summarizer.mean(F.col("trained"), F.col("n")).alias("trained")
+    totals = [F.sum("n").alias("n"), F.sum("seconds").alias("seconds")]
+    results = results.withColumn("trained", array_to_vector("trained"))
+    if shards > SHARDS_AT_ONCE:
+        results = results.groupBy("task_id", (F.col("shard") % SHARDS_AT_ONCE).alias("part")).agg(mean, *totals)
+    return results.groupBy("task_id").agg(mean, *totals)
+
+
 def prepare_training(
     data: DataFrame,
     classes: list[str],
@@ -343,7 +329,7 @@ def prepare_training(
     shards: int,
     groups: int = 1,
 ) -> DataFrame:
-    """Rows placed by shard and task group, checkpointed:
+    """Rows placed by shard and task group, checkpointed and kept in memory:
     ``shard, order_key, label_index, features, task_ids``.
 
     Models are spread over ``groups`` groups (task id modulo groups); a row is copied
@@ -366,7 +352,7 @@ def prepare_training(
     else:
         rows = rows.withColumn("group", F.lit(0))
     placed = rows.repartition(shards * groups, "shard", "group").drop("group")
-    return cut_lineage(placed)
+    return cut_lineage(placed).persist()
 
 
 def fit_many(
@@ -395,72 +381,71 @@ def fit_many(
     groups = max(1, min(len(tasks), 3 * spark.sparkContext.defaultParallelism // shards))
     prepared = prepare_training(data, classes, label_col, order_col, shards, groups)
     n_classes = len(classes)
-    settings_by_id = {t.task_id: t.settings for t in tasks}
-    scalers_by_id = {
-        t.task_id: None if t.scaler is None else (np.array(t.scaler.offset), np.array(t.scaler.scale))
-        for t in tasks
-    }
-    seconds = {t.task_id: 0.0 for t in tasks}
-    states = {t.task_id: _new_state(t.settings, width, n_classes) for t in tasks}
-    sc = spark.sparkContext
-    shard_settings_by_id = {t: shard_settings(s, shards) for t, s in settings_by_id.items()}
-    tasks_bc = sc.broadcast({"settings": shard_settings_by_id, "scalers": scalers_by_id})
-    epoch = 0
-    while epoch < max(t.settings.max_epochs for t in tasks) and not all(s["done"] for s in states.values()):
-        states_bc = sc.broadcast(states) if epoch > 0 else None
-        fn = functools.partial(
-            _train_partition, tasks_bc=tasks_bc, states_bc=states_bc, n_classes=n_classes, epoch=epoch, width=width
-        )
-        summary = (
-            prepared.mapInArrow(fn, "task_id int, shard int, n long, loss double, flat array<double>, seconds double")
-            .select("task_id", "n", "loss", array_to_vector("flat").alias("v"), "seconds")
-            .groupBy("task_id")
-            .agg(
-                Summarizer.mean(F.col("v"), F.col("n").cast("double")).alias("mean"),
-                (F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("loss"),
-                F.sum("seconds").alias("s"),
-            )
-            .collect()
-        )
-        for r in summary:
-            seconds[r.task_id] += float(r.s or 0.0)
-            st = states[r.task_id]
-            _unflatten(r.mean.toArray(), st)
-            st["losses"].append(float(r.loss))
-            st["epochs"] += 1
-            if _update_stopping(st, float(r.loss), settings_by_id[r.task_id]) or st["epochs"] >= settings_by_id[r.task_id].max_epochs:
-                st["done"] = True
-        # Models without any rows keep their start weights.
-        for task_id in states.keys() - {r.task_id for r in summary}:
-            states[task_id]["done"] = True
-        if states_bc is not None:
-            states_bc.unpersist()
-        epoch += 1
-    tasks_bc.unpersist()
+    progress: dict[int, _Progress] = {}
+    n_weights = max(start_weights(t.settings, width, n_classes).size for t in tasks)
+    together = max(1, WEIGHTS_AT_ONCE // (n_weights * np.dtype(TRAIN_DTYPE).itemsize))
+    for first in range(0, len(tasks), together):
+        progress |= _train_together(prepared, tasks[first : first + together], width, n_classes, shards)
+    prepared.unpersist()
     models = {}
     for t in tasks:
-        st = states[t.task_id]
+        state = progress[t.task_id]
+        weights, biases = layer_views(state.flat.astype(np.float64), [width, *t.settings.hidden, n_classes])
         models[t.task_id] = MLPModel(
             settings=t.settings,
             classes=list(classes),
-            weights=[np.array(w) for w in st["w"]],
-            biases=[np.array(b) for b in st["b"]],
+            weights=weights,
+            biases=biases,
             scaler=t.scaler if t.scaler is not None else scaler,
             shards=shards,
-            epochs=st["epochs"],
-            losses=list(st["losses"]),
-            fit_seconds=seconds[t.task_id],
+            epochs=len(state.losses),
+            losses=state.losses,
+            fit_seconds=state.seconds,
         )
     return models
 
 
+def _train_together(prepared: DataFrame, tasks: list[Task], width: int, n_classes: int, shards: int) -> dict[int, _Progress]:
+    """Train these models in the same rounds until each of them is done."""
+    sc = prepared.sparkSession.sparkContext
+    scalers = {t.task_id: t.scaler and (np.array(t.scaler.offset), np.array(t.scaler.scale)) for t in tasks}
+    tasks_bc = sc.broadcast({t.task_id: (t.settings, scalers[t.task_id]) for t in tasks})
+    # Averaged shards act as one larger batch, which takes larger steps.
+    rates = {t.task_id: t.settings.learning_rate_init * math.sqrt(shards) for t in tasks}
+    progress = {t.task_id: _Progress(start_weights(t.settings, width, n_classes), rates[t.task_id]) for t in tasks}
+    last = {t.task_id: t.settings.max_epochs for t in tasks}
+    epoch = 0
+    while open_ids := [i for i, p in progress.items() if not p.done and last[i] > epoch]:
+        epochs = min(LOCAL_EPOCHS, min(last[i] for i in open_ids) - epoch)
+        models_bc = sc.broadcast({i: (progress[i].flat, progress[i].rate) for i in open_ids})
+        train = functools.partial(
+            _train_partition, tasks_bc=tasks_bc, models_bc=models_bc, n_classes=n_classes, first_epoch=epoch, epochs=epochs, width=width
+        )
+        results = prepared.mapInArrow(train, "task_id int, shard int, n double, trained array<double>, seconds double")
+        # Models without any rows keep their start weights.
+        for i in open_ids:
+            progress[i].done = True
+        for r in _averaged(results, shards).collect():
+            state, trained = progress[r.task_id], r.trained.toArray()
+            state.flat = trained[:-epochs].astype(TRAIN_DTYPE)
+            state.seconds += r.seconds
+            state.record(trained[-epochs:].tolist(), tasks_bc.value[r.task_id][0])
+        models_bc.unpersist()
+        epoch += epochs
+    tasks_bc.unpersist()
+    return progress
+
+
 # ---------------------------------------------------------------- scoring
 
 
-def _score_vectors(feats: np.ndarray, task_ids: np.ndarray, models: dict[int, dict]) -> np.ndarray:
-    """Labels for a block of feature vectors, each scored by the model of its task id."""
+def _score_vectors(feats: np.ndarray, task_ids: np.ndarray, models: dict[int, dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Labels for a block of feature vectors, each scored by the model of its task id, and each
+    vector's share of the seconds that took."""
     preds = np.empty(feats.shape[0], dtype=object)
+    seconds = np.empty(feats.shape[0])
     for task_id in np.unique(task_ids):
+        started = time.perf_counter()
         sel = np.nonzero(task_ids == task_id)[0]
         m = models[int(task_id)]
         x = feats[sel]
@@ -469,7 +454,8 @@ def _score_vectors(feats: np.ndarray, task_ids: np.ndarray, models: dict[int, di
             x = np.where(scale == 0, 0.0, (x - m["offset"]) / np.where(scale == 0, 1.0, scale))
         probs = forward(m["w"], m["b"], x, m["activation"])[-1]
         preds[sel] = np.array(m["classes"], dtype=object)[np.argmax(probs, axis=1)]
-    return preds
+        seconds[sel] = (time.perf_counter() - started) / sel.size
+    return preds, seconds
 
 
 def _model_payload(model: MLPModel) -> dict:
@@ -499,9 +485,13 @@ def predict(model: MLPModel, df: DataFrame, features: str = "features", check: b
     return predict_many({0: model}, df.withColumn("task_id", F.lit(0)), features, check).drop("task_id")
 
 
-def predict_many(models: dict[int, MLPModel], df: DataFrame, features: str = "features", check: bool = True) -> DataFrame:
+def predict_many(
+    models: dict[int, MLPModel], df: DataFrame, features: str = "features", check: bool = True, seconds: str | None = None
+) -> DataFrame:
     """Like :func:`predict`, with each row scored by the model named in its ``task_id``.
 
+    ``seconds`` names a column for the time that scoring the row took, if it is wanted.
+
     Only the feature vector and task id go to Python (an Arrow-batched scalar UDF); every
     other column stays in the JVM.
     """
@@ -512,16 +502,17 @@ def predict_many(models: dict[int, MLPModel], df: DataFrame, features: str = "fe
         check_width(df, width, features)
     payload = spark.sparkContext.broadcast({k: _model_payload(m) for k, m in models.items()})
 
-    @F.pandas_udf("string")
-    def score(vectors: pd.Series, task_ids: pd.Series) -> pd.Series:
-        if len(vectors) == 0:
-            return pd.Series([], dtype=object)
-        feats = np.stack([np.asarray(v, dtype=np.float64) for v in vectors]).reshape(-1, width)
-        return pd.Series(_score_vectors(feats, task_ids.to_numpy(), payload.value))
-
-    return df.withColumn("pred", score(F.col(features).cast("array<double>"), F.col("task_id").cast("int"))).drop(
-        features
-    )
+    @F.pandas_udf("pred string, seconds double")
+    def score(vectors: pd.Series, task_ids: pd.Series) -> pd.DataFrame:
+        feats = np.array([np.asarray(v, dtype=np.float64) for v in vectors]).reshape(-1, width)
+        preds, took = _score_vectors(feats, task_ids.to_numpy(), payload.value)
+        return pd.DataFrame({"pred": preds, "seconds": took})
+
+    scored = df.withColumn("_scored", score(F.col(features).cast("array<double>"), F.col("task_id").cast("int")))
+    scored = scored.withColumn("pred", F.col("_scored.pred"))
+    if seconds:
+        scored = scored.withColumn(seconds, F.col("_scored.seconds"))
+    return scored.drop(features, "_scored")
 
 
 # ---------------------------------------------------------------- persistence

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import dataclasses
 import json
-import time
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -254,24 +253,23 @@ def learning_curve(folded: DataFrame, k: int, settings: MLPSettings, scaler: Sca
     rows = cut_lineage(ranked.withColumn("task_ids", subset_ids).where(F.size("task_ids") > 0))
     tasks = [Task(f * n_steps + j, settings, scaler) for f in range(k) for j in range(n_steps)]
     fitted = mlp.fit_many(_training_frame(rows, F.col("task_ids")), tasks, classes)
-    started = time.perf_counter()
     on_subset = mlp.predict_many(
         fitted, rows.select(F.col("emotion").alias("truth"), "features", F.explode("task_ids").alias("task_id"))
     ).groupBy("task_id").agg(F.avg((F.col("pred") == F.col("truth")).cast("double")).alias("train_score"))
     held_ids = F.transform(F.sequence(F.lit(0), F.lit(n_steps - 1)), lambda j: F.col("fold") * n_steps + j)
     on_fold = mlp.predict_many(
-        fitted, folded.select(F.col("emotion").alias("truth"), "features", F.explode(held_ids).alias("task_id"))
-    ).groupBy("task_id").agg(F.avg((F.col("pred") == F.col("truth")).cast("double")).alias("cv_score"))
+        fitted, folded.select(F.col("emotion").alias("truth"), "features", F.explode(held_ids).alias("task_id")), seconds="seconds"
+    ).groupBy("task_id").agg(
+        F.avg((F.col("pred") == F.col("truth")).cast("double")).alias("cv_score"), F.sum("seconds").alias("seconds")
+    )
     train_scores = {r.task_id: r.train_score for r in on_subset.collect()}
-    cv_scores = {r.task_id: r.cv_score for r in on_fold.collect()}
-    score_seconds = (time.perf_counter() - started) / max(1, len(tasks))
+    held_out = {r.task_id: (r.cv_score, r.seconds) for r in on_fold.collect()}
     out = []
     for f in range(k):
         for j, fr in enumerate(fractions):
             t = f * n_steps + j
-            out.append(
-                (f, float(fr), int(sizes[(f, j)]), train_scores.get(t), cv_scores.get(t), fitted[t].fit_seconds, score_seconds)
-            )
+            cv_score, score_seconds = held_out.get(t, (None, 0.0))
+            out.append((f, float(fr), int(sizes[(f, j)]), train_scores.get(t), cv_score, fitted[t].fit_seconds, score_seconds))
     return spark.createDataFrame(
         out,
         "fold int, fraction double, train_rows bigint, train_score double, cv_score double, "
