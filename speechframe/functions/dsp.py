@@ -20,11 +20,15 @@ Definitions (sizes are parameters):
 from __future__ import annotations
 
 import functools
+import math
 import struct
 
 import numpy as np
 
 PCM16_SCALE = 32768.0
+# A header of this format names the encoding by a longer identifier, this one for plain PCM.
+EXTENSIBLE = 0xFFFE
+PCM_SUBFORMAT = bytes.fromhex("0100000000001000800000aa00389b71")
 # Chroma filter constants: octave centre and width of the Gaussian octave weighting.
 CHROMA_CENTER_OCTAVE = 5.0
 CHROMA_OCTAVE_WIDTH = 2.0
@@ -63,6 +67,8 @@ def parse_wav(data: bytes) -> tuple[int, int, np.ndarray]:
             if body + 16 > len(data):
                 raise WavError("cut-off fmt chunk")
             audio_format, channels, rate, _brate, _align, bits = struct.unpack_from("<HHIIHH", data, body)
+            if audio_format == EXTENSIBLE and data[body + 24 : body + 40] == PCM_SUBFORMAT:
+                audio_format = 1
             fmt = (audio_format, channels, rate, bits)
         elif chunk_id == b"data":
             if fmt is None:
@@ -146,68 +152,56 @@ def mfcc_frames(mel: np.ndarray, n_mfcc: int) -> np.ndarray:
     return db @ dct_matrix(mel.shape[1], n_mfcc).T
 
 
-def estimate_tuning(magnitudes: np.ndarray, sample_rate: int, n_fft: int, bins_per_octave: int = 12) -> float:
-    """Tuning offset from A440 in fractions of a bin, from interpolated spectral peaks.
+def spectral_peaks(magnitudes: np.ndarray, hz_per_bin: float) -> tuple[np.ndarray, np.ndarray]:
+    """Frequencies and heights of the clear peaks of all frames between 150 and 4000 Hz.
 
-    Peaks are local maxima in 150-4000 Hz above 0.1 of their frame's maximum, refined by
-    parabolic interpolation; those at least as strong as the median peak vote in a
-    0.01-wide histogram of their distance to the nearest pitch. The answer is the left
-    edge of the fullest bin (0 when there are no peaks).
+    A peak stands above its neighbours and above a tenth of its frame's maximum. A parabola
+    through the three bins around it gives the place and height of its top.
     """
-    s = magnitudes.T  # bins x frames
-    n_bins = s.shape[0]
-    if n_bins < 3 or s.shape[1] == 0:
-        return 0.0
-    freqs = np.arange(n_bins) * sample_rate / n_fft
-    avg = np.zeros_like(s)
-    shift = np.zeros_like(s)
-    avg[1:-1] = 0.5 * (s[2:] - s[:-2])
-    curve = 2.0 * s[1:-1] - s[2:] - s[:-2]
-    tiny = np.finfo(np.float64).tiny
-    shift[1:-1] = avg[1:-1] / (curve + (np.abs(curve) < tiny))
-    skew = 0.5 * avg * shift
-    fmax = min(TUNING_FMAX, sample_rate / 2.0)
-    in_band = (freqs >= TUNING_FMIN) & (freqs < fmax)
-    gated = s * (s > TUNING_PEAK_THRESHOLD * s.max(axis=0, keepdims=True))
-    left = np.vstack([gated[:1], gated[:-1]])
-    right = np.vstack([gated[1:], gated[-1:]])
-    peaks = (gated > left) & (gated >= right) & in_band[:, None]
-    b_idx, f_idx = np.nonzero(peaks)
-    if b_idx.size == 0:
-        return 0.0
-    pitch = (b_idx + shift[b_idx, f_idx]) * sample_rate / n_fft
-    mag = (s + skew)[b_idx, f_idx]
-    positive = pitch > 0
-    if not positive.any():
-        return 0.0
-    strong = positive & (mag >= np.median(mag[positive]))
-    pitch = pitch[strong]
-    if pitch.size == 0:
+    first = max(1, math.ceil(TUNING_FMIN / hz_per_bin))
+    last = min(magnitudes.shape[1] - 1, math.ceil(TUNING_FMAX / hz_per_bin))
+    if first >= last:
+        return np.empty(0), np.empty(0)
+    below, here, above = (magnitudes[:, first + i : last + i] for i in (-1, 0, 1))
+    clear = here > TUNING_PEAK_THRESHOLD * magnitudes.max(axis=1)[:, None]
+    frame, place = np.nonzero(clear & (here > below) & (here >= above))
+    left, top, right = (part[frame, place] for part in (below, here, above))
+    aside = (right - left) / (2 * (2 * top - left - right))
+    return (first + place + aside) * hz_per_bin, top + (right - left) * aside / 4
+
+
+def estimate_tuning(magnitudes: np.ndarray, sample_rate: int, n_fft: int) -> float:
+    """How far the clip is tuned from A440, in semitones from -0.5 in steps of 0.01.
+
+    The louder half of the spectral peaks vote with their distance to the nearest semitone;
+    without peaks the answer is 0.
+    """
+    pitch, height = spectral_peaks(magnitudes, sample_rate / n_fft)
+    if not len(pitch):
         return 0.0
-    residual = np.mod(bins_per_octave * np.log2(pitch / A0_HZ), 1.0)
-    residual[residual >= 0.5] -= 1.0
-    edges = np.linspace(-0.5, 0.5, int(np.ceil(1.0 / TUNING_RESOLUTION)) + 1)
-    counts, _ = np.histogram(residual, edges)
-    return float(edges[int(np.argmax(counts))])
+    semitones = 12 * np.log2(pitch[height >= np.median(height)] / A0_HZ)
+    steps = round(1 / TUNING_RESOLUTION)
+    votes = np.bincount(np.floor((semitones + 0.5) % 1.0 * steps).astype(int), minlength=steps)
+    return int(votes.argmax()) / steps - 0.5
 
 
 @functools.lru_cache(maxsize=512)
-def chroma_filters(sample_rate: int, n_fft: int, tuning: float, n_chroma: int = 12) -> np.ndarray:
-    """``(n_chroma, n_fft // 2 + 1)`` pitch-class weights, index 0 = C."""
-    freqs = np.linspace(0, sample_rate, n_fft, endpoint=False)[1:]
-    a0 = A0_HZ * 2.0 ** (tuning / n_chroma)
-    pitch = n_chroma * np.log2(freqs / a0)
-    pitch = np.concatenate(([pitch[0] - 1.5 * n_chroma], pitch))
-    width = np.concatenate((np.maximum(pitch[1:] - pitch[:-1], 1.0), [1.0]))
-    half = round(n_chroma / 2.0)
-    dist = np.subtract.outer(pitch, np.arange(n_chroma, dtype=np.float64)).T
-    dist = np.remainder(dist + half + 10 * n_chroma, n_chroma) - half
-    w = np.exp(-0.5 * (2.0 * dist / width[None, :]) ** 2)
-    norms = np.sqrt((w**2).sum(axis=0, keepdims=True))
-    w = w / np.where(norms > 0, norms, 1.0)
-    w *= np.exp(-0.5 * ((pitch / n_chroma - CHROMA_CENTER_OCTAVE) / CHROMA_OCTAVE_WIDTH) ** 2)[None, :]
-    w = np.roll(w, -3 * (n_chroma // 12), axis=0)
-    return np.ascontiguousarray(w[:, : n_fft // 2 + 1])
+def chroma_filters(sample_rate: int, n_fft: int, tuning: float) -> np.ndarray:
+    """``(12, n_fft // 2 + 1)`` weights of each frequency for the pitch classes C to B.
+
+    A bin counts for the classes near its pitch, by a bell curve as wide as the bin or a
+    semitone, and most in the octaves around the fifth above A0. Bin 0 has no pitch; it is
+    placed one and a half octaves below bin 1.
+    """
+    bins = np.arange(1, n_fft // 2 + 1)
+    semitones = 12 * np.log2(bins * sample_rate / n_fft / A0_HZ) - tuning
+    semitones = np.insert(semitones, 0, semitones[0] - 18)
+    width = np.insert(np.maximum(12 * np.log2(1 + 1 / bins), 1), 0, 18)
+    # Pitches count from A, and C is three semitones above it.
+    classes = np.arange(3, 15)[:, None]
+    nearness = np.exp(-2 * (((semitones - classes + 6) % 12 - 6) / width) ** 2)
+    octave = (semitones / 12 - CHROMA_CENTER_OCTAVE) / CHROMA_OCTAVE_WIDTH
+    return nearness / np.linalg.norm(nearness, axis=0) * np.exp(-(octave**2) / 2)
 
 
 def chroma_frames(magnitudes: np.ndarray, sample_rate: int, n_fft: int, tuning: float) -> np.ndarray:

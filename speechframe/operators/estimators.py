@@ -57,6 +57,20 @@ class NetworkClassifier(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol
         )
         self._set(**kwargs)
 
+    @classmethod
+    def of(cls, settings: MLPSettings) -> "NetworkClassifier":
+        """A classifier with these settings; those without a parameter keep their defaults."""
+        return cls(
+            hiddenLayers=list(settings.hidden),
+            activation=settings.activation,
+            solver=settings.solver,
+            alpha=settings.alpha,
+            batchSize=settings.batch_size,
+            maxEpochs=settings.max_epochs,
+            learningRateInit=settings.learning_rate_init,
+            seed=settings.seed,
+        )
+
     def settings(self) -> MLPSettings:
         return MLPSettings(
             hidden=tuple(self.getOrDefault(self.hiddenLayers)),

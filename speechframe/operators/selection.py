@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import dataclasses
 import json
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechframe.operators import mlp
+from speechframe.operators import metrics, mlp
 from speechframe.operators.mlp import MLPModel, MLPSettings, Task
 from speechframe.operators.sampling import LEARNING_CURVE_FRACTIONS, fold_prefix_counts
 from speechframe.operators.scaling import Scaler, fit_scaler
@@ -226,6 +229,41 @@ def cross_validate(folded: DataFrame, k: int, settings: MLPSettings) -> tuple[Da
     return out, fitted
 
 
+def cross_validate_classifiers(folded: DataFrame, k: int, classifiers: dict, at_once: int = 4) -> DataFrame:
+    """Scores of any ``pyspark.ml`` classifiers on the same folds, one row per classifier and fold.
+
+    Each fold that has rows while others have rows too is scored once per classifier by a fresh
+    copy, fitted on the other folds. Features are standardized by the statistics of those folds.
+    Labels reach a classifier as numbers in alphabetical order. ``at_once`` models are fitted at
+    the same time.
+    """
+    spark = folded.sparkSession
+    labels = classes_of(folded)
+    sizes = {r.fold: r["count"] for r in folded.groupBy("fold").count().collect()}
+    total = sum(sizes.values())
+    scalers = fold_scalers(folded, k)
+    number = (F.array_position(F.array(*map(F.lit, labels)), F.col("emotion")) - 1).cast("double")
+
+    def scored(work: tuple[str, int]) -> tuple:
+        name, fold = work
+        rows = scalers[fold].transform(folded).select(
+            "fold", "emotion", number.alias("label"), array_to_vector(F.col("features").cast("array<double>")).alias("scaled")
+        )
+        given = classifiers[name]
+        fresh = given.copy({given.featuresCol: "scaled", given.labelCol: "label", given.predictionCol: "found"})
+        model = fresh.fit(rows.where(F.col("fold") != fold))
+        found = model.transform(rows.where(F.col("fold") == fold))
+        place = F.col("found").cast("double").cast("int") + 1
+        pairs = found.select(F.col("emotion").alias("truth"), F.get(F.array(*map(F.lit, labels)), place - 1).alias("pred"))
+        scores = {r.metric: r.value for r in metrics.classification_scores(pairs).collect()}
+        return name, fold, total - sizes[fold], sizes[fold], scores["accuracy"], scores["f1"]
+
+    work = [(name, fold) for fold in sorted(sizes) if sizes[fold] < total for name in classifiers]
+    with ThreadPool(at_once) as pool:
+        out = pool.map(inheritable_thread_target(spark)(scored), work)
+    return spark.createDataFrame(out, "classifier string, fold int, n_fit bigint, n_score bigint, accuracy double, f1 double")
+
+
 def learning_curve(folded: DataFrame, k: int, settings: MLPSettings, scaler: Scaler | None, seed: int = 0) -> DataFrame:
     """Train and validation accuracy and fit time for nested subsets of every fold's rows.
 

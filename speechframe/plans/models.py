@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import dataclasses
 
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechframe.functions import features as fx
 from speechframe.operators import metrics, mlp, sampling, scoring, selection
+from speechframe.operators.estimators import NetworkClassifier
 from speechframe.operators.mlp import BASELINE, TUNED, MLPModel
 from speechframe.operators.joins import bounded_broadcast
 from speechframe.operators.routing import route_traffic
 from speechframe.operators.scaling import fit_standard
 from speechframe.operators.sweeps import grid_equivalence, parameter_grid
 from speechframe.plans.features import packed_features, split_rows
-from speechframe.session import cut_lineage, work_dir
+from speechframe.session import cut_lineage, lasting_dir, work_dir
+from speechframe.sources import registry
 from speechframe.sources.tables import read_table
 
 EXPERIMENT = "emotion-training"
@@ -65,6 +68,25 @@ def mlp_tuned(spark: SparkSession, folder: str) -> DataFrame:
     return preds
 
 
+def register_emotion_model(
+    spark: SparkSession, folder: str, name: str = "emotion-mlp", root: str | None = None
+) -> DataFrame:
+    """Register the tuned network as the next version of ``name`` and score it as fetched from there.
+
+    The registry lies in ``root``, by default a store that later runs continue.
+    """
+    root = root or lasting_dir(spark, "registry", folder)
+    model = mlp.load_model(spark, tuned_model_path(spark, folder))
+    version = registry.register_model(spark, root, name, model)
+    fetched, entry = registry.fetch_model(spark, root, name, version)
+    tested = selection.predictions(fetched, _split(spark, folder).where(F.col("split") == "test"))
+    accuracy = tested.agg(F.avg((F.col("pred") == F.col("truth")).cast("double"))).first()[0]
+    return spark.createDataFrame(
+        [(name, version, entry["path"], entry["n_features"], entry["labels"], accuracy)],
+        "name string, version int, path string, n_features int, labels array<string>, accuracy double",
+    )
+
+
 def compare_scalers(spark: SparkSession, folder: str) -> DataFrame:
     """Test accuracy of the baseline network under standard and min-max scaling."""
     return selection.compare_scalers(_split(spark, folder), {"mlp_baseline": BASELINE})
@@ -98,6 +120,21 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def default_classifiers() -> dict:
+    """The tuned network, a linear model and a forest, as untrained ``pyspark.ml`` classifiers."""
+    return {
+        "network": NetworkClassifier.of(TUNED),
+        "linear": LogisticRegression(maxIter=50, regParam=0.01),
+        "trees": RandomForestClassifier(numTrees=60, maxDepth=8, seed=0),
+    }
+
+
+def cross_validate_classifiers(spark: SparkSession, folder: str, classifiers: dict | None = None) -> DataFrame:
+    """Accuracy and macro F1 of each classifier on the same five folds of the training part."""
+    folded, k = sampling.stratified_folds(_train_part(spark, folder), k=5)
+    return selection.cross_validate_classifiers(folded, k, classifiers or default_classifiers())
+
+
 def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Train and validation accuracy of the tuned network on growing subsets of each fold."""
     train = _train_part(spark, folder)

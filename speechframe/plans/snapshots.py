@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from speechframe.session import work_dir
+from speechframe.operators.changes import snapshot_changes as changes
+from speechframe.session import lasting_dir
 from speechframe.sources import snapshots
 from speechframe.sources.tables import read_table
 
@@ -12,14 +14,18 @@ DEFAULT_ASSET = "emotion-features"
 
 
 def publish_feature_snapshot(
-    spark: SparkSession, folder: str, name: str = DEFAULT_ASSET, description: str | None = "clip features"
+    spark: SparkSession,
+    folder: str,
+    name: str = DEFAULT_ASSET,
+    description: str | None = "clip features",
+    root: str | None = None,
 ) -> DataFrame:
     """Publish the feature table as the next version of ``name`` and return the manifest row.
 
-    The manifest continues the given ``asset_versions`` table; the snapshot folder lives
-    under a fresh store in the checkpoint location.
+    The manifest continues the given ``asset_versions`` table. Snapshots and their manifest
+    lie in ``root``, by default a store that later runs continue.
     """
-    root = work_dir(spark, "snapshots")
+    root = root or lasting_dir(spark, "snapshots", folder)
     return snapshots.publish_snapshot(
         spark,
         read_table(spark, folder, "clip_features"),
@@ -38,3 +44,11 @@ def read_snapshot(
 
     path = snapshots.resolve_snapshot(spark, root, name, version, base_manifest)
     return scan_feature_table(spark, path)
+
+
+def snapshot_changes(
+    spark: SparkSession, folder: str, name: str = DEFAULT_ASSET, baseline: str = "v1.0.9", current: str = "v1.0.10"
+) -> DataFrame:
+    """The clips that differ between two published versions of the feature table, and how."""
+    rows = read_table(spark, folder, "feature_snapshots").where(F.col("name") == name)
+    return changes(*(rows.where(F.col("version") == version) for version in (baseline, current)))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speechframe.operators import sweeps as ops
-from speechframe.session import work_dir
+from speechframe.session import lasting_dir
 from speechframe.sources.tables import read_table
 
 
@@ -55,14 +58,19 @@ def truncation_selection(spark: SparkSession, folder: str) -> DataFrame:
     return ops.truncation_selection(_series(spark, folder), truncation_percentage=20)
 
 
-def run_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Each trial's parameters and summary metrics appended to a run log by experiment."""
+def run_results(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """Each trial's parameters and summary metrics, appended to a run log by experiment.
+
+    Returns what this call appended. The log is by default one that later runs continue;
+    ``logged`` tells apart what they added.
+    """
     metrics = read_table(spark, folder, "trial_metrics")
     records = ops.run_records(
         read_table(spark, folder, "trial_params"), ops.fold_statistics(metrics), metrics
     )
-    log = work_dir(spark, "run-log")
-    records.write.mode("append").partitionBy("experiment").parquet(log)
-    return spark.read.parquet(log).select(
+    log = log or lasting_dir(spark, "run-log", folder)
+    logged = uuid.uuid4().hex
+    records.withColumn("logged", F.lit(logged)).write.mode("append").partitionBy("experiment").parquet(log)
+    return spark.read.parquet(log).where(F.col("logged") == logged).select(
         "experiment", "run_id", "kind", "key", "num_value", "str_value"
     )

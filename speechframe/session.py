@@ -8,6 +8,7 @@ mode does the library pick a local folder itself.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import threading
@@ -76,6 +77,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """The same folder for ``name`` and the tables in ``folder`` whenever it is asked for.
+
+    Stores that grow over several runs lie here: in the folder that ``spark.speechframe.store``
+    names, else in that of ``spark.checkpoint.dir``. With neither set, they last as long as the
+    application.
+    """
+    conf = spark.sparkContext.getConf()
+    root = conf.get("spark.speechframe.store", None) or conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    tables = hashlib.md5(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/store/{tables}/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably in the checkpoint folder and return the re-read frame."""
     checkpoint_root(df.sparkSession)
