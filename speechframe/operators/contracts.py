@@ -8,6 +8,7 @@ values and values that fail to cast to the declared type for every column at onc
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,8 +90,13 @@ def apply_feature_contract(table: DataFrame, contract: list[tuple[str, int, str,
         aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n|{name}"))
         if isinstance(actual[name], (T.FloatType, T.DoubleType)):
             aggs.append(F.count(F.when(F.isnan(c), 1)).alias(f"nan|{name}"))
-        target = CHECK_TYPES[ctype]
-        aggs.append(F.count(F.when(c.isNotNull() & c.try_cast(target).isNull(), 1)).alias(f"bad|{name}"))
+        readable = c.try_cast(CHECK_TYPES[ctype]).isNotNull()
+        try:
+            table.select(readable)
+        except AnalysisException:
+            # No value of this type can be read as the declared one.
+            readable = F.lit(False)
+        aggs.append(F.count(F.when(c.isNotNull() & ~readable, 1)).alias(f"bad|{name}"))
     counts = table.agg(*aggs).first().asDict() if aggs else {}
     out = []
     for name, _pos, role, ctype in contract:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechframe.functions.hashing import HASH_RANGE, seeded_hash
+from speechframe.operators.joins import bounded_broadcast
 from speechframe.operators.ranking import exact_rank, exact_rank_with_total
 from speechframe.session import cut_lineage
 
@@ -142,17 +143,18 @@ def learning_curve_sizes(folded: DataFrame, k: int, seed: int = 0) -> DataFrame:
 def speaker_holdout_split(
     train_rows: DataFrame, test_share: float = 0.2, seed: int = 0, speaker_chars: int = 2
 ) -> DataFrame:
-    """``split`` by a hash threshold on the speaker code, so no speaker is on both sides.
+    """``split`` by speaker: the first ceil(share * n) of the n speakers in hash order are 'test'.
 
     Emotion models are usually judged on speakers they never heard; this split keeps every
-    clip of a speaker together. It needs no ranking and no shuffle.
+    clip of a speaker together. Only the speakers are ranked, and their table is joined back.
     """
-    threshold = math.ceil(Fraction(str(test_share)) * HASH_RANGE)
-    speaker = F.substring(F.col(KEY), 1, speaker_chars)
-    return train_rows.withColumn("speaker_id", speaker).withColumn(
-        "split",
-        F.when(seeded_hash(speaker, seed) < F.lit(threshold), F.lit("test")).otherwise(F.lit("train")),
+    rows = train_rows.withColumn("speaker_id", F.substring(F.col(KEY), 1, speaker_chars))
+    speakers, n = exact_rank_with_total(
+        rows.select("speaker_id").distinct(), [seeded_hash(F.col("speaker_id"), seed), F.col("speaker_id")], rank_col="_rank"
     )
+    n_test = math.ceil(Fraction(str(test_share)) * n)
+    split = F.when(F.col("_rank") <= n_test, "test").otherwise("train")
+    return rows.join(bounded_broadcast(speakers.select("speaker_id", split.alias("split"))), "speaker_id")
 
 
 def fold_prefix_counts(

@@ -24,10 +24,15 @@ def parse_requests(requests: DataFrame, width: int) -> DataFrame:
     ``reason`` is null for a valid request.
     """
     first = first_copies(requests)
-    parsed = first.withColumn("_doc", F.from_json("body", BODY_SCHEMA, STRICT_JSON)).withColumn("data", F.col("_doc.data"))
+    # The reader stops after the first value. Only a body that is one whole value fits both into
+    # a list and into an object.
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{BODY_SCHEMA}>", STRICT_JSON)
+    held = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), "struct<body: string>", STRICT_JSON)
+    whole = (F.size("_listed") == 1) & held["body"].isNotNull()
+    parsed = first.withColumn("_listed", listed).withColumn("data", F.when(whole, F.get("_listed", F.lit(0))["data"]))
     reason = (
         F.when(F.col("body").isNull(), F.lit("null body"))
-        .when(F.col("data").isNull() | ~F.col("body").rlike(r"\}\s*$"), F.lit("unreadable json or no data array"))
+        .when(F.col("data").isNull(), F.lit("unreadable json or no data array"))
         .when(F.size("data") == 0, F.lit("empty data"))
         .when(F.exists("data", lambda v: v.isNull() | (F.size(v) != width)), F.lit(f"vector width is not {width}"))
         .when(F.exists("data", lambda v: F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))), F.lit("non-numeric value"))

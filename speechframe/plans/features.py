@@ -187,7 +187,7 @@ def learning_curve_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def speaker_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Training rows split by speaker: about 20 % of speakers, with all their clips, are 'test'."""
+    """Training rows split by speaker: a fifth of them, with all their clips, are 'test'."""
     return sampling.speaker_holdout_split(training_rows(spark, folder)).select(
         "filename", "timestamp", "emotion", "speaker_id", "split"
     )

@@ -18,7 +18,7 @@ WITH m AS (
 ), med AS (
   SELECT experiment, step, median(ra) AS md FROM evr GROUP BY ALL
 ), fails AS (
-  SELECT evr.* FROM evr JOIN med USING (experiment, step) WHERE bsf < md
+  SELECT evr.* FROM evr JOIN med USING (experiment, step) WHERE bsf < md - 1e-12 * abs(md)
 )
 SELECT l.trial_id, l.experiment, CAST(f.stop_step AS INTEGER) AS stop_step, l.last_step
 FROM last l LEFT JOIN (SELECT trial_id, min(step) AS stop_step FROM fails GROUP BY trial_id) f USING (trial_id)

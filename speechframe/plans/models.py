@@ -195,12 +195,19 @@ def train_deployment_models(spark: SparkSession, folder: str, versions: list[str
     return {v: fitted[i] for i, v in enumerate(versions)}
 
 
-def routed_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid request vector scored by the model of the deployment it is routed to."""
+def routed_scoring(spark: SparkSession, folder: str, model_paths: dict[str, str] | None = None) -> DataFrame:
+    """Every valid request vector scored by the model of the deployment it is routed to.
+
+    ``model_paths`` names the saved model of each model version; without it one is trained for
+    each.
+    """
     deployments = read_table(spark, folder, "deployments")
     requests = read_table(spark, folder, "score_requests")
     versions = sorted(r.model_version for r in deployments.select("model_version").distinct().collect())
-    models = train_deployment_models(spark, folder, versions)
+    if model_paths is None:
+        models = train_deployment_models(spark, folder, versions)
+    else:
+        models = {v: mlp.load_model(spark, model_paths[v]) for v in versions}
     width = next(iter(models.values())).width
     parsed = cut_lineage(scoring.parse_requests(requests, width))
     scoring.quarantine(parsed).write.mode("errorifexists").parquet(work_dir(spark, "routed-quarantine"))

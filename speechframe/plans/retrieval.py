@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechframe.operators import retrieval as ops
 from speechframe.plans.features import packed_features
-from speechframe.session import work_dir
+from speechframe.session import cut_lineage, work_dir
 from speechframe.sources import feature_store
 from speechframe.sources.tables import read_table
 
@@ -51,13 +52,35 @@ def materialize_window(
     folder: str,
     start: datetime.datetime | None = None,
     end: datetime.datetime | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """Daily per-speaker aggregates for [start, end), stored partitioned by day."""
-    store = work_dir(spark, "daily-speaker")
-    rollup = ops.daily_speaker_rollup(packed_features(spark, folder), start, end)
-    write_daily(rollup, store)
-    stored = spark.read.parquet(store)
-    return stored.select("day", "speaker_id", "n_rows", "n_clips", "labelled", "mean_mfcc0")
+    """Daily per-speaker aggregates for [start, end), stored partitioned by day.
+
+    Returns everything that ``store`` holds afterwards; by default it is a fresh one. Days that
+    the window touches are replaced, also by nothing; other stored days stay.
+    """
+    store = store or work_dir(spark, "daily-speaker")
+    rollup = cut_lineage(ops.daily_speaker_rollup(packed_features(spark, folder), start, end))
+    days = _stored_days(spark, store).select("day").distinct()
+    if start is not None:
+        days = days.where(F.col("day") >= F.lit(start.date()))
+    if end is not None:
+        days = days.where(F.col("day") <= F.lit((end - datetime.timedelta(microseconds=1)).date()))
+    # A day without rows is overwritten by a row that counts none and is never read.
+    emptied = days.join(rollup, "day", "left_anti").withColumn("n_rows", F.lit(0).cast("long"))
+    write_daily(rollup.unionByName(emptied, allowMissingColumns=True), store)
+    return _stored_days(spark, store).where("n_rows > 0")
+
+
+def _stored_days(spark: SparkSession, store: str) -> DataFrame:
+    """All rows of the daily store; none before the first write."""
+    schema = "day date, speaker_id string, n_rows bigint, n_clips bigint, labelled bigint, mean_mfcc0 double"
+    try:
+        return spark.read.schema(schema).parquet(store).select(*(part.split()[0] for part in schema.split(", ")))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_daily(rollup: DataFrame, path: str) -> None:

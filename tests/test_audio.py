@@ -230,3 +230,30 @@ def test_corpus_speaker_balance_matches_brute_force(spark, folder):
         assert (r.clips, r.emotions, r.undecodable) == (clips, len(emotions), bad)
         assert r.seconds == pytest.approx(secs)
         assert (r.speaker_sentences, r.sentence_speakers) == (per_speaker[s], per_sentence[t])
+
+
+@pytest.mark.parametrize("cents", [-40, -12, 25, 45])
+def test_tuning_of_detuned_tones(cents):
+    rate = 16000
+    t = np.arange(rate) / rate
+    chord = sum(np.sin(2 * np.pi * f * 2 ** (cents / 1200) * t) for f in (440, 880, 1760))
+    magnitudes = dsp.stft_magnitude(chord)
+    tuning = dsp.estimate_tuning(magnitudes, rate, 2048)
+    assert tuning == pytest.approx(cents / 100, abs=0.04)
+    # With its tuning known, the tone is as clear an A as one that is in tune.
+    chroma = dsp.chroma_frames(magnitudes, rate, 2048, tuning).mean(axis=0)
+    assert int(chroma.argmax()) == 9
+
+
+def test_chroma_weights_of_single_bins():
+    """Each weight from its definition, one bin and one pitch class at a time."""
+    rate, n_fft, tuning = 16000, 512, 0.2
+    found = dsp.chroma_filters(rate, n_fft, tuning)
+    for b in (1, 2, 14, 100, 256):
+        p = 12 * np.log2(b * rate / n_fft / (27.5 * 2 ** (tuning / 12)))
+        width = max(12 * np.log2((b + 1) / b), 1)
+        away = [min(abs(p - c - 12 * o) for o in range(-3, 12)) for c in range(12)]
+        raw = np.exp([-0.5 * (2 * d / width) ** 2 for d in away])
+        want = raw / np.sqrt((raw**2).sum()) * np.exp(-0.5 * ((p / 12 - 5) / 2) ** 2)
+        # Index 0 is C, three semitones above A.
+        assert found[:, b] == pytest.approx(np.roll(want, -3), abs=1e-9)
