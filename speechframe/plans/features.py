@@ -11,6 +11,7 @@ from speechframe.functions import ntz_literal
 from speechframe.operators import features as fops
 from speechframe.operators import sampling, scaling
 from speechframe.session import work_dir
+from speechframe.sources import csv_tables
 from speechframe.sources.feature_table import scan_feature_table as scan_table
 from speechframe.sources.feature_table import write_feature_table as write_table
 from speechframe.sources.tables import read_table, table_path
@@ -191,3 +192,18 @@ def speaker_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.speaker_holdout_split(training_rows(spark, folder)).select(
         "filename", "timestamp", "emotion", "speaker_id", "split"
     )
+
+
+def import_feature_csv(
+    spark: SparkSession, delivery: str, contract: list[tuple[str, int, str, str]], target: str | None = None
+) -> DataFrame:
+    """Import a feature table delivered as CSV files into a stored wide table.
+
+    Rows go to ``table`` and damaged records, with their text and a reason, to ``quarantine`` under
+    ``target``, by default a fresh folder. Returns the imported rows with packed features.
+    """
+    target = target or work_dir(spark, "feature-import")
+    rows, damaged = csv_tables.read_delivery(spark, delivery, contract)
+    rows.write.mode("errorifexists").parquet(f"{target}/table")
+    damaged.write.mode("errorifexists").parquet(f"{target}/quarantine")
+    return scan_table(spark, f"{target}/table")

@@ -14,7 +14,7 @@ from speechframe.plans.models import tuned_model_path
 from speechframe.session import work_dir
 from speechframe.sources import feature_store
 from speechframe.sources.tables import read_table
-from speechframe.streaming import clips, requests, store
+from speechframe.streaming import clips, recordings, requests, store
 from speechframe.streaming.common import file_stream
 
 
@@ -57,3 +57,13 @@ def request_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/windows").select(
         "window_start", "window_end", "deployment", "requests", "distinct_requests", "body_chars"
     )
+
+
+def ingest_audio_folder(spark: SparkSession, recordings_folder: str, sink: str | None = None) -> DataFrame:
+    """Every decoded recording of a folder of WAV files, collected in one table.
+
+    Calling this again with the same ``sink`` adds only what has landed since.
+    """
+    sink = sink or work_dir(spark, "recordings")
+    recordings.ingest_recordings(spark, recordings_folder, sink)
+    return spark.read.parquet(f"{sink}/clips").select("file_name", "sample_rate", "channels", "n_samples", "samples")
