@@ -319,9 +319,10 @@ def remove_repeats(df: DataFrame, length: int = 100, text: str = "text", row_id:
     shared = cut_lineage(_find_shared(long.select("text", "doc"), length, common).groupBy("doc").agg(F.collect_set("gram").alias("grams")))
     often = shared.where(F.col("doc") == _SHARED).first()
     often = np.sort(np.array(often["grams"] if often else [], np.int64).view(_U))
-    held = long.join(firsts.join(shared, "doc"), ["doc", "order"]).select("text", "doc", "order", "grams")
+    # Both joins move the same columns of all texts, so Spark shuffles the texts once.
+    held = docs.join(firsts.join(shared, "doc"), ["doc", "order"]).select("id", "text", "doc", "order", "grams")
     ranges = _find_repeats(held, length, often).groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    ranges = cut_lineage(firsts.join(ranges, "doc", "left").withColumn("first", F.lit(True)))
+    ranges = firsts.join(ranges, "doc", "left").withColumn("first", F.lit(True))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     def removed(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
