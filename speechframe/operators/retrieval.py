@@ -156,17 +156,6 @@ def _tie_order(*leading: str):
     return F.struct(*[F.col(c) for c in leading], F.col("emotion"), filled)
 
 
-def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per file name the newer of the stored row and the batch's latest row; ties keep stored."""
-    tagged = stored.select("filename", "timestamp", "emotion", "features", F.lit(1).alias("_stored")).unionByName(
-        batch.select("filename", "timestamp", "emotion", "features", F.lit(0).alias("_stored"))
-    )
-    latest = tagged.groupBy("filename").agg(
-        F.max_by(F.struct("timestamp", "emotion", "features"), _tie_order("timestamp", "_stored")).alias("r")
-    )
-    return latest.select("filename", "r.timestamp", "r.emotion", "r.features")
-
-
 def daily_speaker_rollup(
     packed: DataFrame,
     start: datetime.datetime | None = None,

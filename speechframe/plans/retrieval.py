@@ -31,19 +31,20 @@ def online_features(
     return ops.online_features(packed_features(spark, folder), as_of)
 
 
-def upsert_feature_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill a fresh current-feature store month by month and return its rows.
+def upsert_feature_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge the feature table into a current-feature store month by month and return its rows.
 
-    The feature table is merged one calendar month of timestamps at a time, as a
-    store fed by monthly exports would be; the months are listed from the data.
+    The table arrives one calendar month of timestamps at a time, as a store fed by monthly
+    exports would be; the months are listed from the data. ``store`` is by default a fresh one.
     """
-    packed = packed_features(spark, folder).withColumn(
-        "_month", F.date_trunc("month", F.col("timestamp"))
-    )
-    store = work_dir(spark, "feature-store")
-    months = [r._month for r in packed.select("_month").distinct().orderBy("_month").collect()]
-    for month in months:
-        feature_store.upsert(spark, store, packed.where(F.col("_month") == F.lit(month)).drop("_month"))
+    packed = packed_features(spark, folder)
+    store = store or work_dir(spark, "feature-store")
+    month = F.date_trunc("month", F.col("timestamp")).alias("first")
+    months = packed.select(month, (month + F.expr("interval 1 month")).alias("next")).distinct().orderBy("first")
+    for m in months.collect():
+        # A range of times reaches the scan as a filter.
+        arrived = packed.where((F.col("timestamp") >= F.lit(m["first"])) & (F.col("timestamp") < F.lit(m["next"])))
+        feature_store.upsert(spark, store, arrived)
     return feature_store.current_rows(spark, store)
 
 

@@ -1,32 +1,33 @@
-"""A current-feature store: the latest row per file name, kept as bucketed Parquet.
+"""A current-feature store: the latest row per file name, kept as Parquet that only grows.
 
-Rows are stored in ``bucket=<b>`` folders by a hash of the file name. An upsert reads only
-the buckets its batch touches (partition pruning), merges them with the batch and
-rewrites just those buckets with dynamic partition overwrite; other buckets are left
-untouched. Each bucket is written by one task, so an upsert adds one file per bucket. The merged rows are checkpointed before the write, so the write never reads
-the folders it is replacing.
+An upsert appends the rows of its batch that are newer than what is stored, and nothing else:
+rows of other file names are neither read whole nor written again. Reading picks the latest row
+of each file name. Rows lie in ``bucket=<b>`` folders by a hash of the file name, so an upsert
+looks up only names and times, in the buckets that its batch touches.
+
+Superseded rows stay until :func:`compact` copies the current ones into a new store.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from speechframe.operators.retrieval import merge_latest, online_features
+from speechframe.operators.retrieval import online_features
 from speechframe.session import cut_lineage
 
 DEFAULT_BUCKETS = 16
-
-
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64("filename"), F.lit(n_buckets)).cast("int")
+ROW = "filename string, timestamp timestamp_ntz, emotion string, features array<float>, bucket int"
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """Every row ever stored, superseded ones included; None before the first."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(ROW).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -35,28 +36,40 @@ def current_rows(spark: SparkSession, path: str) -> DataFrame:
     store = read_store(spark, path)
     if store is None:
         raise FileNotFoundError(path)
-    return store.select("filename", "timestamp", "emotion", "features")
+    return online_features(store)
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    """Add rows that carry their bucket, one file per bucket."""
+    rows.select("filename", "timestamp", "emotion", "features", "bucket").repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge ``batch`` into the store at ``path``: a newer row replaces the stored one,
-    equal or older rows are ignored. Merging the same batch twice changes nothing."""
-    latest = online_features(batch).withColumn("bucket", _bucket(n_buckets))
+    equal or older rows are ignored. Merging the same batch twice changes nothing.
+
+    A store keeps the number of buckets it was started with.
+    """
+    bucket = F.pmod(F.xxhash64("filename"), F.lit(n_buckets)).cast("int")
+    latest = online_features(batch).withColumn("bucket", bucket)
     store = read_store(spark, path)
-    if store is None:
-        merged = latest
-    else:
-        # Only the buckets the batch touches are read (at most n_buckets keys, broadcast).
+    if store is not None:
+        latest = cut_lineage(latest)
+        # At most one row per bucket.
         touched = F.broadcast(latest.select("bucket").distinct())
-        stored = store.join(touched, "bucket", "left_semi")
-        merged = cut_lineage(
-            merge_latest(stored.drop("bucket"), latest.drop("bucket")).withColumn("bucket", _bucket(n_buckets))
-        )
-    (
-        merged.select("filename", "timestamp", "emotion", "features", "bucket")
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+        known = store.select("filename", "timestamp", "bucket").join(touched, "bucket", "left_semi")
+        known = known.groupBy("filename").agg(F.max("timestamp").alias("_known"))
+        newer = F.col("_known").isNull() | (F.col("timestamp") > F.col("_known"))
+        # Finished before the write starts, so the files it adds are never read.
+        latest = cut_lineage(latest.join(known, "filename", "left").where(newer))
+    _append(latest, path)
+
+
+def compact(spark: SparkSession, path: str, target: str) -> None:
+    """Copy the current rows of a store into a new one at ``target``, which must not exist."""
+    buckets = read_store(spark, path)
+    if buckets is None:
+        raise FileNotFoundError(path)
+    if read_store(spark, target) is not None:
+        raise FileExistsError(target)
+    _append(current_rows(spark, path).join(buckets.select("filename", "bucket").distinct(), "filename"), target)
