@@ -359,5 +359,5 @@ def similar_documents(
         F.col("hash").alias("text_hash"),
         F.col("n").alias("n_shingles"),
         F.coalesce("first.id", "id").alias("component_id"),
-        F.coalesce(is_first, F.lit(True)).alias("is_first"),
+        (F.col("component").isNull() | is_first).alias("is_first"),
     )
