@@ -17,33 +17,53 @@ from speechframe.session import work_dir
 from speechframe.sources.tables import read_table
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column starts with it."""
+    while any(column.lower().startswith(name) for column in docs.columns):
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, least_score: float = 0.5) -> DataFrame:
     """Documents whose language is recognised, with ``lang`` set to it.
 
-    Texts without letters and texts that fit no learned language better than the others go.
+    Texts that are null or without letters go, and so do those that fit no learned language
+    better than the others. If no document names its language, there is nothing to learn from
+    and all documents stay as they are.
     """
     model = language.train_languages(docs, jobs.language_pieces())
-    found = docs.withColumn("_found", language.identify_language(docs, model))
-    kept = found.where((F.col("_found.lang_pred") != "und") & (F.col("_found.score") >= least_score))
-    return kept.withColumn("lang", F.col("_found.lang_pred")).select(docs.columns)
+    if not model.languages:
+        return docs
+    name = _free(docs, "_found")
+    found = docs.withColumn(name, language.identify_language(docs, model))
+    kept = found.where((F.col(name)["lang_pred"] != "und") & (F.col(name)["score"] >= least_score))
+    return kept.withColumn("lang", F.col(name)["lang_pred"]).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares at least 80 % of its five-word shingles."""
+    """One document of each group that shares at least 80 % of its five-word shingles.
+
+    Documents without words are in no group and stay, but of rows with equal id and text one.
+    """
+    name = _free(docs, "_kept")
+    row_id, row_hash, repeated = (f"{name}_{part}" for part in ("id", "hash", "repeated"))
     found = similarity_join.similar_documents(docs, size=5, percent=80)
-    kept = found.where("is_first").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        (F.count(F.lit(1)) > 1).alias("_repeated")
+    text_hash = F.coalesce("text_hash", F.lit(0).cast("long"))
+    kept = found.where("is_first").groupBy(F.col("doc_id").alias(row_id), text_hash.alias(row_hash)).agg(
+        (F.count(F.lit(1)) > 1).alias(repeated)
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col(row_id)) & (F.coalesce(F.xxhash64("text"), F.lit(0).cast("long")) == F.col(row_hash))
     rows = docs.join(kept, same)
-    once = rows.where("_repeated").dropDuplicates(["_id", "_hash"])
-    return rows.where("not _repeated").union(once).select(docs.columns)
+    once = rows.where(F.col(repeated)).dropDuplicates([row_id, row_hash])
+    return rows.where(~F.col(repeated)).union(once).select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document, with stand-ins for personal data."""
+    """Every document, with stand-ins for personal data; a column ``n_chars`` follows the new text."""
     replaced = docs.withColumn("text", surrogates.with_surrogates(docs, jobs.SURROGATE_KEY)["text"])
-    return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        replaced = replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return replaced.select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
