@@ -126,6 +126,19 @@ def test_stream_featurize_clips_once_per_path(spark, folder, tmp_path):
     assert g == w
 
 
+def test_files_listed_again_are_not_featurized_again(spark, folder, tmp_path):
+    from speechframe.streaming import clips
+
+    listing = spark.read.parquet(f"{folder}/audio_files.parquet").orderBy("path").limit(12).cache()
+    sink = work_dir(spark, "test-listed-again")
+    codes = tuple(spark.read.parquet(f"{folder}/{t}.parquet") for t in ("speakers", "sentences", "emotion_codes"))
+    for rows in (listing.limit(8).union(listing.limit(3)), listing):
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path))
+        clips.stream_featurize_clips(spark, file_stream(spark, str(tmp_path), "*.parquet"), codes, sink, f"{sink}/_checkpoint")
+    found = [r.path for part in ("features", "quarantine") for r in spark.read.parquet(f"{sink}/{part}").select("path").collect()]
+    assert sorted(found) == sorted(r.path for r in listing.collect())
+
+
 def test_materialized_days_compose(spark, folder):
     import datetime
 
