@@ -195,6 +195,7 @@ def feature_drift(baseline: DataFrame, current: DataFrame, prefix: str = "featur
         F.count(on(0)).alias("baseline_valid"),
         F.avg(on(0)).alias("baseline_mean"),
         F.stddev_pop(on(0)).alias("baseline_std"),
+        (F.min(on(0)) < F.max(on(0))).alias("varies"),
         F.count(on(1)).alias("current_valid"),
         F.avg(on(1)).alias("current_mean"),
         F.stddev_pop(on(1)).alias("current_std"),
@@ -209,7 +210,7 @@ def feature_drift(baseline: DataFrame, current: DataFrame, prefix: str = "featur
         "baseline_std",
         "current_std",
         shift.alias("mean_shift"),
-        F.when(F.col("baseline_std") > 0, shift / F.col("baseline_std")).alias("shift_in_std"),
+        F.when(F.col("varies"), shift / F.col("baseline_std")).alias("shift_in_std"),
     )
 
 

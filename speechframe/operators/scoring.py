@@ -40,11 +40,11 @@ def parse_requests(requests: DataFrame, width: int) -> DataFrame:
     return parsed.select("request_id", "received_at", "deployment", "data", reason.alias("reason"))
 
 
-def request_vectors(parsed: DataFrame) -> DataFrame:
-    """``request_id, position, deployment, features`` for every vector of a valid request."""
+def request_vectors(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``request_id, position, deployment, features`` and ``keep`` for every vector of a valid request."""
     return parsed.where(F.col("reason").isNull()).select(
-        "request_id", "deployment", F.posexplode("data").alias("position", "features")
-    ).select("request_id", F.col("position").cast("int"), "deployment", "features")
+        "request_id", "deployment", *keep, F.posexplode("data").alias("position", "features")
+    ).select("request_id", F.col("position").cast("int"), "deployment", "features", *keep)
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

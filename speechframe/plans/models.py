@@ -195,6 +195,15 @@ def train_deployment_models(spark: SparkSession, folder: str, versions: list[str
     return {v: fitted[i] for i, v in enumerate(versions)}
 
 
+def deployed_models(
+    spark: SparkSession, folder: str, versions: list[str], model_paths: dict[str, str] | None = None
+) -> dict[str, MLPModel]:
+    """The model of each version, loaded from ``model_paths`` or, without them, trained."""
+    if model_paths is None:
+        return train_deployment_models(spark, folder, versions)
+    return {v: mlp.load_model(spark, model_paths[v]) for v in versions}
+
+
 def routed_scoring(spark: SparkSession, folder: str, model_paths: dict[str, str] | None = None) -> DataFrame:
     """Every valid request vector scored by the model of the deployment it is routed to.
 
@@ -204,10 +213,7 @@ def routed_scoring(spark: SparkSession, folder: str, model_paths: dict[str, str]
     deployments = read_table(spark, folder, "deployments")
     requests = read_table(spark, folder, "score_requests")
     versions = sorted(r.model_version for r in deployments.select("model_version").distinct().collect())
-    if model_paths is None:
-        models = train_deployment_models(spark, folder, versions)
-    else:
-        models = {v: mlp.load_model(spark, model_paths[v]) for v in versions}
+    models = deployed_models(spark, folder, versions, model_paths)
     width = next(iter(models.values())).width
     parsed = cut_lineage(scoring.parse_requests(requests, width))
     scoring.quarantine(parsed).write.mode("errorifexists").parquet(work_dir(spark, "routed-quarantine"))
