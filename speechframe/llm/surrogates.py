@@ -9,7 +9,12 @@ replacement of the same type and format, so the text stays natural:
 * Names of people draw from name lists of the same gender and script. Later mentions of a
   part of the name follow.
 
-A stand-in that the document already uses, as an entity or for another one, is drawn again.
+A stand-in that the document already uses, as an entity or for another one, is drawn again, and
+so is a name that stands anywhere in the text. Check digits of card and bank account numbers are
+right exactly where they were before.
+
+Not detected are people named without a title before them somewhere in the text, and phone
+numbers written as one run of digits.
 """
 
 from __future__ import annotations
@@ -42,6 +47,8 @@ SURNAMES = {
 }
 SURNAMES["latin", "m"] = SURNAMES["latin", "f"]
 
+# Capital letters of the Latin and Cyrillic scripts.
+_CAPITAL = "[" + "".join(c for c in map(chr, [*range(0x250), *range(0x400, 0x530)]) if c.isupper()) + "]"
 _TITLES = "|".join(sorted(FEMALE_TITLES + MALE_TITLES, key=len, reverse=True))
 #: Kind, texts of which every match or the words before it hold one, and the pattern. Group 1 is replaced.
 PATTERNS = (
@@ -51,10 +58,12 @@ PATTERNS = (
     ("ip", "0123456789", r"(?<![\d.])((?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d))(?!\.?\d)"),
     ("phone", "(", r"(?<![\w(])((?:\+?\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{2,5}(?:[ .-]?\d{2,5}){1,3})(?!\w)"),
     ("phone", "+", r"(?<!\w)(\+\d{1,3}(?:[ .-]?\d{2,5}){2,5})(?!\w)"),
-    ("phone", "-", r"(?<![\w-])(\d{3}-\d{3}-\d{4})(?![\w-])"),
+    ("phone", "-", r"(?<![\w-])((?:1-)?\d{3}-\d{3}-\d{4})(?![\w-])"),
+    ("phone", "0123456789", r"(?<![\w.-])(\d{3}\.\d{3}\.\d{4})(?!\.?\w|-)"),
+    ("phone", "0", r"(?<![\w.,-])(0[1-9]\d{1,3}[ /-]\d{6,8})(?![\w-])"),
     ("national_id", "-", r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?![\w-])"),
     ("card", "0123456789", r"(?<![\w.-])(\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?![\w-])"),
-    ("name", FEMALE_TITLES + MALE_TITLES, rf"\b(?:{_TITLES})\.?\s([^\W\d_a-z]\w+(?: [^\W\d_a-z]\w+)?)"),
+    ("name", FEMALE_TITLES + MALE_TITLES, rf"\b(?:{_TITLES})\.?\s({_CAPITAL}\w+(?: {_CAPITAL}\w+)?)"),
 )
 _COMPILED = tuple((kind, held, re.compile(pattern)) for kind, held, pattern in PATTERNS)
 _TITLE_BEFORE = re.compile(rf"\b({_TITLES})\.?\s$")
@@ -97,6 +106,17 @@ def _same_format(text: str, key: bytes, tweak: tuple, letters: int = 26) -> str:
     return "".join(out)
 
 
+def _card_check(number: str) -> int:
+    """The digit that completes a card number."""
+    digits = [int(c) for c in reversed(number) if c.isdigit()]
+    return -sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10
+
+
+def _account_check(country: str, account: str) -> int:
+    """The two check digits of an international bank account number."""
+    return 98 - int("".join(str(int(c, 36)) for c in account + country if c != " ") + "00") % 97
+
+
 def stand_in(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The replacement of an entity other than a name; ``attempt`` gives further ones."""
     tweak = (kind, attempt)
@@ -105,8 +125,15 @@ def stand_in(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         before, dot, last = value.rpartition(".")
         return _same_format(before, key, tweak) + dot + last
+    # Check digits keep their distance to the right ones, so different numbers stay different.
+    if kind == "card":
+        new = _same_format(value[:-1], key, tweak)
+        return new + str((int(value[-1]) - _card_check(value[:-1]) + _card_check(new)) % 10)
     if kind == "iban":
-        return value[:2] + _same_format(value[2:], key, tweak)
+        country, account = value[:2], value[4:]
+        new = _same_format(account, key, tweak)
+        check = int(value[2:4]) - _account_check(country, account) + _account_check(country, new)
+        return f"{country}{check % 100:02}{new}"
     if kind == "phone" and value[0] == "+":
         country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
         return country + _same_format(value[len(country) :], key, tweak)
@@ -143,6 +170,8 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
         return text, []
     people = [e for e in entities if e[2] == "name"]
     parts: dict[str, tuple[bool, str]] = {}
+    # Somebody without a title may bear any of these names.
+    words = {w.casefold() for form in (r"\w+", r"[\w-]+") for w in re.findall(form, text)} if people else set()
     for start, end, _ in people:
         title = _TITLE_BEFORE.search(text, max(0, start - 12), start)
         gender = "m" if title and title[1] in MALE_TITLES else "f"
@@ -166,7 +195,9 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
                 for i in itertools.count()
             )
             # A value too short to have enough stand-ins keeps the last one drawn.
-            new = next((d for d in itertools.islice(draws, 200) if d not in originals and d not in taken), None)
+            used = words if kind == "name" else ()
+            free = (d for d in itertools.islice(draws, 200) if d not in originals and d not in taken and d.casefold() not in used)
+            new = next(free, None)
             chosen[kind, value] = new or stand_in("secret", value, key)
             taken.add(chosen[kind, value])
         out += [text[at:start], chosen[kind, value]]

@@ -53,6 +53,39 @@ def test_distinct_names_stay_distinct():
     assert len(set(text.split(", "))) == len(people)
 
 
+def test_nobody_becomes_somebody_else_in_the_text():
+    surnames = surrogates.SURNAMES["latin", "m"].split()
+    for i, other in enumerate(surnames):
+        text, _ = replaced(f"Mr Smith left. Then {other} arrived with {surnames[i - 1]}. Smith stayed.")
+        first, again = re.fullmatch(rf"Mr ([\w-]+) left\. Then {other} arrived with {surnames[i - 1]}\. ([\w-]+) stayed\.", text).groups()
+        assert first == again and first not in (other, surnames[i - 1], "Smith")
+    crowded, _ = replaced("Mr Smith met " + ", ".join(surnames))
+    assert crowded.split()[1] not in surnames
+
+
+def luhn_holds(number):
+    digits = [int(c) for c in number if c.isdigit()][::-1]
+    return (sum(digits[::2]) + sum(int(c) for d in digits[1::2] for c in str(2 * d))) % 10 == 0
+
+
+def test_check_digits_are_right_where_they_were():
+    numbers = [f"4111 1111 1{i:03} 111{last}" for i in range(30) for last in range(10)]
+    cards = [replaced(f"card {n} used")[0][5:-5] for n in numbers]
+    assert len(set(cards)) == len(cards) and not set(cards) & set(numbers)
+    assert [luhn_holds(n) for n in numbers] == [luhn_holds(n) for n in cards]
+    account = replaced("to DE89 3704 0044 0532 0130 00 today")[0][3:-6]
+    moved = account.replace(" ", "")
+    assert account[:2] == "DE" and account != "DE89 3704 0044 0532 0130 00"
+    assert int("".join(str(int(c, 36)) for c in moved[4:] + moved[:4])) % 97 == 1
+
+
+@pytest.mark.parametrize("number", ["555.123.4567", "1-800-555-0199", "0171 2345678", "030/1234567"])
+def test_phone_forms(number):
+    text, kinds = replaced(f"Call {number} now.")
+    assert kinds == ["phone"] and number not in text
+    assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"Call {number} now.")
+
+
 def test_gender_and_script():
     text, _ = replaced("Госпожа Иванова, Mrs. Jane MILLER")
     first, second = text.split(", ")
@@ -62,7 +95,7 @@ def test_gender_and_script():
 
 @pytest.mark.parametrize("text", [
     "", "Version 4.0, section 1.2.3 of 2024-01-02.", "See page 123-45 or call-center; 50 %", "The token was lost: secretary",
-    "999.1.1.1 is no address", "Missing persons", "1234567 pieces at 3 p.m.",
+    "999.1.1.1 is no address", "Missing persons", "Mr über kam", "Pi is 3.141.592.6535", "1234567 pieces at 3 p.m.",
 ])
 def test_clean_texts_stay(text):
     assert replaced(text) == (text, [])
