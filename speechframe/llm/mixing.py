@@ -8,7 +8,8 @@ the prefix of one more epoch that its budget still covers.
 
 Everything is DataFrame expressions. No step orders the documents of a whole leaf: their
 order keys are cut into ranges, token sums per range show in which one the budget ends, and
-only that range is ordered.
+only that range is ordered. The plan has one row per leaf, so texts are not moved to apply it unless
+there are very many leaves.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from speechframe.operators.joins import bounded_broadcast
 from speechframe.session import cut_lineage
 
 #: Ranges of order keys per leaf, as a power of two.
@@ -126,7 +128,7 @@ def mix_sources(
 
     # The order of the epoch that is read in part; keys are 63-bit and not negative.
     key = F.shiftrightunsigned(F.xxhash64(F.col("_hash"), F.lit(seed), F.col("_epochs")), 1)
-    keyed = slim.join(budgets.where("_rest >= 1"), names).withColumn("_key", key).withColumn(
+    keyed = slim.join(bounded_broadcast(budgets.where("_rest >= 1")), names).withColumn("_key", key).withColumn(
         "_range", F.shiftright("_key", _SHIFT)
     )
     sums = keyed.groupBy(*names, "_range").agg(F.sum("_tokens").alias("_n"), F.first("_rest").alias("_rest"))
@@ -150,7 +152,7 @@ def mix_sources(
     plan = cut_lineage(budgets.join(ends, names, "left").select(*names, "_epochs", F.coalesce("_end", F.lit(-1)).alias("_end")))
     copies = F.col("_epochs") + (key <= F.col("_end")).cast("int")
     return (
-        placed.join(plan, names)
+        placed.join(bounded_broadcast(plan), names)
         .withColumn("mix_copies", copies)
         .where("mix_copies > 0")
         .select("_row.*", F.col("_tokens").alias("mix_tokens"), "mix_copies")
