@@ -22,6 +22,8 @@ from __future__ import annotations
 import functools
 import math
 import struct
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -39,6 +41,8 @@ TUNING_FMIN = 150.0
 TUNING_FMAX = 4000.0
 TUNING_PEAK_THRESHOLD = 0.1
 TUNING_RESOLUTION = 0.01
+# Frames whose spectra are held in memory at a time, about 10 MB at the usual sizes.
+FRAMES_AT_ONCE = 256
 DB_FLOOR_POWER = 1e-10
 DB_RANGE = 80.0
 
@@ -47,11 +51,37 @@ class WavError(ValueError):
     """A file that is not 16-bit PCM RIFF/WAVE, or whose header is cut off."""
 
 
+@dataclass(frozen=True)
+class Recording:
+    """A WAV file whose samples are decoded when a slice of them is read.
+
+    Samples are PCM values divided by 32768 and averaged over channels.
+    """
+
+    sample_rate: int
+    pcm: np.ndarray
+
+    @property
+    def channels(self) -> int:
+        return self.pcm.shape[1]
+
+    def __len__(self) -> int:
+        return len(self.pcm)
+
+    def __getitem__(self, part: slice) -> np.ndarray:
+        return (self.pcm[part].astype(np.float64).mean(axis=1) / PCM16_SCALE).astype(np.float32)
+
+
 def parse_wav(data: bytes) -> tuple[int, int, np.ndarray]:
-    """``(sample_rate, channels, mono float32 samples)`` of a 16-bit PCM WAV file.
+    """``(sample_rate, channels, mono float32 samples)`` of a 16-bit PCM WAV file."""
+    recording = open_wav(data)
+    return recording.sample_rate, recording.channels, recording[:]
+
 
-    Samples are PCM values divided by 32768 and averaged over channels; only whole frames
-    inside the data chunk (at most its declared size) are used.
+def open_wav(data: bytes) -> Recording:
+    """The recording in a 16-bit PCM WAV file.
+
+    Only whole frames inside the data chunk (at most its declared size) are used.
     """
     if data is None or len(data) < 12:
         raise WavError("file too short for a RIFF header")
@@ -82,8 +112,7 @@ def parse_wav(data: bytes) -> tuple[int, int, np.ndarray]:
             frame_bytes = 2 * channels
             n_frames = available // frame_bytes
             pcm = np.frombuffer(data, dtype="<i2", count=n_frames * channels, offset=body)
-            samples = pcm.reshape(n_frames, channels).astype(np.float64).mean(axis=1) / PCM16_SCALE
-            return int(rate), int(channels), samples.astype(np.float32)
+            return Recording(int(rate), pcm.reshape(n_frames, channels))
         pos = body + size + (size & 1)
     if fmt is None:
         raise WavError("no fmt chunk")
@@ -95,13 +124,51 @@ def hann(n_fft: int) -> np.ndarray:
     return 0.5 - 0.5 * np.cos(2.0 * np.pi * i / n_fft)
 
 
+class Spectra:
+    """The magnitudes of a clip's frames, in blocks of at most ``block`` frames.
+
+    ``samples`` is an array or a :class:`Recording`. Only one block is held at a time, and each
+    iteration computes the blocks anew, so memory doesn't grow with the length of a clip. Clips
+    of a single block keep it.
+    """
+
+    def __init__(
+        self,
+        samples: np.ndarray | Recording,
+        sample_rate: int,
+        n_fft: int = 2048,
+        hop: int = 512,
+        block: int = FRAMES_AT_ONCE,
+    ):
+        self.samples, self.sample_rate, self.n_fft, self.hop, self.block = samples, sample_rate, n_fft, hop, block
+        self.n_frames = 1 + len(samples) // hop
+        self._only = [self._block(0)] if self.n_frames <= self.block else None
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return iter(self._only or map(self._block, range(0, self.n_frames, self.block)))
+
+    def _block(self, first: int) -> np.ndarray:
+        """Magnitudes of the zero-padded, Hann-windowed frames from ``first`` on."""
+        last = min(first + self.block, self.n_frames) - 1
+        start, stop = first * self.hop - self.n_fft // 2, last * self.hop + self.n_fft - self.n_fft // 2
+        part = np.asarray(self.samples[max(start, 0) : stop], dtype=np.float64)
+        before = max(-start, 0)
+        padded = np.pad(part, (before, stop - start - before - len(part)))
+        windows = np.lib.stride_tricks.sliding_window_view(padded, self.n_fft)[:: self.hop]
+        return np.abs(np.fft.rfft(windows * hann(self.n_fft), axis=1))
+
+
 def stft_magnitude(samples: np.ndarray, n_fft: int = 2048, hop: int = 512) -> np.ndarray:
-    """``(frames, n_fft // 2 + 1)`` magnitudes of the zero-padded, Hann-windowed frames."""
-    x = np.asarray(samples, dtype=np.float64)
-    padded = np.pad(x, (n_fft // 2, n_fft // 2))
-    n_frames = 1 + len(x) // hop
-    windows = np.lib.stride_tricks.sliding_window_view(padded, n_fft)[::hop][:n_frames]
-    return np.abs(np.fft.rfft(windows * hann(n_fft), axis=1))
+    """``(frames, n_fft // 2 + 1)`` magnitudes of all frames of a short clip."""
+    return np.concatenate(list(Spectra(samples, 0, n_fft, hop)))
+
+
+def mean_of_frames(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """The mean row of blocks of rows."""
+    total, n = 0.0, 0
+    for part in parts:
+        total, n = total + part.sum(axis=0), n + len(part)
+    return total / n
 
 
 def hz_to_mel(f):
@@ -145,11 +212,18 @@ def dct_matrix(n_in: int, n_out: int) -> np.ndarray:
     return m
 
 
-def mfcc_frames(mel: np.ndarray, n_mfcc: int) -> np.ndarray:
-    """``(frames, n_mfcc)``: decibels floored at the clip maximum minus 80, then the DCT."""
-    db = 10.0 * np.log10(np.maximum(mel, DB_FLOOR_POWER))
-    db = np.maximum(db, db.max() - DB_RANGE)
-    return db @ dct_matrix(mel.shape[1], n_mfcc).T
+def decibels(mel: np.ndarray) -> np.ndarray:
+    return 10.0 * np.log10(np.maximum(mel, DB_FLOOR_POWER))
+
+
+def loudest_band(spectra: Spectra, n_mels: int) -> float:
+    """The largest decibel value of any mel band in the clip."""
+    return max(decibels(mel_power(m, spectra.sample_rate, spectra.n_fft, n_mels)).max() for m in spectra)
+
+
+def mfcc_frames(mel: np.ndarray, n_mfcc: int, loudest: float) -> np.ndarray:
+    """``(frames, n_mfcc)``: decibels floored at the clip's maximum minus 80, then the DCT."""
+    return np.maximum(decibels(mel), loudest - DB_RANGE) @ dct_matrix(mel.shape[1], n_mfcc).T
 
 
 def spectral_peaks(magnitudes: np.ndarray, hz_per_bin: float) -> tuple[np.ndarray, np.ndarray]:
@@ -170,21 +244,40 @@ def spectral_peaks(magnitudes: np.ndarray, hz_per_bin: float) -> tuple[np.ndarra
     return (first + place + aside) * hz_per_bin, top + (right - left) * aside / 4
 
 
-def estimate_tuning(magnitudes: np.ndarray, sample_rate: int, n_fft: int) -> float:
+def estimate_tuning(spectra: Iterable[np.ndarray], sample_rate: int, n_fft: int) -> float:
     """How far the clip is tuned from A440, in semitones from -0.5 in steps of 0.01.
 
     The louder half of the spectral peaks vote with their distance to the nearest semitone;
-    without peaks the answer is 0.
+    without peaks the answer is 0. The blocks are read twice: peaks counted by rough height show
+    near which height the halves part, and only peaks of about that height are then compared.
     """
-    pitch, height = spectral_peaks(magnitudes, sample_rate / n_fft)
-    if not len(pitch):
-        return 0.0
-    semitones = 12 * np.log2(pitch[height >= np.median(height)] / A0_HZ)
     steps = round(1 / TUNING_RESOLUTION)
-    votes = np.bincount(np.floor((semitones + 0.5) % 1.0 * steps).astype(int), minlength=steps)
+    counts = np.zeros(1 << 15, dtype=np.int64)
+    for magnitudes in spectra:
+        _, height = spectral_peaks(magnitudes, sample_rate / n_fft)
+        counts += np.bincount(_rough_height(height), minlength=counts.size)
+    middle = int(counts.sum()) // 2
+    if not counts.any():
+        return 0.0
+    parting = int(np.searchsorted(counts.cumsum(), middle, side="right"))
+    votes, near = np.zeros(steps, dtype=np.int64), []
+    for magnitudes in spectra:
+        pitch, height = spectral_peaks(magnitudes, sample_rate / n_fft)
+        vote = np.floor((12 * np.log2(pitch / A0_HZ) + 0.5) % 1.0 * steps).astype(int)
+        rough = _rough_height(height)
+        votes += np.bincount(vote[rough > parting], minlength=steps)
+        near.append((height[rough == parting], vote[rough == parting]))
+    height, vote = (np.concatenate(parts) for parts in zip(*near))
+    rank = middle - int(counts[:parting].sum())
+    votes += np.bincount(vote[height >= np.partition(height, rank)[rank]], minlength=steps)
     return int(votes.argmax()) / steps - 0.5
 
 
+def _rough_height(height: np.ndarray) -> np.ndarray:
+    """Positive numbers to about 6 %, as small integers in the same order."""
+    return (np.ascontiguousarray(height).view(np.uint64) >> np.uint64(48)).astype(np.int64)
+
+
 @functools.lru_cache(maxsize=512)
 def chroma_filters(sample_rate: int, n_fft: int, tuning: float) -> np.ndarray:
     """``(12, n_fft // 2 + 1)`` weights of each frequency for the pitch classes C to B.
@@ -212,24 +305,13 @@ def chroma_frames(magnitudes: np.ndarray, sample_rate: int, n_fft: int, tuning:
     return raw / np.where(peak < tiny, 1.0, peak)
 
 
-def clip_features(
-    samples: np.ndarray,
-    sample_rate: int,
-    n_fft: int = 2048,
-    hop: int = 512,
-    n_mels: int = 128,
-    n_mfcc: int = 40,
-) -> np.ndarray:
-    """Chroma (12), mel power (n_mels) and MFCC (n_mfcc) means, from one STFT of the clip."""
-    return features_from_magnitudes(stft_magnitude(samples, n_fft, hop), sample_rate, n_fft, n_mels, n_mfcc)
-
-
-def features_from_magnitudes(
-    mag: np.ndarray, sample_rate: int, n_fft: int, n_mels: int, n_mfcc: int
-) -> np.ndarray:
-    """The clip vector from an already computed magnitude spectrogram."""
-    tuning = estimate_tuning(mag, sample_rate, n_fft)
-    chroma = chroma_frames(mag, sample_rate, n_fft, tuning).mean(axis=0)
-    mel = mel_power(mag, sample_rate, n_fft, n_mels)
-    mfcc = mfcc_frames(mel, n_mfcc).mean(axis=0)
-    return np.concatenate([chroma, mel.mean(axis=0), mfcc])
+def clip_features(spectra: Spectra, n_mels: int = 128, n_mfcc: int = 40) -> np.ndarray:
+    """Chroma (12), mel power (n_mels) and MFCC (n_mfcc) means of a clip."""
+    rate, n_fft = spectra.sample_rate, spectra.n_fft
+    tuning, loudest = estimate_tuning(spectra, rate, n_fft), loudest_band(spectra, n_mels)
+
+    def frames(magnitudes: np.ndarray) -> np.ndarray:
+        mel = mel_power(magnitudes, rate, n_fft, n_mels)
+        return np.hstack([chroma_frames(magnitudes, rate, n_fft, tuning), mel, mfcc_frames(mel, n_mfcc, loudest)])
+
+    return mean_of_frames(map(frames, spectra))

@@ -10,6 +10,7 @@ before calling, since filters cannot be pushed through the Python step.
 from __future__ import annotations
 
 import functools
+import itertools
 
 import numpy as np
 import pyarrow as pa
@@ -51,13 +52,12 @@ def _list_array(values: list, value_type: pa.DataType) -> pa.Array:
     )
 
 
-def _decode(content) -> tuple:
-    """``(rate, channels, samples, error)`` with error text instead of an exception."""
+def _open(content: bytes) -> tuple[dsp.Recording | None, str | None]:
+    """The recording in a file, or what is wrong with it."""
     try:
-        rate, channels, samples = dsp.parse_wav(content)
-        return rate, channels, samples, None
+        return dsp.open_wav(content), None
     except dsp.WavError as exc:
-        return None, None, None, str(exc)
+        return None, str(exc)
 
 
 def _decode_batches(batches):
@@ -66,12 +66,12 @@ def _decode_batches(batches):
         contents = batch.column("content").to_pylist()
         rates, chans, counts, samples, errors = [], [], [], [], []
         for content in contents:
-            rate, channels, x, err = _decode(content)
-            rates.append(rate)
-            chans.append(channels)
-            counts.append(None if x is None else len(x))
-            samples.append(x)
-            errors.append(err)
+            recording, error = _open(content)
+            rates.append(None if recording is None else recording.sample_rate)
+            chans.append(None if recording is None else recording.channels)
+            counts.append(None if recording is None else len(recording))
+            samples.append(None if recording is None else recording[:])
+            errors.append(error)
         yield pa.RecordBatch.from_arrays(
             [
                 paths,
@@ -95,10 +95,10 @@ def _header_batches(batches, carry: tuple = ()):
     for batch in batches:
         rates, counts, errors = [], [], []
         for content in batch.column("content").to_pylist():
-            rate, _channels, x, err = _decode(content)
-            rates.append(rate)
-            counts.append(None if x is None else len(x))
-            errors.append(err)
+            recording, error = _open(content)
+            rates.append(None if recording is None else recording.sample_rate)
+            counts.append(None if recording is None else len(recording))
+            errors.append(error)
         yield pa.RecordBatch.from_arrays(
             [batch.column("path")]
             + [batch.column(c) for c in carry]
@@ -146,14 +146,14 @@ def _frame_batches(batches, n_fft: int, hop: int):
     for batch in batches:
         paths = batch.column("path").to_pylist()
         for path, content in zip(paths, batch.column("content").to_pylist()):
-            _rate, _ch, x, err = _decode(content)
-            if err is not None:
+            recording, error = _open(content)
+            if error is not None:
                 continue
-            mag = dsp.stft_magnitude(x, n_fft, hop)
-            for t in range(mag.shape[0]):
+            spectra = dsp.Spectra(recording, recording.sample_rate, n_fft, hop)
+            for t, magnitudes in enumerate(itertools.chain.from_iterable(spectra)):
                 out_paths.append(path)
                 out_frames.append(t)
-                out_mags.append(mag[t])
+                out_mags.append(magnitudes)
                 if len(out_paths) >= FRAME_ROWS_PER_BATCH:
                     yield flush()
     if out_paths:
@@ -179,33 +179,33 @@ def _vector_batches(batches, kind: str, n_fft: int, hop: int, n_mels: int, n_mfc
         contents = batch.column("content").to_pylist()
         keep_idx, vectors, errors, extra = [], [], [], []
         for i, content in enumerate(contents):
-            rate, _ch, x, err = _decode(content)
-            if err is not None:
+            recording, error = _open(content)
+            if error is not None:
                 if keep_errors:
                     keep_idx.append(i)
                     vectors.append(None)
-                    errors.append(err)
+                    errors.append(error)
                     extra.append(None)
                 continue
-            mag = dsp.stft_magnitude(x, n_fft, hop)
-            if base == "tuning":
-                value = None
-                extra.append(dsp.estimate_tuning(mag, rate, n_fft))
-            elif base == "chroma":
-                tuning = dsp.estimate_tuning(mag, rate, n_fft)
-                value = dsp.chroma_frames(mag, rate, n_fft, tuning).mean(axis=0)
-                extra.append(tuning)
+            rate = recording.sample_rate
+            spectra = dsp.Spectra(recording, rate, n_fft, hop)
+            value = tuning = None
+            if base in ("tuning", "chroma"):
+                tuning = dsp.estimate_tuning(spectra, rate, n_fft)
+            if base == "chroma":
+                value = dsp.mean_of_frames(dsp.chroma_frames(m, rate, n_fft, tuning) for m in spectra)
             elif base == "mel":
-                value = dsp.mel_power(mag, rate, n_fft, n_mels).mean(axis=0)
-                extra.append(None)
+                value = dsp.mean_of_frames(dsp.mel_power(m, rate, n_fft, n_mels) for m in spectra)
             elif base == "mfcc":
-                value = dsp.mfcc_frames(dsp.mel_power(mag, rate, n_fft, n_mels), n_mfcc).mean(axis=0)
-                extra.append(None)
+                loudest = dsp.loudest_band(spectra, n_mels)
+                value = dsp.mean_of_frames(
+                    dsp.mfcc_frames(dsp.mel_power(m, rate, n_fft, n_mels), n_mfcc, loudest) for m in spectra
+                )
             elif base == "features":
-                value = dsp.features_from_magnitudes(mag, rate, n_fft, n_mels, n_mfcc).astype(np.float32)
-                extra.append(None)
-            else:
+                value = dsp.clip_features(spectra, n_mels, n_mfcc).astype(np.float32)
+            elif base != "tuning":
                 raise ValueError(f"unknown kind {base!r}")
+            extra.append(tuning)
             keep_idx.append(i)
             vectors.append(value)
             errors.append(None)

@@ -1,4 +1,5 @@
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -238,7 +239,7 @@ def test_tuning_of_detuned_tones(cents):
     t = np.arange(rate) / rate
     chord = sum(np.sin(2 * np.pi * f * 2 ** (cents / 1200) * t) for f in (440, 880, 1760))
     magnitudes = dsp.stft_magnitude(chord)
-    tuning = dsp.estimate_tuning(magnitudes, rate, 2048)
+    tuning = dsp.estimate_tuning([magnitudes], rate, 2048)
     assert tuning == pytest.approx(cents / 100, abs=0.04)
     # With its tuning known, the tone is as clear an A as one that is in tune.
     chroma = dsp.chroma_frames(magnitudes, rate, 2048, tuning).mean(axis=0)
@@ -257,3 +258,29 @@ def test_chroma_weights_of_single_bins():
         want = raw / np.sqrt((raw**2).sum()) * np.exp(-0.5 * ((p / 12 - 5) / 2) ** 2)
         # Index 0 is C, three semitones above A.
         assert found[:, b] == pytest.approx(np.roll(want, -3), abs=1e-9)
+
+
+def test_long_recordings_are_worked_through_in_blocks():
+    rng = np.random.default_rng(5)
+    rate, n = 8000, 8000 * 20 + 77
+    tone = sum(np.sin(2 * np.pi * f * np.arange(n) / rate) for f in (301.0, 452.0, 1207.0))
+    recording = dsp.open_wav(wav_bytes(4000 * tone + rng.normal(0, 1500, n), rate))
+    blocks = dsp.Spectra(recording, rate)
+    assert len(list(blocks)) > 1
+    at_once = dsp.Spectra(recording[:], rate, block=10**6)
+    assert len(list(at_once)) == 1
+    np.testing.assert_allclose(np.concatenate(list(blocks)), next(iter(at_once)))
+    np.testing.assert_allclose(dsp.clip_features(blocks), dsp.clip_features(at_once), rtol=1e-9)
+    pitch, height = dsp.spectral_peaks(next(iter(at_once)), rate / 2048)
+    loud = 12 * np.log2(pitch[height >= np.median(height)] / dsp.A0_HZ)
+    votes = np.bincount(np.floor((loud + 0.5) % 1 * 100).astype(int), minlength=100)
+    assert dsp.estimate_tuning(blocks, rate, 2048) == votes.argmax() / 100 - 0.5
+
+
+def test_an_hour_of_audio_needs_little_memory():
+    recording = dsp.Recording(8000, np.random.default_rng(0).integers(-9000, 9000, (8000 * 3600, 1), dtype=np.int16))
+    tracemalloc.start()
+    dsp.clip_features(dsp.Spectra(recording, 8000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
