@@ -23,6 +23,8 @@ from speechframe.session import cut_lineage
 KEY = "filename"
 LABEL = "emotion"
 TIME = "timestamp"
+# Ranges of hash values in which rows are counted to find the end of a split.
+SPLIT_RANGES = 4096
 
 # The learning-curve fractions 0.1 to 1.0 in five even steps, as exact fractions.
 LEARNING_CURVE_FRACTIONS = (
@@ -43,12 +45,21 @@ def train_test_split(train_rows: DataFrame, test_share: float = 0.2, seed: int =
     """``train_rows`` plus ``split``: the first ceil(share * n) rows in hash order are 'test'.
 
     The count is computed with exact rational arithmetic, so 0.2 * 15 gives 3, not 4.
+
+    Rows are counted per range of hash values, which shows in which range the test part ends.
+    Only the rows of that range are ranked; all others get their part where they are.
     """
-    ranked, n = exact_rank_with_total(train_rows, sort_key(seed), rank_col="_rank")
-    n_test = math.ceil(Fraction(str(test_share)) * n)
-    return ranked.withColumn(
-        "split", F.when(F.col("_rank") <= n_test, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_rank")
+    place = F.coalesce(F.floor(seeded_hash(F.col(KEY), seed) / F.lit(HASH_RANGE // SPLIT_RANGES)), F.lit(-1))
+    counts = dict(train_rows.groupBy(place.alias("place")).count().collect())
+    left = math.ceil(Fraction(str(test_share)) * sum(counts.values()))
+    last = -1
+    for last in sorted(counts):
+        if counts[last] >= left:
+            break
+        left -= counts[last]
+    sure = train_rows.where(place != last).withColumn("split", F.when(place < last, "test").otherwise("train"))
+    ranked = exact_rank(train_rows.where(place == last), sort_key(seed), rank_col="_rank")
+    return sure.unionByName(ranked.withColumn("split", F.when(F.col("_rank") <= left, "test").otherwise("train")).drop("_rank"))
 
 
 def hash_split(train_rows: DataFrame, test_share: float = 0.2, seed: int = 0) -> DataFrame:
