@@ -40,6 +40,11 @@ def build_session(
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.codegen.maxFields", "512")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2048")
+        # Streams that remember all ids keep them on disk rather than on the heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.driver.memory", "8g")
     )
     for key, value in (extra or {}).items():

@@ -7,31 +7,28 @@ from pyspark.sql import functions as F
 
 from speechframe.operators import mlp, scoring
 from speechframe.operators.mlp import MLPModel
-from speechframe.operators.routing import first_copies
-from speechframe.streaming.common import read_before, run_available, write_batch
+from speechframe.streaming.common import run_available, write_batch
 
 WINDOW = "5 minutes"
 
 
 def predict_batch(spark: SparkSession, batch: DataFrame, batch_id: int, model: MLPModel, sink: str) -> None:
-    """Score one micro-batch: ids answered by earlier batches are skipped, the earliest
-    copy of each new id is used, invalid requests go to quarantine."""
-    first = first_copies(batch)
-    seen = read_before(spark, f"{sink}/seen", batch_id)
-    if seen is not None:
-        first = first.join(seen.select("request_id"), "request_id", "left_anti")
-    parsed = scoring.parse_requests(first, model.width).persist()
+    """Score one micro-batch of new requests; invalid ones go to quarantine."""
+    parsed = scoring.parse_requests(batch, model.width).persist()
     vectors = scoring.request_vectors(parsed)
     scored = mlp.predict(model, vectors.select("request_id", "position", "features"), check=False)
     write_batch(scored.select("request_id", "position", F.col("pred").alias("emotion")), f"{sink}/predictions", batch_id)
     write_batch(scoring.quarantine(parsed), f"{sink}/quarantine", batch_id)
-    write_batch(parsed.select("request_id"), f"{sink}/seen", batch_id)
     parsed.unpersist()
 
 
 def stream_predict(spark: SparkSession, requests: DataFrame, model: MLPModel, sink: str, checkpoint: str):
-    """Run the request-scoring stream until the available input is processed."""
-    writer = requests.writeStream.foreachBatch(
+    """Run the request-scoring stream until the available input is processed.
+
+    Answered ids are kept in the stream's state, so a retry that arrives later is dropped without
+    reading what was answered before. If copies of a request arrive together, any of them is used.
+    """
+    writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(
         lambda df, batch_id: predict_batch(spark, df, batch_id, model, sink)
     )
     return run_available(writer, checkpoint)
