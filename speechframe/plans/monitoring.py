@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechframe.functions import clipnames as cn
-from speechframe.operators import audio, mlp, monitoring, scoring
+from speechframe.operators import audio, mlp, monitoring, scoring, timeline
 from speechframe.operators import features as fops
 from speechframe.plans.audio import wav_files
 from speechframe.plans.features import split_rows
@@ -35,6 +35,18 @@ def classify_recordings(
     )
 
 
+def emotion_timeline(
+    spark: SparkSession, folder: str, model_path: str | None = None, window: float = 1.0
+) -> DataFrame:
+    """The stretches of equal emotion in each recording, heard in windows of ``window`` seconds.
+
+    The files of a folder that share a sample rate are one recording, in order of their paths.
+    """
+    model = mlp.load_model(spark, model_path or tuned_model_path(spark, folder))
+    windows = timeline.recording_windows(wav_files(spark, folder), window)
+    return timeline.emotion_runs(mlp.predict(model, windows, check=False).withColumnRenamed("pred", "emotion"))
+
+
 def deployment_agreement(spark: SparkSession, folder: str, model_paths: dict[str, str] | None = None) -> DataFrame:
     """How often each two deployments give the same emotion to the vectors of all valid requests.
 
