@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechframe.functions import ntz_literal
+from speechframe.operators.joins import bounded_broadcast
 from speechframe.session import cut_lineage
 
 
@@ -114,10 +115,14 @@ def asof_latest(
 def offline_features(
     observations: DataFrame, packed: DataFrame, lookback: datetime.timedelta | None = None
 ) -> DataFrame:
-    """Per observation: the clip's latest feature row not newer than the observation."""
+    """Per observation: the clip's latest feature row not newer than the observation.
+
+    Feature rows of clips that nobody observed are left out before any are moved.
+    """
+    observed = bounded_broadcast(observations.select("filename").distinct())
     joined = asof_latest(
         observations.select("observation_id", "filename", "observed_at"),
-        packed,
+        packed.join(observed, "filename", "left_semi"),
         key="filename",
         left_time="observed_at",
         right_time="timestamp",
