@@ -30,7 +30,6 @@ EXPERIMENT = "emotion-training"
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
-    # The ranked rows behind the split are already checkpointed; reuse is a cheap re-read.
     return split_rows(spark, folder)
 
 
