@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 def file_stream(
     spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``.
+    """A stream of the Parquet tables in ``folder`` whose names match ``pattern``.
 
-    The schema is taken from the files already present, as a streaming file source needs
-    a fixed schema.
+    A table is one file or a folder of part files. The schema is taken from the files already
+    present, as a streaming file source needs a fixed schema.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    # A streaming source takes a single file only as the match of a pattern, which braces make of any name.
+    tables = f"{folder.rstrip('/')}/{{{pattern}}}"
+    reader = spark.readStream.schema(spark.read.parquet(tables).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(tables)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

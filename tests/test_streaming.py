@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from speechframe.operators import mlp, retrieval
 from speechframe.operators.mlp import MLPSettings, Task
 from speechframe.operators.features import pack_features
+from speechframe.plans import streams
 from speechframe.plans.models import score_requests
 from speechframe.session import work_dir
 from speechframe.sources import feature_store
@@ -45,6 +46,19 @@ def _small_model(spark, folder):
     return mlp.fit_many(data, [Task(0, MLPSettings(hidden=(8,), max_epochs=3))], classes)[0]
 
 
+def _in_part_files(spark, folder, table, tmp_path):
+    """A folder whose ``table`` is stored as a folder of three part files."""
+    rows = spark.read.parquet(f"{folder}/{table}.parquet")
+    rows.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    return str(tmp_path), rows
+
+
+def test_feature_rows_stream_from_a_table_of_part_files(spark, tiny_folder, tmp_path):
+    folder, rows = _in_part_files(spark, tiny_folder, "clip_features", tmp_path)
+    got = streams.online_features_stream(spark, folder).select("filename", "timestamp").collect()
+    assert got and sorted(got) == sorted(rows.groupBy("filename").agg(F.max("timestamp")).collect())
+
+
 def test_stream_predict_survives_restarts(spark, folder, tmp_path):
     model = _small_model(spark, folder)
     landing = str(tmp_path / "landing")
