@@ -59,6 +59,12 @@ def test_feature_rows_stream_from_a_table_of_part_files(spark, tiny_folder, tmp_
     assert got and sorted(got) == sorted(rows.groupBy("filename").agg(F.max("timestamp")).collect())
 
 
+def test_request_activity_streams_from_a_table_of_part_files(spark, tiny_folder, tmp_path):
+    folder, rows = _in_part_files(spark, tiny_folder, "score_requests", tmp_path)
+    windows = streams.request_activity_stream(spark, folder)
+    assert windows.agg(F.sum("requests")).first()[0] == rows.count() > 0
+
+
 def test_stream_predict_survives_restarts(spark, folder, tmp_path):
     model = _small_model(spark, folder)
     landing = str(tmp_path / "landing")
