@@ -65,6 +65,14 @@ def test_request_activity_streams_from_a_table_of_part_files(spark, tiny_folder,
     assert windows.agg(F.sum("requests")).first()[0] == rows.count() > 0
 
 
+def test_clips_are_featurized_from_a_table_of_part_files(spark, tiny_folder, tmp_path):
+    for table in ("speakers", "sentences", "emotion_codes"):
+        _in_part_files(spark, tiny_folder, table, tmp_path)
+    folder, _rows = _in_part_files(spark, tiny_folder, "audio_files", tmp_path)
+    got = streams.stream_featurize_clips(spark, folder).select("path").collect()
+    assert got and sorted(got) == sorted(streams.stream_featurize_clips(spark, tiny_folder).select("path").collect())
+
+
 def test_stream_predict_survives_restarts(spark, folder, tmp_path):
     model = _small_model(spark, folder)
     landing = str(tmp_path / "landing")
