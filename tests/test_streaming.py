@@ -73,6 +73,14 @@ def test_clips_are_featurized_from_a_table_of_part_files(spark, tiny_folder, tmp
     assert got and sorted(got) == sorted(streams.stream_featurize_clips(spark, tiny_folder).select("path").collect())
 
 
+def test_requests_are_scored_from_a_table_of_part_files(spark, folder, tiny_folder, tmp_path):
+    path = f"{tmp_path}/model"
+    mlp.save_model(spark, _small_model(spark, folder), path)
+    parts, _rows = _in_part_files(spark, tiny_folder, "score_requests", tmp_path)
+    got = streams.stream_predict(spark, parts, path).select("request_id", "position").collect()
+    assert got and sorted(got) == sorted(streams.stream_predict(spark, tiny_folder, path).select("request_id", "position").collect())
+
+
 def test_stream_predict_survives_restarts(spark, folder, tmp_path):
     model = _small_model(spark, folder)
     landing = str(tmp_path / "landing")
