@@ -168,3 +168,11 @@ def test_any_spark_classifier_plugs_into_scaler_comparison(spark, folder):
     for r in out:
         assert 0.0 <= r.accuracy <= 1.0 and r.accuracy_text == f"{100 * r.accuracy:.2f}%"
     assert max(r.accuracy for r in out) > 0.3
+
+
+def test_every_shard_and_group_of_models_gets_its_own_task(spark):
+    ids = F.array(*map(F.lit, range(6)))
+    data = blobs(spark).select("features", F.col("emotion").alias("label"), "order_key", ids.alias("task_ids"))
+    placed = mlp.prepare_training(data, ["x", "y", "z"], "label", "order_key", shards=4, groups=6)
+    tasks = placed.groupBy(F.spark_partition_id()).agg(F.count_distinct("shard", "task_ids").alias("held")).collect()
+    assert [r.held for r in tasks] == [1] * 24
