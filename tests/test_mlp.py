@@ -1,6 +1,9 @@
 import dataclasses
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,3 +179,29 @@ def test_every_shard_and_group_of_models_gets_its_own_task(spark):
     placed = mlp.prepare_training(data, ["x", "y", "z"], "label", "order_key", shards=4, groups=6)
     tasks = placed.groupBy(F.spark_partition_id()).agg(F.count_distinct("shard", "task_ids").alias("held")).collect()
     assert [r.held for r in tasks] == [1] * 24
+
+
+def _one_shard(n, width):
+    """Made-up rows of two models as they reach a task."""
+    rng = np.random.default_rng(0)
+    for _ in range(n // 1000):
+        lists = [pa.ListArray.from_arrays(np.arange(1001, dtype=np.int32) * k, v) for k, v in (
+            (width, pa.array(rng.normal(2.0, 3.0, 1000 * width).astype(np.float32))), (2, pa.array([0, 1] * 1000, pa.int32())))]
+        numbers = [np.zeros(1000, np.int32), rng.integers(0, 1 << 60, 1000), rng.integers(0, 3, 1000).astype(np.int32)]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, numbers), *lists], ["shard", "order_key", "label_index", "features", "task_ids"])
+
+
+def _trained(scalers, n=20_000, width=60):
+    settings = MLPSettings(hidden=(4,))
+    start = mlp.start_weights(settings, width, 3)
+    tasks = SimpleNamespace(value={i: (settings, s) for i, s in enumerate(scalers)})
+    models = SimpleNamespace(value={i: (start, 1e-3) for i in range(len(scalers))})
+    return [b.column("trained")[0].as_py() for b in mlp._train_partition(_one_shard(n, width), tasks, models, 3, 0, 1, width)]
+
+
+def test_a_task_holds_its_rows_once(spark):
+    tracemalloc.start()
+    _trained([(np.full(60, float(i)), np.full(60, 3.0)) for i in range(2)])
+    _now, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * 20_000 * 60 * 4
