@@ -205,3 +205,8 @@ def test_a_task_holds_its_rows_once(spark):
     _now, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 2 * 20_000 * 60 * 4
+
+
+def test_scaling_once_or_for_each_model_gives_the_same_weights():
+    scaler = (np.full(60, 2.0), np.full(60, 3.0))
+    assert _trained([scaler, scaler], 2000) == _trained([scaler, tuple(a.copy() for a in scaler)], 2000)
