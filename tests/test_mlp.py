@@ -210,3 +210,15 @@ def test_a_task_holds_its_rows_once(spark):
 def test_scaling_once_or_for_each_model_gives_the_same_weights():
     scaler = (np.full(60, 2.0), np.full(60, 3.0))
     assert _trained([scaler, scaler], 2000) == _trained([scaler, tuple(a.copy() for a in scaler)], 2000)
+
+
+def test_rows_scored_by_several_models_at_once(spark):
+    df = blobs(spark, n=90)
+    ids = F.array(F.lit(0), F.lit(1))
+    data = df.select("features", F.col("emotion").alias("label"), "order_key", ids.alias("task_ids"))
+    models = mlp.fit_many(data, [Task(i, MLPSettings(hidden=(4,), max_epochs=2, seed=i)) for i in range(2)], ["x", "y", "z"])
+    wanted = F.when(F.col("order_key") % 3 == 0, F.array().cast("array<int>")).when(F.col("order_key") % 3 == 1, ids).otherwise(F.array(F.lit(1)))
+    rows = df.select("filename", "features", wanted.alias("task_ids"))
+    each = mlp.predict_each(models, rows).select("filename", "task_id", "pred").collect()
+    alone = mlp.predict_many(models, rows.select("filename", "features", F.explode("task_ids").alias("task_id")))
+    assert each and sorted(each) == sorted(alone.select("filename", "task_id", "pred").collect())
