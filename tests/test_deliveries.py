@@ -5,6 +5,7 @@ import pytest
 from speechframe.plans import features, streams
 from speechframe.session import work_dir
 from speechframe.sources import csv_tables
+from speechframe.streaming import recordings
 from tests.test_audio import sine, wav_bytes
 
 CONTRACT = [("name", 0, "index", "STRING"), ("x", 1, "feature", "FLOAT"), ("at", 2, "timestamp", "DATETIME")]
@@ -25,6 +26,18 @@ def test_recordings_are_collected_once_across_restarts(spark, tmp_path):
     assert [r.file_name for r in spark.read.parquet(f"{sink}/quarantine").collect()] == ["cut.wav"]
 
 
+def test_many_recordings_are_looked_up_in_few_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / f"{i}.wav").write_bytes(wav_bytes(sine(440, n=100)))
+    sink = work_dir(spark, "test-many-recordings")
+    query = recordings.ingest_recordings(spark, str(tmp_path), sink)
+    assert spark.read.parquet(f"{sink}/clips").count() == 60
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds if tracker.getStageInfo(s)]
+    assert tasks and max(tasks) < 60
+
+
 def test_damaged_records_are_set_aside(spark, tmp_path):
     """An invented delivery with every kind of damage."""
     good = ['"a, ""b""\nc ",1.5,2026-01-02 03:04:05.000006', '"",NaN,2026-01-02 00:00:00', "  é,,2026-01-02 00:00:00"]
