@@ -1,8 +1,11 @@
 """The training jobs on a small feature table, each run whole."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
+from speechframe.operators import selection
 from speechframe.plans import models
 from speechframe.plans.features import split_rows
 
@@ -50,6 +53,22 @@ def test_training_run_records_its_scores(spark, folder):
     assert all(0.2 < found[m] <= 1 for m in ("accuracy", "precision", "recall", "f1", "best_cross_val_score", "kfold_mean"))
 
 
+def test_search_folds_and_learning_curve_train_at_the_same_time(spark, folder, monkeypatch):
+    class Met(Exception):
+        pass
+
+    everyone = threading.Barrier(3, timeout=60)
+
+    def met(*_args):
+        everyone.wait()
+        raise Met
+
+    for step in ("grid_search", "cross_validate", "learning_curve"):
+        monkeypatch.setattr(selection, step, met)
+    with pytest.raises(Met):
+        models.train_emotion_model(spark, folder)
+
+
 def test_saved_models_score_tables_requests_and_classes(spark, folder, parts):
     path = models.tuned_model_path(spark, folder)
     assert models.batch_predict(spark, folder, path).where("pred is null").count() == 0
