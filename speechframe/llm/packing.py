@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from speechframe.operators.ranking import exact_rank
 from speechframe.session import cut_lineage, ship_package
 
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 500_000
 _CHARS_AT_ONCE = 2_000_000
 
 # Stands between words; no vocabulary is that large.
@@ -39,8 +39,9 @@ _NO_ID = b"\xff" * 4
 # Byte-level vocabularies write each byte as a visible letter: printable bytes as themselves,
 # the others as the letters from code point 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTABLE))}
-del _BYTE_LETTERS[ord("\n")]
+_BYTE_LETTERS = np.arange(256, dtype="<u2")
+_BYTE_LETTERS[sorted(set(range(256)) - _PRINTABLE)] = range(256, 512 - len(_PRINTABLE))
+_BYTE_LETTERS[ord("\n")] = ord("\n")
 
 # The Latin-1 characters of the classes that split patterns use.
 _LATIN = {
@@ -104,8 +105,8 @@ class WordTokenizer:
         self.parts["\n"] = _NO_ID
         new = list(set(parts).difference(self.parts))
         tokenize = self.tokenizer.model.tokenize
-        letters = "\n".join(new).encode().decode("latin-1").translate(_BYTE_LETTERS).split("\n") if new else []
-        for part, mapped in zip(new, letters):
+        letters = _BYTE_LETTERS[np.frombuffer("\n".join(new).encode(), dtype=np.uint8)].tobytes().decode("utf-16-le")
+        for part, mapped in zip(new, letters.split("\n")):
             self.parts[part] = _packed([token.id for token in tokenize(mapped)])
         return self.parts
 

@@ -1,3 +1,4 @@
+import itertools
 import math
 import os
 import random
@@ -25,6 +26,16 @@ def test_ids_equal_those_of_the_tokenizer(text):
     assert ids == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
 
 
+def test_a_large_vocabulary_is_encoded_once():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    vocabulary = ["".join(w) for w in itertools.islice(itertools.product("abcdefgh", repeat=7), 300_000)]
+    text = " ".join(vocabulary)
+    first = list(words.encode([text]))
+    words.tokenizer = None  # whatever is still to be encoded fails from here on
+    assert list(words.encode([text])) == first
+
+
 def fewest_sequences(counts, capacity):
     """A lower bound: no two pieces of more than half a sequence fit together, and what they
     leave free takes only pieces that are small enough."""
