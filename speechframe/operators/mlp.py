@@ -282,12 +282,14 @@ class Task:
     """One model to fit: an id, settings and the rows whose ``task_ids`` contain the id.
 
     With a ``scaler`` the task sees its rows scaled by it (e.g. statistics of its own
-    training folds); without one it sees the features as stored.
+    training folds); without one it sees the features as stored. Rows are shuffled by the
+    seed of the settings and ``shuffle``, by default the id.
     """
 
     task_id: int
     settings: MLPSettings
     scaler: Scaler | None = None
+    shuffle: int | None = None
 
 
 def _scaled(x: np.ndarray, scaler) -> np.ndarray:
@@ -325,7 +327,7 @@ def _held_rows(batches, width):
     return *map(np.concatenate, zip(*columns)), feats, *map(np.concatenate, zip(*members))
 
 
-def _train_partition(batches, tasks_bc, models_bc, n_classes, first_epoch, epochs, width):
+def _train_partition(batches, tasks_bc, models_bc, n_classes, first_epoch, epochs, width, shuffles=None):
     """Each model's weights after training on the shards held here, followed by its epoch losses."""
     held = _held_rows(batches, width)
     if held is None:
@@ -346,7 +348,7 @@ def _train_partition(batches, tasks_bc, models_bc, n_classes, first_epoch, epoch
         mine = order[np.sort(position[member_row[member_task == task_id]])]
         for shard in np.unique(shards[mine]):
             rows = mine[shards[mine] == shard]
-            rng = np.random.default_rng([settings.seed, task_id, int(shard), first_epoch])
+            rng = np.random.default_rng([settings.seed, (shuffles or {}).get(task_id, task_id), int(shard), first_epoch])
             started = time.perf_counter()
             flat = start.copy()
             losses = train_locally(flat, feats, labels, n_classes, settings, rate, epochs, rng, rows, None if shared else scaler)
@@ -464,6 +466,7 @@ def _train_together(prepared: DataFrame, tasks: list[Task], width: int, n_classe
     # Models with equal scalers get the same object, by which tasks know that they can scale once.
     scalers = {s: s and (np.array(s.offset), np.array(s.scale)) for s in {t.scaler for t in tasks}}
     tasks_bc = sc.broadcast({t.task_id: (t.settings, scalers[t.scaler]) for t in tasks})
+    shuffles = {t.task_id: t.shuffle for t in tasks if t.shuffle is not None}
     # Averaged shards act as one larger batch, which takes larger steps.
     rates = {t.task_id: t.settings.learning_rate_init * math.sqrt(shards) for t in tasks}
     progress = {t.task_id: _Progress(start_weights(t.settings, width, n_classes), rates[t.task_id]) for t in tasks}
@@ -473,7 +476,8 @@ def _train_together(prepared: DataFrame, tasks: list[Task], width: int, n_classe
         epochs = min(LOCAL_EPOCHS, min(last[i] for i in open_ids) - epoch)
         models_bc = sc.broadcast({i: (progress[i].flat, progress[i].rate) for i in open_ids})
         train = functools.partial(
-            _train_partition, tasks_bc=tasks_bc, models_bc=models_bc, n_classes=n_classes, first_epoch=epoch, epochs=epochs, width=width
+            _train_partition, tasks_bc=tasks_bc, models_bc=models_bc, n_classes=n_classes, first_epoch=epoch, epochs=epochs,
+            width=width, shuffles=shuffles,
         )
         results = prepared.mapInArrow(train, "task_id int, shard int, n double, trained array<double>, seconds double")
         # Models without any rows keep their start weights.

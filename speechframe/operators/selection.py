@@ -134,7 +134,8 @@ def grid_search(
     ``folded``: the training part with ``fold``. All fitted candidates and folds train in
     the same passes (task = candidate * k + fold). Candidates listed in ``equivalent_to``
     as equivalent to a smaller one train the same model, so only the smallest of each
-    group is fitted and its scores are reported for the whole group.
+    group is fitted and its scores are reported for the whole group. If that leaves one model
+    to fit, it is the best, so its refit trains in the passes of its folds.
     """
     spark = folded.sparkSession
     classes = classes_of(folded)
@@ -142,8 +143,13 @@ def grid_search(
     ids = sorted(candidates)
     fit_ids = sorted({equivalent_to.get(c, c) for c in ids})
     tasks = [Task(c * k + f, candidates[c], scaler) for c in fit_ids for f in range(k)]
-    task_ids = F.flatten(F.array(*[_fold_task_ids(k, c * k) for c in fit_ids]))
-    fitted = mlp.fit_many(_training_frame(folded, task_ids), tasks, classes)
+    task_ids = [_fold_task_ids(k, c * k) for c in fit_ids]
+    refit_id = (fit_ids[-1] + 1) * k if len(fit_ids) == 1 else None
+    if refit_id is not None:
+        tasks.append(Task(refit_id, candidates[fit_ids[0]], scaler, shuffle=0))
+        task_ids.append(F.array(F.lit(refit_id)))
+    fitted = mlp.fit_many(_training_frame(folded, F.flatten(F.array(*task_ids))), tasks, classes)
+    refit = fitted.pop(refit_id, None)
     score_ids = F.array(*[F.col("fold") + F.lit(c * k) for c in fit_ids])
     scored = mlp.predict_each(fitted, folded.select(F.col("emotion").alias("truth"), "features", score_ids.alias("task_ids")))
     fold_acc = scored.groupBy("task_id").agg(F.avg((F.col("pred") == F.col("truth")).cast("double")).alias("acc"))
@@ -160,9 +166,7 @@ def grid_search(
         [(c, m, s, t, ranks[c]) for c, m, s, t in rows],
         "candidate int, mean_test_score double, std_test_score double, mean_fit_time double, rank int",
     )
-    best = ordered[0][0]
-    refit = fit_one(folded, candidates[best], scaler, classes)
-    return out, refit
+    return out, refit or fit_one(folded, candidates[ordered[0][0]], scaler, classes)
 
 
 def fold_scalers(folded: DataFrame, k: int, kind: str = "standard") -> dict[int, Scaler]:

@@ -2,10 +2,11 @@
 
 import threading
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from speechframe.operators import selection
+from speechframe.operators import mlp, selection
 from speechframe.plans import models
 from speechframe.plans.features import split_rows
 
@@ -33,6 +34,21 @@ def test_grid_search_ranks_candidates(spark, folder):
     assert found["rank"] == 1 and found.mean_test_score > 0.3 and found.mean_fit_time > 0
 
 
+@pytest.fixture(scope="module")
+def folded(spark):
+    rows = [(f"clip{i}", None, "ab"[i % 2], i // 2 % 2, [float(i % 2), i % 7 / 7, i % 5 / 5]) for i in range(80)]
+    return spark.createDataFrame(rows, "filename string, timestamp timestamp, emotion string, fold int, features array<float>")
+
+
+def test_a_sole_candidate_trains_on_all_rows_along_with_its_folds(folded, monkeypatch):
+    settings = mlp.MLPSettings(hidden=(4,), max_epochs=12, batch_size=8)
+    alone = selection.fit_one(folded, settings, None)
+    monkeypatch.setattr(selection, "fit_one", None)
+    scores, refit = selection.grid_search(folded, 2, {1: settings, 3: settings}, None, {3: 1})
+    assert [r["rank"] for r in scores.collect()] == [1, 2]
+    assert all(np.allclose(a, b, atol=1e-6) for a, b in zip(alone.weights + alone.biases, refit.weights + refit.biases))
+
+
 def test_every_fold_is_scored_on_rows_it_was_not_fitted_on(spark, folder, parts):
     found = models.cross_validate(spark, folder).collect()
     assert all(r.n_fit + r.n_score == parts["train"] for r in found)
