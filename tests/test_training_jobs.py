@@ -4,6 +4,7 @@ import threading
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.sql import functions as F
 
 from speechframe.operators import mlp, selection
@@ -49,6 +50,11 @@ def test_a_sole_candidate_trains_on_all_rows_along_with_its_folds(folded, monkey
     assert all(np.allclose(a, b, atol=1e-6) for a, b in zip(alone.weights + alone.biases, refit.weights + refit.biases))
 
 
+def test_classifiers_named_first_start_first(folded):
+    found = selection.cross_validate_classifiers(folded, 2, {"one": NaiveBayes(modelType="gaussian"), "two": LogisticRegression()})
+    assert [(r.classifier, r.fold) for r in found.collect()] == [("one", 0), ("one", 1), ("two", 0), ("two", 1)]
+
+
 def test_every_fold_is_scored_on_rows_it_was_not_fitted_on(spark, folder, parts):
     found = models.cross_validate(spark, folder).collect()
     assert all(r.n_fit + r.n_score == parts["train"] for r in found)
