@@ -56,14 +56,15 @@ def deployment_agreement(spark: SparkSession, folder: str, model_paths: dict[str
     versions = dict(read_table(spark, folder, "deployments").select("deployment", "model_version").collect())
     models = deployed_models(spark, folder, sorted(set(versions.values())), model_paths)
     width = next(iter(models.values())).width
-    parsed = scoring.parse_requests(read_table(spark, folder, "score_requests"), width)
+    # Kept, as a filter on what is read from a body would read it again for every condition.
+    parsed = cut_lineage(scoring.parse_requests(read_table(spark, folder, "score_requests"), width))
     return monitoring.pairwise_agreement(scoring.request_vectors(parsed), models, versions)
 
 
 def serving_drift(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Per week of requests, how far features and predicted emotions are from the training data."""
     model = mlp.load_model(spark, model_path or tuned_model_path(spark, folder))
-    parsed = scoring.parse_requests(read_table(spark, folder, "score_requests"), model.width)
+    parsed = cut_lineage(scoring.parse_requests(read_table(spark, folder, "score_requests"), model.width))
     vectors = scoring.request_vectors(parsed, keep=("received_at",)).withColumn("_input", F.col("features"))
     train = split_rows(spark, folder).where(F.col("split") == "train")
     return monitoring.weekly_drift(train, mlp.predict(model, vectors, "_input", check=False))

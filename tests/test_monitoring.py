@@ -34,6 +34,23 @@ def test_deployments_are_compared_on_the_same_vectors(spark, folder, model_path)
     assert all(r.deployment_a < r.deployment_b and r.vectors == r.agreeing == scored and r.agreement == 1 for r in found)
 
 
+def test_request_bodies_are_not_read_again_for_the_comparison(spark, tmp_path):
+    # Made-up requests, the last of them with too short a vector, and a network that was never trained.
+    bodies = ['{"data": [[1, 2], [3, 4]]}', '{"data": [[5, 6]]}', '{"data": [[7]]}']
+    requests = [(i, datetime.datetime(2026, 1, 5), "a", body) for i, body in enumerate(bodies)]
+    spark.createDataFrame(requests, "request_id long, received_at timestamp_ntz, deployment string, body string").write.parquet(
+        str(tmp_path / "score_requests.parquet")
+    )
+    spark.createDataFrame([("a", "1"), ("b", "1")], "deployment string, model_version string").write.parquet(
+        str(tmp_path / "deployments.parquet")
+    )
+    settings = mlp.MLPSettings(hidden=(3,))
+    mlp.save_model(spark, mlp.MLPModel(settings, ["x", "y"], *mlp.init_params(settings, 2, 2, 0)), str(tmp_path / "model"))
+    found = jobs.deployment_agreement(spark, str(tmp_path), {"1": str(tmp_path / "model")})
+    assert "from_json" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("a", "b", 3, 3, 1.0)]
+
+
 def test_agreement_counts_equal_labels(spark, folder, model_path):
     one = mlp.load_model(spark, model_path)
     other = models.train_deployment_models(spark, folder, ["x", "y"])["y"]
